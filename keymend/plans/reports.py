@@ -13,8 +13,8 @@ import uuid as _uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.functions.schemas import NAME_COLLISIONS_SCHEMA
-from keymend.operators import audit, forms, reconcile, repair
+from keymend.functions.schemas import API_RESPONSES_SCHEMA, MAPPING_SCHEMA, NAME_COLLISIONS_SCHEMA
+from keymend.operators import audit, forms, graph, reconcile, repair, sketches
 from keymend.operators.selection import kth_smallest
 from keymend.plans import migrate as mg
 from keymend.plans import precheck as pc
@@ -22,6 +22,7 @@ from keymend.sources import catalog, lookup_log, reports, snapshot
 from keymend.sources import tables as tbl
 from keymend.sources.tables import LakeFolder, read_table
 from keymend.sources.workspace import new_work_dir
+from keymend.streaming import incremental as inc
 
 
 def _mapping(spark: SparkSession, d: str) -> DataFrame:
@@ -455,3 +456,76 @@ def migrate_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _mapping(spark, tables_dir)
     plan = reconcile.deletion_plan(*_collision_findings(m))
     return mg.migrate_dry_run(spark, m, plan, f"{db}.uuid_new")
+
+
+# ---------------------------------------------------------------- graph
+
+
+def conflict_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected clusters of rows linked by shared folded names or uuids."""
+    return graph.conflict_clusters(_mapping(spark, tables_dir))
+
+
+def greedy_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows kept by the ascending-id greedy repair."""
+    return graph.greedy_repair(_mapping(spark, tables_dir))
+
+
+# ------------------------------------------------------------- sketches
+
+
+def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct folded names, uuids and pairs."""
+    return sketches.approx_distinct_keys(_mapping(spark, tables_dir))
+
+
+def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folded keys holding at least 1% of their kind's rows."""
+    return sketches.approx_hot_keys(_mapping(spark, tables_dir))
+
+
+def approx_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight audit counts from aggregates and sketches."""
+    return sketches.approx_audit_summary(_mapping(spark, tables_dir), _players(spark, tables_dir))
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _table_stream(tables_dir: str, table: str, schema) -> inc.StreamSource:
+    return inc.StreamSource(tables_dir, schema, file_glob=f"{table}.parquet")
+
+
+def _collision_stream(spark: SparkSession, tables_dir: str) -> inc.CollisionStream:
+    job = inc.CollisionStream(
+        spark, _table_stream(tables_dir, "uuid_mapping", MAPPING_SCHEMA), new_work_dir(spark, "stream")
+    )
+    job.start().awaitTermination()
+    return job
+
+
+def streaming_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name collisions kept current by a stream over the mapping."""
+    return _collision_stream(spark, tables_dir).name_collisions()
+
+
+def streaming_uuid_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uuid collisions kept current by a stream over the mapping."""
+    return _collision_stream(spark, tables_dir).uuid_collisions()
+
+
+def streaming_dangling_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dangling rows flagged by a stream over the mapping."""
+    out = new_work_dir(spark, "stream")
+    src = _table_stream(tables_dir, "uuid_mapping", MAPPING_SCHEMA)
+    inc.start_dangling_rows(spark, src, _players(spark, tables_dir), out).awaitTermination()
+    return inc.read_dangling_rows(spark, out)
+
+
+def streaming_lookup_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest usable answers maintained by a stream over the lookup log."""
+    job = inc.LookupLogStream(
+        spark, _table_stream(tables_dir, "api_responses", API_RESPONSES_SCHEMA), new_work_dir(spark, "stream")
+    )
+    job.start().awaitTermination()
+    return job.answers()
