@@ -26,6 +26,8 @@ from keymend.functions.keys import (
     lower_fold,
     with_folded,
 )
+from keymend.functions.skew import hot_keys as _hot_keys
+from keymend.functions.skew import salted_join
 
 
 def _keyed_rows(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
@@ -46,7 +48,8 @@ def duplicate_pairs(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_
     """
     r = _keyed_rows(m, keys, fold).where(F.col(FU).isNotNull() & F.col(FN).isNotNull())
     groups = r.groupBy(FU, FN).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
-    return r.join(groups, [FU, FN]).select("id", "uuid", "name", "count")
+    hot = _hot_keys(groups, [FU, FN], "count")
+    return salted_join(r, groups, [FU, FN], "inner", hot, F.col("id")).select("id", "uuid", "name", "count")
 
 
 def _collisions(m: DataFrame, by: str, keys: Keys, fold: Fold) -> DataFrame:
@@ -58,7 +61,8 @@ def _collisions(m: DataFrame, by: str, keys: Keys, fold: Fold) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"), F.countDistinct(other_col).alias("unique_count"))
         .where(F.col("count") > 1)
     )
-    return r.join(groups, group_col)
+    hot = _hot_keys(groups, [group_col], "count")
+    return salted_join(r, groups, [group_col], "inner", hot, F.col("id"))
 
 
 def name_collisions(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -97,9 +101,9 @@ def dangling_rows(
     Null names on either side are ignored: a null parent name hides nothing.
     """
     r = _keyed_rows(m, keys, fold).where(F.col(FN).isNotNull())
-    return r.join(parent_names(players, parent_name_col, fold), FN, "left_anti").select(
-        "id", "uuid", "name"
-    )
+    hot = _hot_keys(r.groupBy(FN).agg(F.count(F.lit(1)).alias("__n")), [FN], "__n")
+    known = parent_names(players, parent_name_col, fold)
+    return salted_join(r, known, [FN], "left_anti", hot, F.col("id")).select("id", "uuid", "name")
 
 
 def case_mismatches(
@@ -167,21 +171,20 @@ def chain_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold)
     """
     r = _keyed_rows(m, keys, fold).where(F.col(FN).isNotNull() & F.col(FU).isNotNull())
     all_rows = _keyed_rows(m, keys, fold)
-    by_name = (
-        all_rows.where(F.col(FN).isNotNull())
-        .groupBy(FN)
-        .agg(F.min(FU).alias("__lo"), F.max(FU).alias("__hi"))
-        .where(F.col("__lo") != F.col("__hi"))
-        .select(FN)
-    )
-    by_uuid = (
-        all_rows.where(F.col(FU).isNotNull())
-        .groupBy(FU)
-        .agg(F.min(FN).alias("__lo"), F.max(FN).alias("__hi"))
-        .where(F.col("__lo") != F.col("__hi"))
-        .select(FU)
-    )
-    return r.join(by_name, FN, "left_semi").join(by_uuid, FU, "left_semi").select("id", "uuid", "name")
+
+    def spread(key: str, other: str) -> DataFrame:
+        return (
+            all_rows.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min(other).alias("__lo"), F.max(other).alias("__hi"), F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__lo") != F.col("__hi"))
+            .select(key, "__n")
+        )
+
+    by_name, by_uuid = spread(FN, FU), spread(FU, FN)
+    out = salted_join(r, by_name.select(FN), [FN], "left_semi", _hot_keys(by_name, [FN], "__n"), F.col("id"))
+    out = salted_join(out, by_uuid.select(FU), [FU], "left_semi", _hot_keys(by_uuid, [FU], "__n"), F.col("id"))
+    return out.select("id", "uuid", "name")
 
 
 def collision_groups(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -319,12 +322,10 @@ def audit_new_rows(
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("__n"), F.max("id").alias("__max"))
             .where((F.col("__n") > 1) & (F.col("__max") > F.lit(watermark)))
-            .select(key, F.lit(True).alias(flag))
+            .select(key, "__n", F.lit(True).alias(flag))
         )
 
-    return (
-        r.join(touched(FN, "__by_name"), FN, "left")
-        .join(touched(FU, "__by_uuid"), FU, "left")
-        .where(F.col("__by_name") | F.col("__by_uuid"))
-        .select("id", "uuid", "name")
-    )
+    by_name, by_uuid = touched(FN, "__by_name"), touched(FU, "__by_uuid")
+    out = salted_join(r, by_name.drop("__n"), [FN], "left", _hot_keys(by_name, [FN], "__n"), F.col("id"))
+    out = salted_join(out, by_uuid.drop("__n"), [FU], "left", _hot_keys(by_uuid, [FU], "__n"), F.col("id"))
+    return out.where(F.col("__by_name") | F.col("__by_uuid")).select("id", "uuid", "name")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keymend.functions.skew import hot_keys, salted_join
 from keymend.functions.keys import (
     DEFAULT_KEYS,
     FN,
@@ -54,11 +55,14 @@ def uuid_form_variants(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
     ).withColumn("canonical", canonical_uuid(F.col("uuid")))
     groups = (
         r.groupBy("canonical")
-        .agg(F.min("uuid").alias("__lo"), F.max("uuid").alias("__hi"))
+        .agg(F.min("uuid").alias("__lo"), F.max("uuid").alias("__hi"), F.count(F.lit(1)).alias("__n"))
         .where(F.col("__lo") != F.col("__hi"))
-        .select("canonical")
+        .select("canonical", "__n")
+    )
+    hot = hot_keys(groups, ["canonical"], "__n")
+    return salted_join(r, groups.select("canonical"), ["canonical"], "left_semi", hot, F.col("id")).select(
+        "id", "uuid", "canonical"
     )
-    return r.join(groups, "canonical", "left_semi").select("id", "uuid", "canonical")
 
 
 def name_whitespace_variants(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, lower_fold, with_folded
+from keymend.functions.skew import hot_keys, salted_join
 from keymend.sources.workspace import checkpoint_root
 
 
@@ -45,12 +46,24 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
     pairs = r.groupBy(FN, FU).agg(F.min("id").alias("lab"), F.count(F.lit(1)).alias("n"))
     pairs = pairs.checkpoint()
     while True:
-        by_name = pairs.where(F.col(FN).isNotNull()).groupBy(FN).agg(F.min("lab").alias("__nl"))
-        by_uuid = pairs.where(F.col(FU).isNotNull()).groupBy(FU).agg(F.min("lab").alias("__ul"))
+        by_name = (
+            pairs.where(F.col(FN).isNotNull())
+            .groupBy(FN)
+            .agg(F.min("lab").alias("__nl"), F.count(F.lit(1)).alias("__c"))
+        )
+        by_uuid = (
+            pairs.where(F.col(FU).isNotNull())
+            .groupBy(FU)
+            .agg(F.min("lab").alias("__ul"), F.count(F.lit(1)).alias("__c"))
+        )
+        step = salted_join(
+            pairs, by_name.drop("__c"), [FN], "left", hot_keys(by_name, [FN], "__c"), F.col(FU)
+        )
+        step = salted_join(
+            step, by_uuid.drop("__c"), [FU], "left", hot_keys(by_uuid, [FU], "__c"), F.col(FN)
+        )
         nxt = (
-            pairs.join(by_name, FN, "left")
-            .join(by_uuid, FU, "left")
-            .select(
+            step.select(
                 FN,
                 FU,
                 "n",
@@ -91,12 +104,22 @@ def greedy_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fo
     undecided = r.where(F.col(FN).isNotNull() | F.col(FU).isNotNull()).checkpoint()
     kept_parts = [free]
     while len(undecided.take(1)) > 0:
-        name_min = undecided.where(F.col(FN).isNotNull()).groupBy(FN).agg(F.min("id").alias("__nm"))
-        uuid_min = undecided.where(F.col(FU).isNotNull()).groupBy(FU).agg(F.min("id").alias("__um"))
+        name_min = (
+            undecided.where(F.col(FN).isNotNull())
+            .groupBy(FN)
+            .agg(F.min("id").alias("__nm"), F.count(F.lit(1)).alias("__c"))
+        )
+        uuid_min = (
+            undecided.where(F.col(FU).isNotNull())
+            .groupBy(FU)
+            .agg(F.min("id").alias("__um"), F.count(F.lit(1)).alias("__c"))
+        )
+        hot_n, hot_u = hot_keys(name_min, [FN], "__c"), hot_keys(uuid_min, [FU], "__c")
+        spread = F.col("id")
+        step = salted_join(undecided, name_min.drop("__c"), [FN], "left", hot_n, spread)
+        step = salted_join(step, uuid_min.drop("__c"), [FU], "left", hot_u, spread)
         chosen = (
-            undecided.join(name_min, FN, "left")
-            .join(uuid_min, FU, "left")
-            .where(
+            step.where(
                 (F.col("__nm").isNull() | (F.col("id") == F.col("__nm")))
                 & (F.col("__um").isNull() | (F.col("id") == F.col("__um")))
             )
@@ -106,11 +129,8 @@ def greedy_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fo
         kept_parts.append(chosen.select("id", "uuid", "name"))
         taken_names = chosen.where(F.col(FN).isNotNull()).select(FN).distinct()
         taken_uuids = chosen.where(F.col(FU).isNotNull()).select(FU).distinct()
-        undecided = (
-            undecided.join(taken_names, FN, "left_anti")
-            .join(taken_uuids, FU, "left_anti")
-            .checkpoint()
-        )
+        rest = salted_join(undecided, taken_names, [FN], "left_anti", hot_n, spread)
+        undecided = salted_join(rest, taken_uuids, [FU], "left_anti", hot_u, spread).checkpoint()
     out = kept_parts[0]
     for part in kept_parts[1:]:
         out = out.unionByName(part)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, Fold, Keys, lower_fold
+from keymend.functions.skew import hot_keys, salted_join
 
 FOUND, MISSING, AMBIGUOUS = "found", "missing", "ambiguous"
 
@@ -294,7 +295,10 @@ def reconcile_all_rows(
         .groupBy(FN)
         .agg(F.count(F.lit(1)).alias("__nn"), F.min("uuid").alias("__nuuid"))
     )
-    j = rows.join(by_uuid, "uuid", "left").join(by_name, FN, "left")
+    hot = hot_keys(
+        rows.where(F.col(FN).isNotNull()).groupBy(FN).agg(F.count(F.lit(1)).alias("__n")), [FN], "__n"
+    )
+    j = salted_join(rows.join(by_uuid, "uuid", "left"), by_name, [FN], "left", hot, F.col("id"))
     uuid_status = (
         F.when(F.col("uuid").isNull(), F.lit("none"))
         .when(F.col("__un").isNotNull(), F.lit(FOUND))

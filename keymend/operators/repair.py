@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, lower_fold, with_folded
+from keymend.functions.skew import hot_keys, salted_join
 
 
 def _rows(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
@@ -48,11 +49,14 @@ def _spread_losers(m: DataFrame, by: str, keys: Keys, fold: Fold) -> DataFrame:
             F.min("id").alias("__min"),
             F.min(other_col).alias("__lo"),
             F.max(other_col).alias("__hi"),
+            F.count(F.lit(1)).alias("__n"),
         )
         .where(F.col("__lo") != F.col("__hi"))
-        .select(group_col, "__min")
+        .select(group_col, "__min", "__n")
     )
-    return r.join(groups, group_col).where(F.col("id") != F.col("__min")).select("id")
+    hot = hot_keys(groups, [group_col], "__n")
+    joined = salted_join(r, groups.drop("__n"), [group_col], "inner", hot, F.col("id"))
+    return joined.where(F.col("id") != F.col("__min")).select("id")
 
 
 def name_losers(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:

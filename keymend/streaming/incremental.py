@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, lower_fold, with_folded
 from keymend.functions.schemas import API_RESPONSES_SCHEMA, MAPPING_SCHEMA
+from keymend.functions.skew import hot_keys, salted_join
 from keymend.operators.audit import parent_names
 from keymend.sources import lookup_log
 
@@ -132,14 +133,16 @@ class CollisionStream:
     def name_collisions(self) -> DataFrame:
         """Current rows of ``name_collisions`` over every row read so far."""
         rows = _read_part(self.spark, self.state_dir, "rows", self.ROWS_SCHEMA)
-        return rows.join(self._groups("name"), FN).select(
+        g = self._groups("name")
+        return salted_join(rows, g, [FN], "inner", hot_keys(g, [FN], "count"), F.col("id")).select(
             "id", "name", "uuid", F.col("count").cast("long"), F.col("unique_count").cast("long")
         )
 
     def uuid_collisions(self) -> DataFrame:
         """Current rows of ``uuid_collisions`` over every row read so far."""
         rows = _read_part(self.spark, self.state_dir, "rows", self.ROWS_SCHEMA)
-        return rows.join(self._groups("uuid"), FU).select(
+        g = self._groups("uuid")
+        return salted_join(rows, g, [FU], "inner", hot_keys(g, [FU], "count"), F.col("id")).select(
             "id", "uuid", "name", F.col("count").cast("long"), F.col("unique_count").cast("long")
         )
 

@@ -43,3 +43,14 @@ def odd_dir(data_root):
 @pytest.fixture()
 def work_dir():
     return tempfile.mkdtemp(prefix="keymend-run-")
+
+
+@pytest.fixture()
+def everything_hot(spark):
+    """Treat every repeated key as hot, so every salted join takes its salted path."""
+    keys = {"minHotRows": "1", "maxHotKeys": "100000", "rowsPerSalt": "2", "maxSalts": "7"}
+    for k, v in keys.items():
+        spark.conf.set(f"keymend.skew.{k}", v)
+    yield
+    for k in keys:
+        spark.conf.unset(f"keymend.skew.{k}")
