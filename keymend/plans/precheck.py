@@ -23,6 +23,7 @@ no rows do.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,7 @@ STAGES = [
     "case_mismatches",
     "lookup_by_uuid",
     "lookup_by_name",
+    "deletion_plan",
 ]
 
 VERDICT_SCHEMA = T.StructType(
@@ -131,24 +133,38 @@ def precheck(
     if stop_after == "snapshot":
         return PrecheckResult(_empty_gates(spark), False, reused)
 
-    name_coll = stage("name_collisions", lambda: audit.name_collisions(m, keys, fold))
-    uuid_coll = stage("uuid_collisions", lambda: audit.uuid_collisions(m, keys, fold))
-    dup = stage("duplicate_pairs", lambda: audit.duplicate_pairs(m, keys, fold))
+    # Independent stages are written concurrently: each is its own Spark job,
+    # and the scheduler interleaves their tasks.
+    first = _in_parallel(
+        stage,
+        {
+            "name_collisions": lambda: audit.name_collisions(m, keys, fold),
+            "uuid_collisions": lambda: audit.uuid_collisions(m, keys, fold),
+            "duplicate_pairs": lambda: audit.duplicate_pairs(m, keys, fold),
+            "dangling_rows": lambda: audit.dangling_rows(m, players, keys, fold),
+            "case_mismatches": lambda: audit.case_mismatches(m, players, keys, fold),
+        },
+    )
+    name_coll, uuid_coll, dup = first["name_collisions"], first["uuid_collisions"], first["duplicate_pairs"]
+    dangling, case = first["dangling_rows"], first["case_mismatches"]
     # Duplicate pairs are a subset of both collision kinds, so they add no keys.
     affected = stage("affected_keys", lambda: audit.affected_keys(name_coll, uuid_coll))
-    dangling = stage("dangling_rows", lambda: audit.dangling_rows(m, players, keys, fold))
-    case = stage("case_mismatches", lambda: audit.case_mismatches(m, players, keys, fold))
     if stop_after in STAGES[1:7]:
         return PrecheckResult(_empty_gates(spark), False, reused)
 
-    by_uuid = stage(
-        "lookup_by_uuid",
-        lambda: (lookup_uuids or (lambda k: reconcile.lookup_by_uuid(k, profiles)))(affected),
-    )
-    by_name = stage(
-        "lookup_by_name",
-        lambda: (lookup_names or (lambda k: reconcile.lookup_by_name(k, profiles, fold)))(affected),
+    answers = _in_parallel(
+        stage,
+        {
+            "lookup_by_uuid": lambda: (lookup_uuids or (lambda k: reconcile.lookup_by_uuid(k, profiles)))(
+                affected
+            ),
+            "lookup_by_name": lambda: (
+                lookup_names or (lambda k: reconcile.lookup_by_name(k, profiles, fold))
+            )(affected),
+            "deletion_plan": lambda: reconcile.deletion_plan(name_coll, uuid_coll),
+        },
     )
+    by_uuid, by_name, plan = answers["lookup_by_uuid"], answers["lookup_by_name"], answers["deletion_plan"]
     if stop_after in ("lookup_by_uuid", "lookup_by_name"):
         return PrecheckResult(_empty_gates(spark), False, reused)
 
@@ -164,7 +180,6 @@ def precheck(
         "uuid_survivors": reconcile.verify_uuid_survivors(u_surv, by_uuid, dangling, fold),
         "name_survivors": reconcile.verify_name_survivors(n_surv, by_name, dangling),
     }
-    plan = stage("deletion_plan", lambda: reconcile.deletion_plan(name_coll, uuid_coll))
     summary = {
         "duplicate_rows": dup,
         "name_collision_rows": name_coll,
@@ -195,6 +210,13 @@ def precheck(
     return PrecheckResult(gates, passed, reused)
 
 
+def _in_parallel(stage, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Materialize independent stages concurrently; returns them by name."""
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(stage, name, build) for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def count_all(frames: dict[str, DataFrame]) -> DataFrame:
     """One DataFrame of ``metric, value`` row counts, evaluated by a single action."""
     parts = [df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(k).alias("metric"), "value")

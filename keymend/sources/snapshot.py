@@ -36,13 +36,17 @@ def split_by_identity(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> tuple[DataFram
 def load_mapping_snapshot(
     spark: SparkSession, m: DataFrame, snapshot_dir: str, keys: Keys = DEFAULT_KEYS
 ) -> Snapshot:
-    """Write the valid rows once to ``snapshot_dir/rows`` and the rest to ``snapshot_dir/quarantine``.
+    """Freeze ``m`` once under ``snapshot_dir``, valid rows and quarantine together.
 
-    ``m`` should be read with its declared schema (see ``table_scan``).  Values
-    are kept exactly as read.  If a complete snapshot already exists it is
-    reused, so every job of one run audits the same rows.
+    Both parts are written by one job as one dataset with a validity flag, and
+    read back as two filtered views of it.  ``m`` should be read with its
+    declared schema (see ``table_scan``); values are kept exactly as read.  If
+    a complete snapshot already exists it is reused, so every job of one run
+    audits the same rows.
     """
     good, bad = split_by_identity(m, keys)
-    rows = materialize_stage(spark, f"{snapshot_dir}/rows", lambda: good)
-    quarantine = materialize_stage(spark, f"{snapshot_dir}/quarantine", lambda: bad)
+    tagged = good.withColumn("__valid", F.lit(True)).unionByName(bad.withColumn("__valid", F.lit(False)))
+    stored = materialize_stage(spark, f"{snapshot_dir}/all", lambda: tagged)
+    rows = stored.where(F.col("__valid")).drop("__valid")
+    quarantine = stored.where(~F.col("__valid")).drop("__valid")
     return Snapshot(rows=rows, quarantine=quarantine)
