@@ -113,3 +113,38 @@ class HttpAuthority:
     def __call__(self, kind: str, keys: list[str]) -> list[tuple[str, str, str | None, str | None]]:
         ask = self.by_uuid if kind == "uuid" else self.by_name
         return [ask(k) for k in keys]
+
+
+def fetch_lookups_resumable(
+    keys_df: DataFrame,
+    kind: str,
+    fetch: Fetch,
+    store_dir: str,
+    buckets: int = 16,
+    partitions: int = 8,
+) -> DataFrame:
+    """Like :func:`fetch_lookups`, but stored bucket by bucket under ``store_dir``.
+
+    Keys are split into ``buckets`` by a hash of the key.  Each bucket's answers
+    are written as a complete stage before the next bucket starts, so a run
+    that stops part-way repeats no lookup whose answers are stored: a rerun
+    reads the finished buckets back and fetches only the rest.
+    """
+    from keymend.sources.reports import materialize_stage
+
+    spark = keys_df.sparkSession
+    asked = keys_df.where(F.col("key_kind") == kind).withColumn(
+        "__bucket", F.pmod(F.xxhash64("key_value"), F.lit(buckets))
+    )
+    parts = []
+    for b in range(buckets):
+        part = asked.where(F.col("__bucket") == b).drop("__bucket")
+        parts.append(
+            materialize_stage(
+                spark, f"{store_dir}/bucket={b}", lambda part=part: fetch_lookups(part, kind, fetch, partitions)
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -170,3 +170,31 @@ def test_verify_reasons(spark):
         ).collect()
     }
     assert got == {3: "missing", 5: "mismatch"}
+
+
+def test_casefold_collisions_against_python(spark, sf001):
+    from keymend.operators import forms
+
+    m = spark.read.parquet(f"{sf001}/uuid_mapping.parquet")
+    names = sorted({r["name"] for r in m.select("name").distinct().collect() if r["name"] is not None})
+    by_fold = {}
+    for n in names:
+        by_fold.setdefault(n.casefold(), []).append(n)
+    expected = sorted(
+        (a, b)
+        for group in by_fold.values()
+        for a in group
+        for b in group
+        if a < b and a.lower() != b.lower()
+    )
+    got = sorted(tuple(r) for r in forms.casefold_collisions(m).collect())
+    assert got == expected and expected
+
+
+def test_casefold_collisions_small(spark):
+    # Made-up names: sharp s against double s, final sigma against sigma.
+    m = small_mapping(spark, [(1, "u1", "Straße"), (2, "u2", "STRASSE"), (3, "u3", "σολός"), (4, "u4", "σολόσ"), (5, "u5", "Oak"), (6, "u6", "oak")])
+    from keymend.operators import forms
+
+    got = sorted(tuple(r) for r in forms.casefold_collisions(m).collect())
+    assert got == [("STRASSE", "Straße"), ("σολός", "σολόσ")]

@@ -233,3 +233,29 @@ def test_remote_fetch_error_raises(spark):
 
     with pytest.raises(Exception):
         remote.fetch_lookups(aff, "uuid", broken).collect()
+
+
+def test_resumable_fetch_repeats_no_stored_lookup(spark, work_dir):
+    keys = spark.createDataFrame([("uuid", f"u{i}") for i in range(40)], "key_kind string, key_value string")
+    log = f"{work_dir}/asked.txt"
+
+    def service(kind, ks):
+        # Made-up stand-in for the authority: every even key has a profile.
+        # It runs on the executors, so it records what it was asked in a file.
+        with open(log, "a") as f:
+            f.writelines(k + "\n" for k in ks)
+        return [(k, "found", k, "n" + k) if int(k[1:]) % 2 == 0 else (k, "missing", None, None) for k in ks]
+
+    def asked():
+        with open(log) as f:
+            return f.read().split()
+
+    store = f"{work_dir}/lookups"
+    first = remote.fetch_lookups_resumable(keys, "uuid", service, store, buckets=4, partitions=2)
+    first_rows = sorted(map(tuple, first.collect()))
+    assert len(first_rows) == 40 and sorted(asked()) == sorted(f"u{i}" for i in range(40))
+    calls = len(asked())
+    os.remove(f"{store}/bucket=2/_SUCCESS")
+    again = remote.fetch_lookups_resumable(keys, "uuid", service, store, buckets=4, partitions=2)
+    assert sorted(map(tuple, again.collect())) == first_rows
+    assert 0 < len(asked()) - calls < 40
