@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from keymend.functions.keys import DEFAULT_KEYS, Fold, Keys, lower_fold
 from keymend.functions.schemas import GATE_SCHEMA, ID_SCHEMA
 from keymend.operators import audit, reconcile
-from keymend.sources.reports import materialize_stage, read_report, write_report
+from keymend.sources.reports import bind_to_input, materialize_stage, read_report, write_report
 from keymend.sources.snapshot import load_mapping_snapshot
 
 GATES = [
@@ -119,13 +119,16 @@ def precheck(
     ``lookup_uuids`` and ``lookup_names`` answer affected keys (a
     ``key_kind, key_value`` DataFrame); by default they join the ``profiles``
     snapshot.  ``stop_after`` ends the run after the named stage, leaving the
-    stored stages for a later resume.  Inputs are never changed.
+    stored stages for a later resume.  A run folder is bound to the files of
+    ``mapping`` on its first run; a rerun on changed files is refused.  Inputs
+    are never changed.
     """
     reused: list[str] = []
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return materialize_stage(spark, f"{run_dir}/stages/{name}", build, lambda _: reused.append(name))
 
+    bind_to_input(spark, run_dir, mapping)
     snap = load_mapping_snapshot(spark, mapping, f"{run_dir}/stages/snapshot", keys)
     if len(snap.quarantine.take(1)) > 0:
         raise IdentityError("mapping ids must be non-null and unique; see the snapshot quarantine")

@@ -74,3 +74,53 @@ def materialize_stage(
         return spark.read.parquet(path)
     build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class StaleStageError(RuntimeError):
+    """A stored stage belongs to other input data than the one given now."""
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A fingerprint of the files behind ``df``: their paths, sizes and modification times.
+
+    Only file metadata is listed; no row is read.  The per-file hashes are
+    combined by an order-independent XOR on the executors, so one row comes
+    back however many files there are.  A DataFrame that is not backed by
+    files has the fingerprint ``0:0``.
+    """
+    from pyspark.sql import functions as F
+
+    files = df.inputFiles()
+    if not files:
+        return "0:0"
+    row = (
+        df.sparkSession.read.format("binaryFile")
+        .load(files)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h"),
+        )
+        .first()
+    )
+    return f"{row['n']}:{row['h']}"
+
+
+FINGERPRINT_SCHEMA = "fingerprint string"
+
+
+def bind_to_input(spark: SparkSession, run_dir: str, source: DataFrame) -> str:
+    """Record the input fingerprint of a run folder, or check it on a rerun.
+
+    Raises :class:`StaleStageError` when the folder was started on other
+    input files, so stages of two snapshots are never mixed.
+    """
+    fp = input_fingerprint(source)
+    path = f"{run_dir}/source_fingerprint"
+    stored = read_report(spark, path, T.StructType([T.StructField("fingerprint", T.StringType())]))
+    if stored is None:
+        write_report(spark.createDataFrame([(fp,)], FINGERPRINT_SCHEMA), path)
+        return fp
+    row = stored.first()
+    if row is None or row["fingerprint"] != fp:
+        raise StaleStageError(f"{run_dir} holds stages of other input data; use a new run folder")
+    return fp

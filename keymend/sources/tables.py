@@ -57,13 +57,31 @@ def table_scan(
     table: str,
     prefix: str = "",
     schema: T.StructType | None = None,
+    freeze_to: str | None = None,
 ) -> DataFrame:
     """Read the table named ``prefix + table`` (no separator) from ``source``.
 
     A JDBC read first asks the database for the id bounds with a pushed-down
-    aggregate, then reads ``partitions`` ranges in parallel.  Callers that need
-    one consistent snapshot freeze the result (see ``load_mapping_snapshot``).
+    aggregate, then reads ``partitions`` ranges in parallel.  The ranges are
+    separate queries, so with ``freeze_to`` the rows are written once to that
+    folder and the stored copy is returned: every later read sees one
+    consistent snapshot even while the database changes.
     """
+    df = _scan(spark, source, table, prefix, schema)
+    if freeze_to is None:
+        return df
+    from keymend.sources.reports import materialize_stage
+
+    return materialize_stage(spark, freeze_to, lambda: df)
+
+
+def _scan(
+    spark: SparkSession,
+    source: LakeFolder | Catalog | Jdbc,
+    table: str,
+    prefix: str,
+    schema: T.StructType | None,
+) -> DataFrame:
     full = f"{prefix}{table}"
     if isinstance(source, LakeFolder):
         return read_table(spark, source.root, full, schema or TABLE_SCHEMAS.get(table))

@@ -259,3 +259,21 @@ def test_resumable_fetch_repeats_no_stored_lookup(spark, work_dir):
     again = remote.fetch_lookups_resumable(keys, "uuid", service, store, buckets=4, partitions=2)
     assert sorted(map(tuple, again.collect())) == first_rows
     assert 0 < len(asked()) - calls < 40
+
+
+def test_run_folder_is_bound_to_its_input(spark, work_dir):
+    p, prof = _inputs(spark)
+    src = f"{work_dir}/m.parquet"
+    small_mapping(spark, HAPPY).write.parquet(src)
+    run = f"{work_dir}/run"
+    assert pc.precheck(spark, spark.read.parquet(src), p, prof, run).passed
+    small_mapping(spark, HAPPY[:5]).write.mode("overwrite").parquet(src)
+    with pytest.raises(reports.StaleStageError):
+        pc.precheck(spark, spark.read.parquet(src), p, prof, run)
+
+
+def test_table_scan_freezes_a_snapshot(spark, work_dir):
+    small_mapping(spark, [(1, "u1", "a")]).write.parquet(f"{work_dir}/uuid_mapping.parquet")
+    frozen = table_scan(spark, LakeFolder(work_dir), "uuid_mapping", freeze_to=f"{work_dir}/frozen")
+    small_mapping(spark, [(2, "u2", "b")]).write.mode("append").parquet(f"{work_dir}/uuid_mapping.parquet")
+    assert [r["id"] for r in frozen.collect()] == [1]
