@@ -44,7 +44,16 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
     _ensure_checkpoints(m)
     r = _rows(m, keys, fold).where(F.col(FN).isNotNull() | F.col(FU).isNotNull())
     pairs = r.groupBy(FN, FU).agg(F.min("id").alias("lab"), F.count(F.lit(1)).alias("n"))
-    pairs = pairs.checkpoint()
+    # A pair whose name and uuid occur in no other pair is a finished cluster,
+    # so the rounds below only touch pairs that share a key with another pair.
+    deg_n = pairs.where(F.col(FN).isNotNull()).groupBy(FN).agg(F.count(F.lit(1)).alias("__dn"))
+    deg_u = pairs.where(F.col(FU).isNotNull()).groupBy(FU).agg(F.count(F.lit(1)).alias("__du"))
+    with_deg = salted_join(pairs, deg_n, [FN], "left", hot_keys(deg_n, [FN], "__dn"), F.col(FU))
+    with_deg = salted_join(with_deg, deg_u, [FU], "left", hot_keys(deg_u, [FU], "__du"), F.col(FN))
+    linked = (F.coalesce(F.col("__dn"), F.lit(1)) > 1) | (F.coalesce(F.col("__du"), F.lit(1)) > 1)
+    with_deg = with_deg.withColumn("__linked", linked).checkpoint()
+    settled = with_deg.where(~F.col("__linked")).select(FN, FU, "lab", "n")
+    pairs = with_deg.where(F.col("__linked")).select(FN, FU, "lab", "n")
     while True:
         by_name = (
             pairs.where(F.col(FN).isNotNull())
@@ -62,20 +71,18 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
         step = salted_join(
             step, by_uuid.drop("__c"), [FU], "left", hot_keys(by_uuid, [FU], "__c"), F.col(FN)
         )
-        nxt = (
-            step.select(
-                FN,
-                FU,
-                "n",
-                F.least("lab", "__nl", "__ul").alias("lab"),
-                (F.least("lab", "__nl", "__ul") < F.col("lab")).alias("__moved"),
-            )
-            .checkpoint()
-        )
+        nxt = step.select(
+            FN,
+            FU,
+            "n",
+            F.least("lab", "__nl", "__ul").alias("lab"),
+            (F.least("lab", "__nl", "__ul") < F.col("lab")).alias("__moved"),
+        ).checkpoint()
         moved = nxt.where(F.col("__moved")).limit(1).count()
         pairs = nxt.drop("__moved")
         if moved == 0:
             break
+    pairs = pairs.unionByName(settled)
     sizes = pairs.groupBy("lab").agg(F.sum("n").alias("cluster_size")).where(F.col("cluster_size") > 1)
     labelled = pairs.join(sizes, "lab").select(FN, FU, F.col("lab").alias("cluster_id"), "cluster_size")
     on = r[FN].eqNullSafe(labelled[FN]) & r[FU].eqNullSafe(labelled[FU])
