@@ -37,9 +37,11 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
     ``cluster_id`` (the lowest id in the cluster) and ``cluster_size``.
 
     The graph is contracted to its distinct ``(name, uuid)`` pairs first, so
-    exact copies cost nothing.  Minimum labels then spread across shared keys
-    until no label changes; the number of rounds is the diameter of the
-    largest cluster, not its size.
+    exact copies cost nothing, and pairs that share no key with another pair
+    are finished clusters at once.  On the rest, minimum labels spread across
+    shared keys, and each round also lets a label jump to the label of the
+    pair it names, so labels travel ever longer hops along a chain.  The rounds
+    end when no label changes.
     """
     _ensure_checkpoints(m)
     r = _rows(m, keys, fold).where(F.col(FN).isNotNull() | F.col(FU).isNotNull())
@@ -53,7 +55,9 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
     linked = (F.coalesce(F.col("__dn"), F.lit(1)) > 1) | (F.coalesce(F.col("__du"), F.lit(1)) > 1)
     with_deg = with_deg.withColumn("__linked", linked).checkpoint()
     settled = with_deg.where(~F.col("__linked")).select(FN, FU, "lab", "n")
-    pairs = with_deg.where(F.col("__linked")).select(FN, FU, "lab", "n")
+    # ``pid`` names each pair by its own lowest id, so a label (an id) points at
+    # the pair it came from and can jump to that pair's label.
+    pairs = with_deg.where(F.col("__linked")).select(FN, FU, "lab", "n", F.col("lab").alias("pid"))
     while True:
         by_name = (
             pairs.where(F.col(FN).isNotNull())
@@ -71,18 +75,25 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
         step = salted_join(
             step, by_uuid.drop("__c"), [FU], "left", hot_keys(by_uuid, [FU], "__c"), F.col(FN)
         )
-        nxt = step.select(
-            FN,
-            FU,
-            "n",
-            F.least("lab", "__nl", "__ul").alias("lab"),
-            (F.least("lab", "__nl", "__ul") < F.col("lab")).alias("__moved"),
+        spread_step = step.select(
+            FN, FU, "n", "pid", "lab", F.least("lab", "__nl", "__ul").alias("__new")
+        )
+        # Pointer jump: take the label of the pair the new label points at,
+        # which doubles how far a label travels per round along long chains.
+        targets = spread_step.select(F.col("pid").alias("__new"), F.col("__new").alias("__jump"))
+        per_label = spread_step.groupBy("__new").agg(F.count(F.lit(1)).alias("__c"))
+        jumped = salted_join(
+            spread_step, targets, ["__new"], "left", hot_keys(per_label, ["__new"], "__c"), F.col("pid")
+        )
+        best = F.least("__new", "__jump")
+        nxt = jumped.select(
+            FN, FU, "n", "pid", best.alias("lab"), (best < F.col("lab")).alias("__moved")
         ).checkpoint()
         moved = nxt.where(F.col("__moved")).limit(1).count()
         pairs = nxt.drop("__moved")
         if moved == 0:
             break
-    pairs = pairs.unionByName(settled)
+    pairs = pairs.drop("pid").unionByName(settled)
     sizes = pairs.groupBy("lab").agg(F.sum("n").alias("cluster_size")).where(F.col("cluster_size") > 1)
     labelled = pairs.join(sizes, "lab").select(FN, FU, F.col("lab").alias("cluster_id"), "cluster_size")
     on = r[FN].eqNullSafe(labelled[FN]) & r[FU].eqNullSafe(labelled[FU])

@@ -112,3 +112,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(r["id"] for r in repair.repair(m).collect())
     b = sorted(r["id"] for r in repair.repair(m.repartition(13)).collect())
     assert a == b
+
+
+def test_long_chain_clusters(spark):
+    # Made-up chain: name i is held by uuids i and i + 1, so every row links the next.
+    rows = []
+    for i in range(60):
+        rows.append((2 * i + 1, f"u{i}", f"n{i}"))
+        rows.append((2 * i + 2, f"u{i + 1}", f"n{i}"))
+    rows.append((1000, "lonely", "solo"))
+    m = small_mapping(spark, rows)
+    got = {tuple(r) for r in graph.conflict_clusters(m).collect()}
+    assert got == brute_clusters(rows)
+    assert {r[2] for r in got} == {120}
+    assert {r["id"] for r in graph.greedy_repair(m).collect()} == brute_greedy(rows)
