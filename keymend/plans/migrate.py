@@ -107,9 +107,10 @@ def migrate(
 
     Raises :class:`PlanMissing` without a valid plan and :class:`GateFailed`
     when the staged repair deletes other rows than planned or leaves a folded
-    key repeated; in both cases the live table is unchanged and no backup is
-    made.  On success the former live table is kept as ``tables.backup`` and
-    the new live table is returned.
+    key repeated; in both cases the live table is unchanged, no backup is
+    made, and the staging table this run wrote is dropped again.  On success
+    the former live table is kept as ``tables.backup`` and the new live table
+    is returned.
     """
     plan = load_plan(spark, run_dir)
     if plan is None:
@@ -118,5 +119,7 @@ def migrate(
     _check_identity(live, keys)
     gates = stage_and_gate(spark, live, plan, tables.staging, keys, fold)
     if not all(ok for _, _, ok in gates):
+        # The staging table was written by this run, so a refused run removes it.
+        spark.sql(f"DROP TABLE IF EXISTS {tables.staging}")
         raise GateFailed(gates)
     return publish_swap(spark, tables.live, tables.staging, tables.backup)

@@ -277,3 +277,23 @@ def test_table_scan_freezes_a_snapshot(spark, work_dir):
     frozen = table_scan(spark, LakeFolder(work_dir), "uuid_mapping", freeze_to=f"{work_dir}/frozen")
     small_mapping(spark, [(2, "u2", "b")]).write.mode("append").parquet(f"{work_dir}/uuid_mapping.parquet")
     assert [r["id"] for r in frozen.collect()] == [1]
+
+
+def test_command_line_jobs(spark, work_dir, capsys):
+    from keymend.__main__ import main
+
+    tables = f"{work_dir}/tables"
+    small_mapping(spark, HAPPY).write.parquet(f"{tables}/uuid_mapping.parquet")
+    p, prof = _inputs(spark)
+    p.write.parquet(f"{tables}/players.parquet")
+    prof.write.parquet(f"{tables}/profiles.parquet")
+    db = _db(spark, work_dir)
+    catalog.stage_copy(small_mapping(spark, HAPPY), f"{db}.mc_uuid")
+    run = f"{work_dir}/run"
+    assert main(["precheck", "--tables", tables, "--run-dir", run], spark) == 0
+    assert "conflict_overlap\t0\tpass" in capsys.readouterr().out
+    assert main(["migrate", "--run-dir", run, "--database", db, "--prefix", "mc_"], spark) == 0
+    assert spark.table(f"{db}.mc_uuid").count() == 7
+    assert main(["migrate", "--run-dir", run, "--database", db, "--prefix", "mc_"], spark) == 1
+    assert main(["restore", "--database", db, "--prefix", "mc_"], spark) == 0
+    assert spark.table(f"{db}.mc_uuid").count() == len(HAPPY)
