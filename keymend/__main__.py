@@ -1,9 +1,9 @@
 """Command line for the jobs, for use with ``spark-submit``.
 
-    spark-submit -m keymend precheck --tables /lake/accounts --run-dir /audits/run1
-    spark-submit -m keymend dry-run  --tables /lake/accounts --run-dir /audits/run1 --database db
-    spark-submit -m keymend migrate  --run-dir /audits/run1 --database db --prefix mc_
-    spark-submit -m keymend restore  --database db --prefix mc_
+    spark-submit --py-files keymend.zip keymend/__main__.py precheck --tables /lake/accounts --run-dir /audits/run1
+    spark-submit --py-files keymend.zip keymend/__main__.py dry-run  --tables /lake/accounts --run-dir /audits/run1 --database db
+    spark-submit --py-files keymend.zip keymend/__main__.py migrate  --run-dir /audits/run1 --database db --prefix mc_
+    spark-submit --py-files keymend.zip keymend/__main__.py restore  --database db --prefix mc_
 
 ``precheck`` reads ``uuid_mapping``, ``players`` and ``profiles`` from a folder
 of Parquet tables, prints the six gates and exits non-zero unless all pass.
