@@ -20,7 +20,8 @@ from pyspark.sql import SparkSession
 
 from keymend.plans import migrate as mg
 from keymend.plans import precheck as pc
-from keymend.sources import catalog
+from keymend.operators import reconcile
+from keymend.sources import catalog, lookup_log
 from keymend.sources.tables import read_table
 
 
@@ -39,16 +40,34 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         p.add_argument("--database", default="", help="catalog database of the live table")
         p.add_argument("--prefix", default="", help="table name prefix, joined with no separator")
         p.add_argument("--base", default="uuid", help="base name of the live table")
+        p.add_argument(
+            "--use-log",
+            action="store_true",
+            help="answer lookups from api_responses where it holds a usable answer",
+        )
     args = parser.parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"keymend-{args.command}").getOrCreate()
 
     if args.command == "precheck":
+        profiles = read_table(spark, args.tables, "profiles")
+        lookups = {}
+        if args.use_log:
+            answers = lookup_log.load_lookup_log(read_table(spark, args.tables, "api_responses"))
+            lookups = {
+                "lookup_uuids": lambda k: lookup_log.lookups_from_log(
+                    k, "uuid", answers, lambda rest: reconcile.lookup_by_uuid(rest, profiles)
+                ),
+                "lookup_names": lambda k: lookup_log.lookups_from_log(
+                    k, "name", answers, lambda rest: reconcile.lookup_by_name(rest, profiles)
+                ),
+            }
         res = pc.precheck(
             spark,
             read_table(spark, args.tables, "uuid_mapping"),
             read_table(spark, args.tables, "players"),
-            read_table(spark, args.tables, "profiles"),
+            profiles,
             args.run_dir,
+            **lookups,
         )
         for row in res.gates.collect():
             print(f"{row['gate']}\t{row['violations']}\t{'pass' if row['passed'] else 'FAIL'}")

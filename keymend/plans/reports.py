@@ -342,6 +342,24 @@ def resume_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def logged_lookup_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affected uuids answered from the lookup log, the rest from the snapshot."""
+    m, prof = _mapping(spark, tables_dir), _profiles(spark, tables_dir)
+    answers = lookup_log.load_lookup_log(_api(spark, tables_dir))
+    return lookup_log.lookups_from_log(
+        _affected(m), "uuid", answers, lambda rest: reconcile.lookup_by_uuid(rest, prof)
+    )
+
+
+def logged_lookup_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affected names answered from the lookup log, the rest from the snapshot."""
+    m, prof = _mapping(spark, tables_dir), _profiles(spark, tables_dir)
+    answers = lookup_log.load_lookup_log(_api(spark, tables_dir))
+    return lookup_log.lookups_from_log(
+        _affected(m), "name", answers, lambda rest: reconcile.lookup_by_name(rest, prof)
+    )
+
+
 # ------------------------------------------------------ sources and sinks
 
 

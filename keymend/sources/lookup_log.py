@@ -173,3 +173,29 @@ def resume_lookups(affected: DataFrame, answers: DataFrame) -> DataFrame:
     return affected.select("key_kind", "key_value").join(
         answered, ["key_kind", "key_value"], "left_anti"
     )
+
+
+def lookups_from_log(
+    keys_df: DataFrame,
+    kind: str,
+    answers: DataFrame,
+    fallback,
+) -> DataFrame:
+    """Answer affected keys from logged answers, and only the rest with ``fallback``.
+
+    ``answers`` is a lookup log result (see :func:`load_lookup_log`);
+    ``fallback`` maps the unanswered ``key_kind, key_value`` rows to lookup
+    rows, for example a snapshot join or an executor-side fetch.  Keys are
+    matched exactly, so a rerun never asks the authority again for a key whose
+    usable answer is already logged.
+    """
+    endpoint = BY_UUID if kind == "uuid" else BY_NAME
+    asked = keys_df.where(F.col("key_kind") == kind).select("key_kind", "key_value").distinct()
+    logged = answers.where(F.col("endpoint") == endpoint).select(
+        F.col("request_key").alias("key_value"), "status", "profile_uuid", "profile_name"
+    )
+    known = asked.join(logged, "key_value").select(
+        F.col("key_value").alias("lookup_key"), "status", "profile_uuid", "profile_name"
+    )
+    rest = asked.join(logged.select("key_value"), "key_value", "left_anti")
+    return known.unionByName(fallback(rest))

@@ -297,3 +297,11 @@ def test_command_line_jobs(spark, work_dir, capsys):
     assert main(["migrate", "--run-dir", run, "--database", db, "--prefix", "mc_"], spark) == 1
     assert main(["restore", "--database", db, "--prefix", "mc_"], spark) == 0
     assert spark.table(f"{db}.mc_uuid").count() == len(HAPPY)
+
+
+def test_command_line_precheck_from_log(spark, sf001, work_dir, capsys):
+    from keymend.__main__ import main
+
+    code = main(["precheck", "--tables", sf001, "--run-dir", f"{work_dir}/run", "--use-log"], spark)
+    out = capsys.readouterr().out
+    assert code == 1 and len(out.strip().splitlines()) == 6
