@@ -22,7 +22,8 @@ def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 4096) -> int |
     lo, hi, offset = int(lo_hi["lo"]), int(lo_hi["hi"]), 0
     while lo < hi:
         width = (hi - lo) // buckets + 1
-        b = F.floor((F.col("v").cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
+        # Exact integral division: the offset may not fit a long, so it is a decimal.
+        b = F.expr(f"(CAST(v AS DECIMAL(38,0)) - CAST({lo} AS DECIMAL(38,0))) div CAST({width} AS DECIMAL(38,0))")
         counts = (
             values.where((F.col("v") >= lo) & (F.col("v") <= hi))
             .groupBy(b.alias("b"))
