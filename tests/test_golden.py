@@ -198,3 +198,27 @@ def test_casefold_collisions_small(spark):
 
     got = sorted(tuple(r) for r in forms.casefold_collisions(m).collect())
     assert got == [("STRASSE", "Straße"), ("σολός", "σολόσ")]
+
+
+def test_only_affected_keys_are_looked_up(spark):
+    # A dangling row with no collision is never asked about.
+    m = small_mapping(spark, [(1, "u1", "a"), (2, "u1", "a"), (3, "u9", "lonely")])
+    p = spark.createDataFrame([("a",)], "name string")
+    keys = {tuple(r) for r in audit.affected_keys(audit.name_collisions(m), audit.uuid_collisions(m)).collect()}
+    assert keys == {("uuid", "u1"), ("name", "a")}
+    assert {r["id"] for r in audit.dangling_rows(m, p).collect()} == {3}
+
+
+def test_survivor_checks_are_asymmetric(spark):
+    # Made-up authority: it spells the name in another case and the uuid in upper case.
+    m = small_mapping(spark, [(1, "u1", "Oak"), (2, "u1", "Oak"), (3, "u2", "Elm"), (4, "u2", "Elm")])
+    p = spark.createDataFrame([("Oak",), ("Elm",)], "name string")
+    prof = spark.createDataFrame([("u1", "OAK"), ("U2", "Elm")], "uuid string, name string")
+    nc, uc = audit.name_collisions(m), audit.uuid_collisions(m)
+    aff = audit.affected_keys(nc, uc)
+    dangling = audit.dangling_rows(m, p)
+    by_uuid, by_name = reconcile.lookup_by_uuid(aff, prof), reconcile.lookup_by_name(aff, prof)
+    u = {r["id"]: r["reason"] for r in reconcile.verify_uuid_survivors(reconcile.uuid_survivors(uc), by_uuid, dangling).collect()}
+    n = {r["id"]: r["reason"] for r in reconcile.verify_name_survivors(reconcile.name_survivors(nc), by_name, dangling).collect()}
+    assert u == {3: "missing"}
+    assert n == {3: "mismatch"}
