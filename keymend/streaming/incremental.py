@@ -9,7 +9,9 @@ job resumes where it left off.  State lives in a folder of its own:
   has the same epoch id and overwrites its own output, so no row is lost or
   counted twice;
 * the current findings are computed from the stored partials, which are
-  already aggregated per batch, merged with one more grouped aggregate.
+  already aggregated per batch, merged with one more grouped aggregate;
+* ``compact()`` folds the stored batches into one merged base, so reads stay
+  proportional to the distinct keys instead of the number of batches.
 
 Late rows need no watermark: the merge keeps every partial, and a "latest
 answer" is a maximum over ``(fetched_at, request_id)``, so an older answer
@@ -31,6 +33,7 @@ from keymend.functions.schemas import API_RESPONSES_SCHEMA, MAPPING_SCHEMA
 from keymend.functions.skew import hot_keys, salted_join
 from keymend.operators.audit import parent_names
 from keymend.sources import lookup_log
+from keymend.sources.reports import materialize_stage, read_report, write_report
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,65 @@ def _read_part(
         return spark.createDataFrame([], schema)
 
 
+_UPTO_SCHEMA = T.StructType([T.StructField("upto", T.LongType(), False)])
+
+
+def _compacted_upto(spark: SparkSession, state_dir: str, part: str) -> int | None:
+    """The last epoch folded into the compacted base of a part, if any."""
+    done = read_report(spark, f"{state_dir}/{part}_compacted_upto", _UPTO_SCHEMA)
+    row = done.first() if done is not None else None
+    return None if row is None else int(row["upto"])
+
+
+def _current(spark: SparkSession, state_dir: str, part: str, schema: str | T.StructType) -> DataFrame:
+    """The compacted base of a part plus every epoch written after it.
+
+    Epochs are partition folders, so the epochs already in the base are
+    pruned from the listing, not read and filtered.
+    """
+    upto = _compacted_upto(spark, state_dir, part)
+    if upto is None:
+        return _read_part(spark, state_dir, part, schema)
+    base = spark.read.parquet(f"{state_dir}/{part}_compacted/upto={upto}")
+    try:
+        newer = spark.read.parquet(f"{state_dir}/{part}").where(F.col("epoch") > upto).drop("epoch")
+    except AnalysisException:
+        return base
+    return base.unionByName(newer)
+
+
+def _compact(spark: SparkSession, state_dir: str, part: str, merge) -> int | None:
+    """Fold every stored epoch of a part into one merged base; returns its last epoch.
+
+    ``merge`` reduces the base and the newer partials to one row per key, so
+    later reads touch one merged dataset plus the epochs written since.
+    Nothing is deleted: the epochs stay, and the pointer moves to the new
+    base only after it is completely written.
+    """
+    try:
+        top = spark.read.parquet(f"{state_dir}/{part}").agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return None
+    upto = _compacted_upto(spark, state_dir, part)
+    if top is None or (upto is not None and top <= upto):
+        return upto
+    if upto is None:
+        current = spark.read.parquet(f"{state_dir}/{part}").where(F.col("epoch") <= top).drop("epoch")
+    else:
+        base = spark.read.parquet(f"{state_dir}/{part}_compacted/upto={upto}")
+        newer = (
+            spark.read.parquet(f"{state_dir}/{part}")
+            .where((F.col("epoch") > upto) & (F.col("epoch") <= top))
+            .drop("epoch")
+        )
+        current = base.unionByName(newer)
+    materialize_stage(spark, f"{state_dir}/{part}_compacted/upto={top}", lambda: merge(current))
+    write_report(
+        spark.createDataFrame([(int(top),)], _UPTO_SCHEMA), f"{state_dir}/{part}_compacted_upto"
+    )
+    return int(top)
+
+
 def _run(stream: DataFrame, checkpoint_dir: str, handle, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -118,7 +180,7 @@ class CollisionStream:
 
     def _groups(self, by: str) -> DataFrame:
         group_col, other_col = (FN, FU) if by == "name" else (FU, FN)
-        pairs = _read_part(self.spark, self.state_dir, "pairs", self.PAIRS_SCHEMA)
+        pairs = _current(self.spark, self.state_dir, "pairs", self.PAIRS_SCHEMA)
         merged = (
             pairs.where(F.col(group_col).isNotNull())
             .groupBy(group_col, other_col)
@@ -130,6 +192,20 @@ class CollisionStream:
             .where(F.col("count") > 1)
         )
 
+    def compact(self) -> int | None:
+        """Merge the stored pair counts into one base (see module notes); returns its last epoch.
+
+        Run it between triggers or while the stream is stopped, for example on
+        a schedule, so that reading the findings stays proportional to the
+        distinct pairs rather than to the number of batches.
+        """
+        return _compact(
+            self.spark,
+            self.state_dir,
+            "pairs",
+            lambda df: df.groupBy(FN, FU).agg(F.sum("n").alias("n")),
+        )
+
     def name_collisions(self) -> DataFrame:
         """Current rows of ``name_collisions`` over every row read so far."""
         rows = _read_part(self.spark, self.state_dir, "rows", self.ROWS_SCHEMA)
@@ -221,9 +297,25 @@ class LookupLogStream:
             self.source.read(self.spark), f"{self.state_dir}/checkpoint", self._handle, available_now
         )
 
+    def compact(self) -> int | None:
+        """Keep only the latest answer per key in one merged base; returns its last epoch."""
+
+        def latest(df: DataFrame) -> DataFrame:
+            return (
+                df.groupBy("endpoint", "request_key")
+                .agg(
+                    F.max(
+                        F.struct("fetched_at", "request_id", "status", "profile_uuid", "profile_name")
+                    ).alias("__p")
+                )
+                .select("endpoint", "request_key", "__p.*")
+            )
+
+        return _compact(self.spark, self.state_dir, "answers", latest)
+
     def answers(self) -> DataFrame:
         """Current lookup results, as ``load_lookup_log`` returns them."""
-        parts = _read_part(self.spark, self.state_dir, "answers", self.ANSWER_SCHEMA)
+        parts = _current(self.spark, self.state_dir, "answers", self.ANSWER_SCHEMA)
         return lookup_log.latest_answers(parts.withColumn("__usable", F.lit(True))).select(
             *lookup_log.LOOKUP_LOG_COLUMNS
         )

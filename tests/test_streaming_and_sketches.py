@@ -26,6 +26,8 @@ def test_collision_stream_survives_restart(spark, sf001, work_dir):
     job = inc.CollisionStream(spark, inc.StreamSource(src_dir, MAPPING_SCHEMA, max_files_per_trigger=1), f"{work_dir}/state")
     job.start().awaitTermination()
     partial = job.name_collisions().count()
+    assert job.compact() is not None
+    assert job.name_collisions().count() == partial
     _split_into_files(second, src_dir, 2)
     # A new job object over the same state folder resumes from the checkpoint.
     job2 = inc.CollisionStream(spark, inc.StreamSource(src_dir, MAPPING_SCHEMA, max_files_per_trigger=2), f"{work_dir}/state")
@@ -33,6 +35,9 @@ def test_collision_stream_survives_restart(spark, sf001, work_dir):
     assert rows_of(job2.name_collisions()) == rows_of(audit.name_collisions(m))
     assert rows_of(job2.uuid_collisions()) == rows_of(audit.uuid_collisions(m))
     assert partial <= job2.name_collisions().count()
+    # Compacting again folds the later batches into a new base with the same result.
+    job2.compact()
+    assert rows_of(job2.name_collisions()) == rows_of(audit.name_collisions(m))
 
 
 def test_dangling_stream(spark, sf001, work_dir):
@@ -56,6 +61,8 @@ def test_lookup_log_stream_with_late_rows(spark, sf001, work_dir):
     job = inc.LookupLogStream(spark, inc.StreamSource(src_dir, API_RESPONSES_SCHEMA, max_files_per_trigger=1), f"{work_dir}/state")
     job.start().awaitTermination()
     assert rows_of(job.answers()) == rows_of(lookup_log.load_lookup_log(api))
+    job.compact()
+    assert rows_of(job.answers()) == rows_of(lookup_log.load_lookup_log(api))
     assert job.quarantine().count() == lookup_log.quarantined_answers(api).count()
 
 
