@@ -96,27 +96,25 @@ def casefold_collisions(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
     """Pairs of distinct names equal under full case folding but not under lower-casing.
 
     ``name1 < name2`` in code-point order.  Only distinct spellings reach the
-    Python fold, and pairs are formed only between different lower-case classes
-    of one fold key, which is exactly the output.
+    Python fold.  Pairs are formed class by class: first the pairs of
+    different lower-case classes within one fold key, then their spellings, so
+    no pair outside the output (two spellings of one class) is ever built.
     """
     names = (
         m.select(F.col(keys.name).alias("name")).where(F.col("name").isNotNull()).distinct()
         .withColumn("__full", full_casefold(F.col("name")))
         .withColumn("__lower", F.lower(F.col("name")))
     )
-    # Only fold keys that hold two or more lower-case classes can yield a pair.
-    keys_with_pairs = (
-        names.groupBy("__full")
-        .agg(F.min("__lower").alias("__lo"), F.max("__lower").alias("__hi"))
-        .where(F.col("__lo") != F.col("__hi"))
-        .select("__full")
+    classes = names.select("__full", "__lower").distinct()
+    class_pairs = (
+        classes.select("__full", F.col("__lower").alias("__l1"))
+        .join(classes.select("__full", F.col("__lower").alias("__l2")), "__full")
+        .where(F.col("__l1") < F.col("__l2"))
     )
-    cand = names.join(keys_with_pairs, "__full", "left_semi")
-    a = cand.select(F.col("__full"), F.col("name").alias("name1"), F.col("__lower").alias("__l1"))
-    b = cand.select(F.col("__full"), F.col("name").alias("name2"), F.col("__lower").alias("__l2"))
+    a = names.select("__full", F.col("__lower").alias("__l1"), F.col("name").alias("__a"))
+    b = names.select("__full", F.col("__lower").alias("__l2"), F.col("name").alias("__b"))
+    pairs = class_pairs.join(a, ["__full", "__l1"]).join(b, ["__full", "__l2"])
     # Spark orders strings by UTF-8 bytes, which is code-point order.
-    return (
-        a.join(b, "__full")
-        .where((F.col("name1") < F.col("name2")) & (F.col("__l1") != F.col("__l2")))
-        .select("name1", "name2")
+    return pairs.select(
+        F.least("__a", "__b").alias("name1"), F.greatest("__a", "__b").alias("name2")
     )
