@@ -45,6 +45,11 @@ def with_folded(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold
     return m.withColumn(FU, fold(F.col(keys.uuid))).withColumn(FN, fold(F.col(keys.name)))
 
 
+def keyed_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """The id and both keys under their standard names, plus their folds."""
+    return with_folded(key_triple(m, keys), fold=fold)
+
+
 def key_triple(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
     """Project the id and both keys under their standard output names."""
     return m.select(

@@ -24,29 +24,19 @@ from keymend.functions.keys import (
     Fold,
     Keys,
     lower_fold,
-    with_folded,
+    keyed_rows,
 )
 from keymend.functions.skew import hot_keys as _hot_keys
 from keymend.functions.skew import salted_join
 
 
-def _keyed_rows(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
-    """The id and both keys, with their folds, under standard names."""
-    return with_folded(
-        m.select(
-            F.col(keys.id).alias("id"), F.col(keys.uuid).alias("uuid"), F.col(keys.name).alias("name")
-        ),
-        fold=fold,
-    )
-
-
 def duplicate_pairs(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """Rows whose folded ``(uuid, name)`` pair occurs on two or more rows.
 
     Columns ``id, uuid, name, count``; ``count`` is the size of the pair group,
     and the group's lowest id is included.
     """
-    r = _keyed_rows(m, keys, fold).where(F.col(FU).isNotNull() & F.col(FN).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(FU).isNotNull() & F.col(FN).isNotNull())
     groups = r.groupBy(FU, FN).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
     hot = _hot_keys(groups, [FU, FN], "count")
     return salted_join(r, groups, [FU, FN], "inner", hot, F.col("id")).select("id", "uuid", "name", "count")
@@ -55,7 +45,7 @@ def duplicate_pairs(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_
 def _collisions(m: DataFrame, by: str, keys: Keys, fold: Fold) -> DataFrame:
     """Rows whose folded ``by`` key repeats, with group size and spread of the other key."""
     group_col, other_col = (FN, FU) if by == "name" else (FU, FN)
-    r = _keyed_rows(m, keys, fold).where(F.col(group_col).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(group_col).isNotNull())
     groups = (
         r.groupBy(group_col)
         .agg(F.count(F.lit(1)).alias("count"), F.countDistinct(other_col).alias("unique_count"))
@@ -100,7 +90,7 @@ def dangling_rows(
 
     Null names on either side are ignored: a null parent name hides nothing.
     """
-    r = _keyed_rows(m, keys, fold).where(F.col(FN).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(FN).isNotNull())
     hot = _hot_keys(r.groupBy(FN).agg(F.count(F.lit(1)).alias("__n")), [FN], "__n")
     known = parent_names(players, parent_name_col, fold)
     return salted_join(r, known, [FN], "left_anti", hot, F.col("id")).select("id", "uuid", "name")
@@ -169,8 +159,8 @@ def chain_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold)
     folded-uuid group two or more distinct folded names.  The spread is tested
     as ``min != max``, which needs one shuffle instead of a distinct count's two.
     """
-    r = _keyed_rows(m, keys, fold).where(F.col(FN).isNotNull() & F.col(FU).isNotNull())
-    all_rows = _keyed_rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold).where(F.col(FN).isNotNull() & F.col(FU).isNotNull())
+    all_rows = keyed_rows(m, keys, fold)
 
     def spread(key: str, other: str) -> DataFrame:
         return (
@@ -193,7 +183,7 @@ def collision_groups(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower
     Columns ``key_kind, key_value, rows, distinct_others, min_id``: the group
     size, the distinct non-null folds of the other key in it, and its lowest id.
     """
-    r = _keyed_rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
 
     def groups(kind: str, key: str, other: str) -> DataFrame:
         return (
@@ -220,7 +210,7 @@ def hot_keys(
     global top-k (per-partition top-k, then a merge of the small remainders),
     so no partition ever holds more than ``top`` candidates per task.
     """
-    r = _keyed_rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
 
     def top_of(kind: str, key: str) -> DataFrame:
         counts = (
@@ -244,7 +234,7 @@ def case_variants_in_mapping(
 
     Columns ``name_folded, spellings, rows``.
     """
-    r = _keyed_rows(m, keys, fold).where(F.col(FN).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(FN).isNotNull())
     return (
         r.groupBy(F.col(FN).alias("name_folded"))
         .agg(F.countDistinct("name").alias("spellings"), F.count(F.lit(1)).alias("rows"))
@@ -314,7 +304,7 @@ def audit_new_rows(
     group does; each row once.  Both group flags are aggregates joined back,
     so the rows are read once per kind and never grouped by id.
     """
-    r = _keyed_rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
 
     def touched(key: str, flag: str) -> DataFrame:
         return (

@@ -12,20 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, lower_fold, with_folded
+from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, keyed_rows, lower_fold
 from keymend.functions.skew import hot_keys, salted_join
 from keymend.sources.workspace import checkpoint_root
 
 
-def _rows(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
-    return with_folded(
-        m.select(
-            F.col(keys.id).alias("id"), F.col(keys.uuid).alias("uuid"), F.col(keys.name).alias("name")
-        ),
-        fold=fold,
-    )
-
-
 def _ensure_checkpoints(df: DataFrame) -> None:
     checkpoint_root(df.sparkSession)
 
@@ -44,7 +35,7 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
     end when no label changes.
     """
     _ensure_checkpoints(m)
-    r = _rows(m, keys, fold).where(F.col(FN).isNotNull() | F.col(FU).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(FN).isNotNull() | F.col(FU).isNotNull())
     pairs = r.groupBy(FN, FU).agg(F.min("id").alias("lab"), F.count(F.lit(1)).alias("n"))
     # A pair whose name and uuid occur in no other pair is a finished cluster,
     # so the rounds below only touch pairs that share a key with another pair.
@@ -117,7 +108,7 @@ def greedy_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fo
     dropped, so chains keep more names.  Returns ``id, uuid, name`` as stored.
     """
     _ensure_checkpoints(m)
-    r = _rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
     free = r.where(F.col(FN).isNull() & F.col(FU).isNull()).select("id", "uuid", "name")
     undecided = r.where(F.col(FN).isNotNull() | F.col(FU).isNotNull()).checkpoint()
     kept_parts = [free]

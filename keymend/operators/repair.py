@@ -13,19 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, lower_fold, with_folded
+from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, keyed_rows, lower_fold
 from keymend.functions.skew import hot_keys, salted_join
 
 
-def _rows(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
-    return with_folded(
-        m.select(
-            F.col(keys.id).alias("id"), F.col(keys.uuid).alias("uuid"), F.col(keys.name).alias("name")
-        ),
-        fold=fold,
-    )
-
-
 def duplicate_losers(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """All but the lowest id of each repeated folded ``(uuid, name)`` pair.
 
@@ -33,14 +24,14 @@ def duplicate_losers(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower
     those rows minus each group's minimum: an anti-join on the unique id, which
     no hot key can skew.
     """
-    r = _rows(m, keys, fold).where(F.col(FU).isNotNull() & F.col(FN).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(FU).isNotNull() & F.col(FN).isNotNull())
     winners = r.groupBy(FU, FN).agg(F.min("id").alias("id")).select("id")
     return r.select("id").join(winners, "id", "left_anti")
 
 
 def _spread_losers(m: DataFrame, by: str, keys: Keys, fold: Fold) -> DataFrame:
     group_col, other_col = (FN, FU) if by == "name" else (FU, FN)
-    r = _rows(m, keys, fold).where(F.col(group_col).isNotNull())
+    r = keyed_rows(m, keys, fold).where(F.col(group_col).isNotNull())
     # Two or more distinct non-null values of the other key is min != max,
     # one shuffle instead of a distinct count's two.
     groups = (

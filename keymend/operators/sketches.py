@@ -12,24 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, lower_fold, with_folded
+from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, keyed_rows, lower_fold
 from keymend.operators import audit, reconcile
 
 RSD = 0.01
 
 
-def _rows(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
-    return with_folded(
-        m.select(
-            F.col(keys.id).alias("id"), F.col(keys.uuid).alias("uuid"), F.col(keys.name).alias("name")
-        ),
-        fold=fold,
-    )
-
-
 def approx_distinct_keys(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """Estimated distinct folded names, uuids and (uuid, name) pairs, in one pass."""
-    r = _rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
     pair = F.when(F.col(FU).isNotNull() & F.col(FN).isNotNull(), F.xxhash64(FU, FN))
     est = r.agg(
         F.approx_count_distinct(FN, RSD).alias("distinct_names"),
@@ -59,7 +50,7 @@ def approx_hot_keys(
     ``min_share``, which never misses a key above the support; their counts
     are then exact.
     """
-    r = _rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
     spark = m.sparkSession
     parts = []
     for kind, col in (("name", FN), ("uuid", FU)):
@@ -98,7 +89,7 @@ def approx_audit_summary(
     is exact, and the affected key counts are HyperLogLog estimates.  An
     empty finding is exactly zero.
     """
-    r = _rows(m, keys, fold)
+    r = keyed_rows(m, keys, fold)
 
     def rows_in_repeated(*cols: str) -> DataFrame:
         cond = F.lit(True)

@@ -4,7 +4,6 @@ import os
 import uuid as _uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from keymend.functions.schemas import ID_SCHEMA, NAME_COLLISIONS_SCHEMA
 from keymend.operators import audit, reconcile, remote, repair
