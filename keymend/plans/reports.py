@@ -448,6 +448,23 @@ def precheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_precheck(spark, tables_dir, new_work_dir(spark, "precheck")).gates
 
 
+def precheck_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six precheck gates with lookups answered from the logged answers first."""
+    prof = _profiles(spark, tables_dir)
+    answers = lookup_log.load_lookup_log(_api(spark, tables_dir))
+    return _run_precheck(
+        spark,
+        tables_dir,
+        new_work_dir(spark, "precheck"),
+        lookup_uuids=lambda k: lookup_log.lookups_from_log(
+            k, "uuid", answers, lambda rest: reconcile.lookup_by_uuid(rest, prof)
+        ),
+        lookup_names=lambda k: lookup_log.lookups_from_log(
+            k, "name", answers, lambda rest: reconcile.lookup_by_name(rest, prof)
+        ),
+    ).gates
+
+
 def precheck_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The precheck gates after a run stopped following its lookups is resumed."""
     run_dir = new_work_dir(spark, "precheck")

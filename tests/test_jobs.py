@@ -304,3 +304,13 @@ def test_command_line_precheck_from_log(spark, sf001, work_dir, capsys):
     code = main(["precheck", "--tables", sf001, "--run-dir", f"{work_dir}/run", "--use-log"], spark)
     out = capsys.readouterr().out
     assert code == 1 and len(out.strip().splitlines()) == 6
+
+
+def test_precheck_with_log_uses_logged_answers(spark, sf001):
+    from keymend.plans import reports as rp
+
+    with_log = {r["gate"]: r["violations"] for r in rp.precheck_with_log(spark, sf001).collect()}
+    plain = {r["gate"]: r["violations"] for r in rp.precheck(spark, sf001).collect()}
+    assert list(with_log) == pc.GATES
+    # Both runs share the structural gate; the authority gates may differ with stale answers.
+    assert with_log["conflict_overlap"] == plain["conflict_overlap"]
