@@ -4,15 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 WORDS = 5
-_RNG = np.random.default_rng(11)
-_BYTE = _RNG.integers(0, 1 << 64, 256, np.uint64)
-_BASE, _STEP = (int(x) | 1 for x in _RNG.integers(0, 1 << 64, 2, np.uint64))
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+STEP = 0x9E3779B97F4A7C15  # odd
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,19 +28,15 @@ def powers(base: int, n: int) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in a row, and the number of each text's.
 
-    Words are runs of bytes without ASCII white space; A-Z count as a-z.
+    Words are runs of characters without ASCII white space; A-Z count as a-z.
     """
-    parts = [t or b"" for t in texts.to_pylist()]
-    data = np.frombuffer(b" ".join([*parts, b""]), np.uint8)  # each text ends with white space
-    white = _WHITE[data]
-    edge = np.flatnonzero(np.diff(white, prepend=True, append=True))
-    start, end = edge[::2], edge[1::2]
-    # A word's hash is the sum of its bytes' values times powers, shifted to the word's start.
-    rank = np.arange(len(data)) - np.repeat(np.concatenate([[0], start]), np.diff(np.concatenate([[0], start, [len(data)]])))
-    value = np.where(white, np.uint64(0), _BYTE[_LOWER[data]] * powers(_BASE, int(rank.max(initial=0)) + 1)[rank])
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
-    ends = np.cumsum([len(p) + 1 for p in parts])
-    return mix(total[end] - total[start]), np.diff(np.searchsorted(start, ends), prepend=0)
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = pc.ascii_split_whitespace(bare)
+    coded = words.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    empty = pc.equal(bare, "").to_numpy(zero_copy_only=False)
+    sizes = np.diff(words.offsets.to_numpy())
+    return hashes[coded.indices.to_numpy()][np.repeat(~empty, sizes)], np.where(empty, 0, sizes)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -54,13 +46,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     words, sizes = word_hashes(texts)
     joined = np.zeros(len(words), np.uint64)
     for i in range(WORDS):
-        joined[: len(words) - i] += words[i:] * np.uint64(pow(_STEP, i + 1, 1 << 64))
+        joined[: len(words) - i] += words[i:] * np.uint64(pow(STEP, i + 1, 1 << 64))
     joined, sets, at = mix(joined), [], 0
     for n in sizes.tolist():
         if n >= WORDS:
             sets.append(np.unique(joined[at : at + n - WORDS + 1]))
         elif n:
-            short = words[at : at + n] * powers(_STEP, n + 1)[1:]
+            short = words[at : at + n] * powers(STEP, n + 1)[1:]
             sets.append(mix(short.sum(dtype=np.uint64, keepdims=True) + np.uint64(n)))
         else:
             sets.append(np.zeros(0, np.uint64))

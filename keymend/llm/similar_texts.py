@@ -28,6 +28,8 @@ from keymend.llm.shingles import mix, shingle_sets
 
 NEAR, OF = 4, 5  # texts link when their sets share 4/5 or more
 COMMON = 1_000_000  # most common shingles, which go last in the order
+SAMPLED = 4  # one text in so many is searched for common shingles
+AT_ONCE = 5_000_000  # shingles that a task holds while it looks for common ones
 SMALL = 64  # texts in a region that are compared pair by pair at once
 MARKS = 1 << 22  # bits that tell which texts are worth sending
 
@@ -40,17 +42,27 @@ def sets_of(rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles of several texts of one task, the most common ones, sorted.  Any order of shingles gives
-    right results, so this list may be incomplete.
+    the same result and this one makes it fast, so a part of the texts is enough to find them.
     """
 
+    def count(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(shingle[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text", 32 << 20):
+        held: dict[int, np.ndarray] = {}
+        size = 0
+        for rows in slices(batches, "text"):
             sets, text = sets_of(rows)
-            once = [sets[i] for i in np.unique(text, return_index=True)[1]]
-            shingle, n = np.unique(np.concatenate(once), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingle[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
-
-    counts = texts.select("text").mapInArrow(repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+            held.update(zip(text.tolist(), sets))
+            size += sum(map(len, sets))
+            if size > AT_ONCE:
+                yield count(held)
+                held, size = {}, 0
+        yield count(held)
+
+    some = texts.where(F.pmod(F.xxhash64("row"), F.lit(SAMPLED)) == 0)
+    counts = some.select("text").mapInArrow(repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
     return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
@@ -78,29 +90,31 @@ def first_shingles(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(first, f"row {kind}, n bigint, text_set bigint, first array<bigint>")
 
 
-def send_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, shingles) of the texts in ``wanted`` (node).  A bitmap keeps most others from being sent."""
+def send_sets(texts: DataFrame, firsts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, shingles) for the nodes in ``wanted``, each from one text.  A bitmap of their rows keeps most
+    other texts from being read.
+    """
+    mark = lambda row: F.pmod(F.xxhash64(row), F.lit(MARKS))
+    chosen = firsts.join(wanted, F.col("text_set") == F.col("node")).groupBy("node").agg(F.min("row").alias("row"))
     marks = np.zeros(MARKS, bool)
-    marks[wanted.select(F.pmod("node", F.lit(MARKS)).alias("m")).distinct().toArrow()["m"].to_numpy()] = True
+    marks[chosen.select(mark("row").alias("m")).distinct().toArrow()["m"].to_numpy()] = True
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(shared.value).astype(bool)
-        for rows in slices(batches, "text"):
+        some = (rows.filter(pa.array(marked[rows["mark"].to_numpy()])) for rows in batches)
+        for rows in slices(some, "text"):
             sets, text = sets_of(rows)
-            keep = {int(text[i]): sets[i] for i in np.flatnonzero(marked[text % MARKS])}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keep.keys(), pa.int64()), pa.array([s.tobytes() for s in keep.values()], pa.binary())], ["node", "shingles"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(text), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    sent = texts.select("text").mapInArrow(send, "node bigint, shingles binary")
+    sent = texts.select(mark("row").alias("mark"), "text").mapInArrow(send, "node bigint, shingles binary")
     return sent.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def near_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def near_pairs(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are near enough, by comparing them in full."""
     pairs = stored(pairs, "pairs")
-    sets = stored(send_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "sets")
+    sets = stored(send_sets(texts, firsts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "sets")
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,16 +180,16 @@ def links_between(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     about = firsts.where("n > 0").select(F.col("text_set").alias("node"), "n").distinct()
     regions = stored(shared.join(sizes, "region").join(about, "node"), "regions")
 
-    links = near_pairs(texts, small_region_pairs(regions))
+    links = near_pairs(texts, firsts, small_region_pairs(regions))
     large = outside_largest(regions.where(F.col("size") > SMALL), links)
     turn, before = 0, None
     while (left := large.where("outside").count()) and (before is None or left < 0.7 * before):
-        links = links.union(near_pairs(texts, pivot_pairs(large, turn)))
+        links = links.union(near_pairs(texts, firsts, pivot_pairs(large, turn)))
         large, turn, before = outside_largest(large, links), turn + 1, left
     if left:
         one = large.where("outside").select("region", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
         rest = one.join(large, "region").where((F.col("cx") != F.col("component")) & close_in_size("nx", "n"))
-        links = links.union(near_pairs(texts, rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()))
+        links = links.union(near_pairs(texts, firsts, rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()))
     return links
 
 
@@ -185,7 +199,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     Null and empty texts have no shingles and are alone.  Repeated texts are linked; rows that repeat an
     id stay separate rows.  A null id is reached only from other null ids.
     """
-    texts = documents.select(F.col(id_column).alias("row"), F.col(text_column).cast("binary").alias("text"))
+    texts = documents.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
     firsts = stored(first_shingles(texts), "first-shingles")
     labels = components(links_between(texts, firsts))
     placed = firsts.select("row", "n", "text_set").join(labels.withColumnRenamed("node", "text_set"), "text_set", "left")
