@@ -28,8 +28,8 @@ from keymend.llm.shingles import mix, shingle_sets
 
 NEAR, OF = 4, 5  # texts link when their sets share 4/5 or more
 COMMON = 1_000_000  # most common shingles, which go last in the order
-SAMPLED = 4  # one text in so many is searched for common shingles
-AT_ONCE = 5_000_000  # shingles that a task holds while it looks for common ones
+TEXT_BYTES = 1 << 20  # texts that a task splits into words at a time
+AT_ONCE = 4_000_000  # shingles that a task holds while it looks for common ones
 SMALL = 64  # texts in a region that are compared pair by pair at once
 MARKS = 1 << 22  # bits that tell which texts are worth sending
 
@@ -42,17 +42,19 @@ def sets_of(rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles of several texts of one task, the most common ones, sorted.  Any order of shingles gives
-    the same result and this one makes it fast, so a part of the texts is enough to find them.
+    the same result; this one makes it fast.
     """
 
     def count(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(shingle[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+        every = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+        every.sort()
+        shingle, n = np.unique(every[2:][every[2:] == every[:-2]], return_counts=True)  # in three texts or more
+        return pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(n + 2)], ["shingle", "n"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         size = 0
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", TEXT_BYTES):
             sets, text = sets_of(rows)
             held.update(zip(text.tolist(), sets))
             size += sum(map(len, sets))
@@ -61,8 +63,7 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
                 held, size = {}, 0
         yield count(held)
 
-    some = texts.where(F.pmod(F.xxhash64("row"), F.lit(SAMPLED)) == 0)
-    counts = some.select("text").mapInArrow(repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
     return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
@@ -73,7 +74,7 @@ def first_shingles(texts: DataFrame) -> DataFrame:
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = common.value
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", TEXT_BYTES):
             sets, text = sets_of(rows)
             out = []
             for s in sets:
@@ -103,7 +104,7 @@ def send_sets(texts: DataFrame, firsts: DataFrame, wanted: DataFrame) -> DataFra
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.unpackbits(shared.value).astype(bool)
         some = (rows.filter(pa.array(marked[rows["mark"].to_numpy()])) for rows in batches)
-        for rows in slices(some, "text"):
+        for rows in slices(some, "text", TEXT_BYTES):
             sets, text = sets_of(rows)
             yield pa.RecordBatch.from_arrays([pa.array(text), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
