@@ -58,11 +58,11 @@ def key_triple(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:
 
 
 # A uuid in the authority's form: 32 lower-case hexadecimal digits.
-UUID_PLAIN_PATTERN = r"^[0-9a-f]{32}$"
+UUID_PLAIN_PATTERN = r"^[0-9a-f]{32}\z"
 # A uuid written 8-4-4-4-12 with hyphens, hex digits in either case.
-UUID_DASHED_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_DASHED_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # 32 hex digits in either case.
-UUID_HEX32_PATTERN = r"^[0-9a-fA-F]{32}$"
+UUID_HEX32_PATTERN = r"^[0-9a-fA-F]{32}\z"
 
 
 def canonical_uuid(col: Column) -> Column:

@@ -25,11 +25,14 @@ The thresholds come from the session: ``keymend.skew.minHotRows`` (default
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 SALTS = "__salts"
+NULL_SALTS = 1 << 20
 
 
 def _conf(df: DataFrame, key: str, default: int) -> int:
@@ -69,8 +72,11 @@ def salted_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     marks = F.broadcast(hot)
+    no_key = reduce(lambda a, b: a | b, (F.col(c).isNull() for c in on))
+    # Rows with a null key match nothing, so any salt is right and they spread over all tasks.
+    salts = F.when(no_key, F.lit(NULL_SALTS)).otherwise(F.col(SALTS))
     b = big.join(marks, on, "left").withColumn(
-        SALT, F.coalesce(F.pmod(F.xxhash64(spread_by), F.col(SALTS)).cast("int"), F.lit(0))
+        SALT, F.coalesce(F.pmod(F.xxhash64(spread_by), salts).cast("int"), F.lit(0))
     ).drop(SALTS)
     s = small.join(marks, on, "left").withColumn(
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1))

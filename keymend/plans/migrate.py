@@ -18,7 +18,7 @@ from keymend.functions.schemas import GATE_SCHEMA
 from keymend.operators import repair as rp
 from keymend.operators.audit import id_violations
 from keymend.plans.precheck import IdentityError, load_plan
-from keymend.sources.catalog import publish_swap, stage_copy
+from keymend.sources.catalog import PublishError, publish_swap, stage_copy
 
 MIGRATION_GATES = ["unplanned", "not_removed", "unique_uuid", "unique_name"]
 
@@ -115,6 +115,8 @@ def migrate(
     plan = load_plan(spark, run_dir)
     if plan is None:
         raise PlanMissing(f"no valid plan in {run_dir}; run the precheck first")
+    if spark.catalog.tableExists(tables.backup):
+        raise PublishError(f"backup table {tables.backup} already exists; restore it or move it away first")
     live = spark.table(tables.live)
     _check_identity(live, keys)
     gates = stage_and_gate(spark, live, plan, tables.staging, keys, fold)

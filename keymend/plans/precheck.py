@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from keymend.functions.keys import DEFAULT_KEYS, Fold, Keys, lower_fold
 from keymend.functions.schemas import GATE_SCHEMA, ID_SCHEMA
 from keymend.operators import audit, reconcile
-from keymend.sources.reports import bind_to_input, materialize_stage, read_report, write_report
+from keymend.sources.reports import bind_to_inputs, materialize_stage, read_report, write_report
 from keymend.sources.snapshot import load_mapping_snapshot
 
 GATES = [
@@ -113,22 +113,28 @@ def precheck(
     lookup_uuids: Callable[[DataFrame], DataFrame] | None = None,
     lookup_names: Callable[[DataFrame], DataFrame] | None = None,
     stop_after: str | None = None,
+    lookup_inputs: dict[str, DataFrame] | None = None,
 ) -> PrecheckResult:
     """Run the precheck on ``mapping`` and store every stage under ``run_dir``.
 
     ``lookup_uuids`` and ``lookup_names`` answer affected keys (a
     ``key_kind, key_value`` DataFrame); by default they join the ``profiles``
     snapshot.  ``stop_after`` ends the run after the named stage, leaving the
-    stored stages for a later resume.  A run folder is bound to the files of
-    ``mapping`` on its first run; a rerun on changed files is refused.  Inputs
-    are never changed.
+    stored stages for a later resume.  A rerun first revokes the folder's earlier plan.
+    A run folder is bound to its inputs and settings on its first run, and a
+    rerun with others is refused.  ``lookup_inputs`` names the tables that the
+    lookup functions read, so that they count as inputs too.  Inputs are never
+    changed.
     """
     reused: list[str] = []
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return materialize_stage(spark, f"{run_dir}/stages/{name}", build, lambda _: reused.append(name))
 
-    bind_to_input(spark, run_dir, mapping)
+    _revoke_plan(spark, run_dir)
+    named = [getattr(f, "__qualname__", type(f).__name__) for f in (fold, lookup_uuids, lookup_names)]
+    inputs = {"mapping": mapping, "players": players, "profiles": profiles, **(lookup_inputs or {})}
+    bind_to_inputs(spark, run_dir, inputs, f"{keys} {named}")
     snap = load_mapping_snapshot(spark, mapping, f"{run_dir}/stages/snapshot", keys)
     if len(snap.quarantine.take(1)) > 0:
         raise IdentityError("mapping ids must be non-null and unique; see the snapshot quarantine")
@@ -168,11 +174,9 @@ def precheck(
         },
     )
     by_uuid, by_name, plan = answers["lookup_by_uuid"], answers["lookup_by_name"], answers["deletion_plan"]
-    if stop_after in ("lookup_by_uuid", "lookup_by_name"):
+    if stop_after in ("lookup_by_uuid", "lookup_by_name", "deletion_plan"):
         return PrecheckResult(_empty_gates(spark), False, reused)
 
-    _revoke_plan(spark, run_dir)
-
     u_surv = reconcile.uuid_survivors(uuid_coll)
     n_surv = reconcile.name_survivors(name_coll)
     findings = {

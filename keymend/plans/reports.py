@@ -393,8 +393,8 @@ def materialize_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dangling rows stored as a stage and reused on the second call."""
     path = new_work_dir(spark, "stage")
     m, p = _mapping(spark, tables_dir), _players(spark, tables_dir)
-    reports.materialize_stage(spark, path, lambda: audit.dangling_rows(m, p))
-    return reports.materialize_stage(spark, path, lambda: audit.dangling_rows(m, p))
+    reports.materialize_stage(spark, path, lambda: audit.dangling_rows(m, p), inputs=[m, p])
+    return reports.materialize_stage(spark, path, lambda: audit.dangling_rows(m, p), inputs=[m, p])
 
 
 def _scratch_db(spark: SparkSession, label: str) -> str:
@@ -462,6 +462,7 @@ def precheck_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         lookup_names=lambda k: lookup_log.lookups_from_log(
             k, "name", answers, lambda rest: reconcile.lookup_by_name(rest, prof)
         ),
+        lookup_inputs={"answers": answers},
     ).gates
 
 
@@ -528,7 +529,8 @@ def approx_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _table_stream(tables_dir: str, table: str, schema) -> inc.StreamSource:
-    return inc.StreamSource(tables_dir, schema, file_glob=f"{table}.parquet")
+    # As a pattern, the path may be one file as well as a folder of files.
+    return inc.StreamSource(f"{tables_dir}/{table}.parque[t]", schema)
 
 
 def _collision_stream(spark: SparkSession, tables_dir: str) -> inc.CollisionStream:

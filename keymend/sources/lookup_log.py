@@ -8,27 +8,18 @@ their body is garbled or truncated.  Any other status, or none, is a
 transport failure that says nothing about the profile and is never read as
 "missing".
 
-Bodies are parsed with ``from_json`` against an explicit schema, inside the
-JVM; a body that is not a complete document of the expected shape parses
-to null.
+Each body is parsed once, to a variant value, inside the JVM.  What is not one complete
+JSON document parses to null or is told apart by its shape.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 BY_UUID = "profile_by_uuid"
 BY_NAME = "profiles_by_name"
 
-PROFILE_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType(), True), T.StructField("name", T.StringType(), True)]
-)
-PROFILE_LIST_SCHEMA = T.ArrayType(PROFILE_SCHEMA)
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"}
-
 LOOKUP_LOG_COLUMNS = [
     "endpoint",
     "request_key",
@@ -39,42 +30,41 @@ LOOKUP_LOG_COLUMNS = [
 ]
 
 
-def _is_string_token(body: Column, field: str) -> Column:
-    # A JSON string value for the field: "field": "..." (strings only, not numbers).
-    return body.rlike(rf'"{field}"\s*:\s*"')
+def _part(value: Column, path: str) -> Column:
+    """The part of a parsed JSON value at ``path``; null if there is none."""
+    return F.try_variant_get(value, path, "variant")
+
+
+def _is_profile(value: Column) -> Column:
+    """Whether a JSON value is an object whose id and name are strings."""
+    text = lambda path: F.coalesce(F.schema_of_variant(_part(value, path)) == "STRING", F.lit(False))
+    return text("$.id") & text("$.name")
+
+
+def _profile(value: Column) -> Column:
+    return F.struct(*(F.try_variant_get(value, f"$.{c}", "string").alias(c) for c in ("id", "name")))
 
 
 def classify(api: DataFrame) -> DataFrame:
     """Add ``__usable``, ``__quarantine`` and the parsed answer to each log row.
 
     Adds ``status`` (``found``, ``missing``, ``ambiguous``), ``profile_uuid`` and
-    ``profile_name`` for usable rows.
+    ``profile_name`` for usable rows.  A body is parsed once, as the only element of an
+    array, so that text after the JSON document makes it unusable.
     """
-    body = F.col("body")
-    trimmed = F.trim(body)
-    obj = F.from_json(body, PROFILE_SCHEMA, _JSON_OPTIONS)
-    arr = F.from_json(body, PROFILE_LIST_SCHEMA, _JSON_OPTIONS)
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    api = api.withColumn("__body", F.when(F.col("status_code") == 200, parsed))
+    one = F.when(_part(F.col("__body"), "$[1]").isNull(), _part(F.col("__body"), "$[0]"))
+    api = api.withColumn("__body", one)
+    api = api.withColumn("__list", F.try_variant_get("__body", "$", "array<variant>"))
     by_uuid = F.col("endpoint") == BY_UUID
     by_name = F.col("endpoint") == BY_NAME
     ok = F.col("status_code") == 200
+    obj = _profile(F.col("__body"))
+    arr = F.transform("__list", _profile)
 
-    obj_ok = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & obj.isNotNull()
-        & obj["id"].isNotNull()
-        & obj["name"].isNotNull()
-        & _is_string_token(body, "id")
-        & _is_string_token(body, "name")
-    )
-    arr_ok = (
-        trimmed.startswith("[")
-        & trimmed.endswith("]")
-        & arr.isNotNull()
-        & F.forall(arr, lambda p: p.isNotNull() & p["id"].isNotNull() & p["name"].isNotNull())
-    )
-    parsed_uuid = ok & by_uuid & F.coalesce(obj_ok, F.lit(False))
-    parsed_name = ok & by_name & F.coalesce(arr_ok, F.lit(False))
+    parsed_uuid = ok & by_uuid & F.coalesce(_is_profile(F.col("__body")), F.lit(False))
+    parsed_name = ok & by_name & F.coalesce(F.forall("__list", _is_profile), F.lit(False))
     no_profile = by_uuid & (F.col("status_code") == 204)
     usable = parsed_uuid | parsed_name | F.coalesce(no_profile, F.lit(False))
     quarantine = F.coalesce(ok, F.lit(False)) & ~usable
@@ -96,7 +86,7 @@ def classify(api: DataFrame) -> DataFrame:
         status.alias("status"),
         profile_uuid.alias("profile_uuid"),
         profile_name.alias("profile_name"),
-    )
+    ).drop("__body", "__list")
 
 
 def latest_answers(classified: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ that stops part-way reuses its complete stages and rebuilds the rest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -55,72 +56,65 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     )
 
 
+class StaleStageError(RuntimeError):
+    """A stored stage belongs to other input data or settings than those given now."""
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A fingerprint of the rows of ``df``, whatever they are read from and in whatever order.
+
+    It is one aggregate over all columns, so changed rows are noticed in files, databases and
+    in-memory data alike.
+    """
+    row_hash = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)).cast("decimal(20,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).first()
+    return f"{','.join(df.columns)}:{row['n']}:{row['h']}"
+
+
+FINGERPRINT_SCHEMA = T.StructType([T.StructField("fingerprint", T.StringType())])
+
+
+def _stored_fingerprint(spark: SparkSession, path: str) -> str | None:
+    stored = read_report(spark, path, FINGERPRINT_SCHEMA)
+    row = stored.first() if stored is not None else None
+    return None if row is None else row["fingerprint"]
+
+
 def materialize_stage(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     on_reuse: Callable[[str], None] | None = None,
+    inputs: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Return the stored stage at ``path`` if complete, else build, store and return it.
 
-    A complete stage is read back without calling ``build``, so its inputs are
-    not scanned again.  A partial stage (no completion marker) is overwritten.
-    The returned DataFrame always reads the stored copy, which cuts the
+    With ``inputs``, the stage is also built again when their rows differ from those it was stored
+    for.  A complete stage is read back without calling ``build``.  A partial stage (no completion
+    marker) is overwritten.  The returned DataFrame always reads the stored copy, which cuts the
     lineage: later stages and retries never recompute this one.
     """
-    if is_complete(spark, path):
+    of = " ".join(map(input_fingerprint, inputs))
+    if is_complete(spark, path) and (not inputs or _stored_fingerprint(spark, f"{path}_inputs") == of):
         if on_reuse is not None:
             on_reuse(path)
         return spark.read.parquet(path)
     build().write.mode("overwrite").parquet(path)
+    if inputs:
+        write_report(spark.createDataFrame([(of,)], FINGERPRINT_SCHEMA), f"{path}_inputs")
     return spark.read.parquet(path)
 
 
-class StaleStageError(RuntimeError):
-    """A stored stage belongs to other input data than the one given now."""
-
-
-def input_fingerprint(df: DataFrame) -> str:
-    """A fingerprint of the files behind ``df``: their paths, sizes and modification times.
-
-    Only file metadata is listed; no row is read.  The per-file hashes are
-    combined by an order-independent XOR on the executors, so one row comes
-    back however many files there are.  A DataFrame that is not backed by
-    files has the fingerprint ``0:0``.
-    """
-    from pyspark.sql import functions as F
-
-    files = df.inputFiles()
-    if not files:
-        return "0:0"
-    row = (
-        df.sparkSession.read.format("binaryFile")
-        .load(files)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h"),
-        )
-        .first()
-    )
-    return f"{row['n']}:{row['h']}"
-
-
-FINGERPRINT_SCHEMA = "fingerprint string"
-
-
-def bind_to_input(spark: SparkSession, run_dir: str, source: DataFrame) -> str:
-    """Record the input fingerprint of a run folder, or check it on a rerun.
+def bind_to_inputs(spark: SparkSession, run_dir: str, inputs: dict[str, DataFrame], settings: str) -> None:
+    """Record the inputs and settings of a run folder, or check them on a rerun.
 
-    Raises :class:`StaleStageError` when the folder was started on other
-    input files, so stages of two snapshots are never mixed.
+    Raises :class:`StaleStageError` when the folder was started on others, so stages of two
+    snapshots are never mixed.
     """
-    fp = input_fingerprint(source)
-    path = f"{run_dir}/source_fingerprint"
-    stored = read_report(spark, path, T.StructType([T.StructField("fingerprint", T.StringType())]))
-    if stored is None:
-        write_report(spark.createDataFrame([(fp,)], FINGERPRINT_SCHEMA), path)
-        return fp
-    row = stored.first()
-    if row is None or row["fingerprint"] != fp:
-        raise StaleStageError(f"{run_dir} holds stages of other input data; use a new run folder")
-    return fp
+    now = " ".join([settings, *(f"{name}={input_fingerprint(df)}" for name, df in sorted(inputs.items()))])
+    path = f"{run_dir}/inputs"
+    before = _stored_fingerprint(spark, path)
+    if before is None:
+        write_report(spark.createDataFrame([(now,)], FINGERPRINT_SCHEMA), path)
+    elif before != now:
+        raise StaleStageError(f"{run_dir} holds stages of other inputs or settings; use a new run folder")

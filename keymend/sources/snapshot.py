@@ -38,13 +38,15 @@ def load_mapping_snapshot(
 ) -> Snapshot:
     """Freeze ``m`` once under ``snapshot_dir``, valid rows and quarantine together.
 
-    Both parts are written by one job as one dataset with a validity flag, and
+    The rows are copied first, so the source is read once even if it changes meanwhile.
+    Both parts of the copy are then written as one dataset with a validity flag, and
     read back as two filtered views of it.  ``m`` should be read with its
     declared schema (see ``table_scan``); values are kept exactly as read.  If
     a complete snapshot already exists it is reused, so every job of one run
     audits the same rows.
     """
-    good, bad = split_by_identity(m, keys)
+    source = materialize_stage(spark, f"{snapshot_dir}/source", lambda: m)
+    good, bad = split_by_identity(source, keys)
     tagged = good.withColumn("__valid", F.lit(True)).unionByName(bad.withColumn("__valid", F.lit(False)))
     stored = materialize_stage(spark, f"{snapshot_dir}/all", lambda: tagged)
     rows = stored.where(F.col("__valid")).drop("__valid")

@@ -58,13 +58,20 @@ def _epoch_path(state_dir: str, part: str, epoch: int) -> str:
     return f"{state_dir}/{part}/epoch={epoch}"
 
 
+def _raise_unless_missing(error: AnalysisException) -> None:
+    """State that isn't there yet is empty; any other fault means that state was lost."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def _read_part(
     spark: SparkSession, state_dir: str, part: str, schema: str | T.StructType
 ) -> DataFrame:
     """All stored epochs of one state part; empty before the first batch."""
     try:
         return spark.read.parquet(f"{state_dir}/{part}").drop("epoch")
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return spark.createDataFrame([], schema)
 
 
@@ -90,7 +97,8 @@ def _current(spark: SparkSession, state_dir: str, part: str, schema: str | T.Str
     base = spark.read.parquet(f"{state_dir}/{part}_compacted/upto={upto}")
     try:
         newer = spark.read.parquet(f"{state_dir}/{part}").where(F.col("epoch") > upto).drop("epoch")
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return base
     return base.unionByName(newer)
 
@@ -105,7 +113,8 @@ def _compact(spark: SparkSession, state_dir: str, part: str, merge) -> int | Non
     """
     try:
         top = spark.read.parquet(f"{state_dir}/{part}").agg(F.max("epoch")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return None
     upto = _compacted_upto(spark, state_dir, part)
     if top is None or (upto is not None and top <= upto):

@@ -158,14 +158,47 @@ def test_failed_precheck_revokes_earlier_plan(spark, work_dir):
     res = pc.precheck(spark, chain, p, prof, f"{work_dir}/run2")
     assert not res.passed
     assert pc.load_plan(spark, f"{work_dir}/run2") is None
-    # A rerun in the same folder whose rebuilt lookup stage now fails a gate
-    # revokes the plan of the earlier, passing run.
-    os.remove(f"{run}/stages/lookup_by_uuid/_SUCCESS")
-    res = pc.precheck(spark, happy, p, prof.limit(0), run)
-    assert not res.passed
+
+
+def _changed_inputs(spark):
+    """One changed input at a time: mapping, players, profiles, and what the lookups read."""
+    p, prof = _inputs(spark)
+    happy = small_mapping(spark, HAPPY)
+    yield small_mapping(spark, HAPPY[:-1]), p, prof, {}
+    yield happy, p.limit(1), prof, {}
+    yield happy, p, prof.limit(0), {}
+    yield happy, p, prof, {"lookup_inputs": {"answers": prof}}
+
+
+@pytest.mark.parametrize("case", range(4))
+def test_rerun_on_changed_inputs_is_refused_and_revokes_the_plan(spark, work_dir, case):
+    p, prof = _inputs(spark)
+    run = f"{work_dir}/run"
+    assert pc.precheck(spark, small_mapping(spark, HAPPY), p, prof, run).passed
+    assert pc.load_plan(spark, run) is not None
+    m, players, profiles, more = list(_changed_inputs(spark))[case]
+    with pytest.raises(reports.StaleStageError):
+        pc.precheck(spark, m, players, profiles, run, **more)
     assert pc.load_plan(spark, run) is None
 
 
+def test_stage_is_built_again_for_other_inputs(spark, work_dir):
+    stage = lambda df: reports.materialize_stage(spark, f"{work_dir}/s", lambda: df, inputs=[df]).count()
+    assert [stage(spark.range(3)), stage(spark.range(3)), stage(spark.range(4))] == [3, 3, 4]
+
+
+def test_migration_with_a_backup_is_refused_before_staging(spark, work_dir):
+    names = mg.TableNames.with_prefix(f"{_db(spark, work_dir)}.")
+    live = catalog.stage_copy(small_mapping(spark, HAPPY), names.live)
+    p, prof = _inputs(spark)
+    assert pc.precheck(spark, live, p, prof, f"{work_dir}/run").passed
+    catalog.stage_copy(live, names.backup)
+    with pytest.raises(catalog.PublishError):
+        mg.migrate(spark, names, f"{work_dir}/run")
+    assert not spark.catalog.tableExists(names.staging)
+    assert catalog.restore_backup(spark, names.live, names.staging, names.backup).count() == len(HAPPY)
+
+
 def test_migrate_refuses_when_plan_differs(spark, work_dir):
     db = _db(spark, work_dir)
     names = mg.TableNames.with_prefix(f"{db}.")
@@ -312,5 +345,5 @@ def test_precheck_with_log_uses_logged_answers(spark, sf001):
     with_log = {r["gate"]: r["violations"] for r in rp.precheck_with_log(spark, sf001).collect()}
     plain = {r["gate"]: r["violations"] for r in rp.precheck(spark, sf001).collect()}
     assert list(with_log) == pc.GATES
-    # Both runs share the structural gate; the authority gates may differ with stale answers.
     assert with_log["conflict_overlap"] == plain["conflict_overlap"]
+    assert with_log != plain  # some logged answers are older than the snapshot
