@@ -29,7 +29,7 @@ from keymend.llm.shingles import mix, shingle_sets
 NEAR, OF = 4, 5  # texts link when their sets share 4/5 or more
 COMMON = 1_000_000  # most common shingles, which go last in the order
 TEXT_BYTES = 1 << 20  # texts that a task splits into words at a time
-AT_ONCE = 4_000_000  # shingles that a task holds while it looks for common ones
+AT_ONCE = 2_000_000  # shingles that a task holds while it looks for common ones
 SMALL = 64  # texts in a region that are compared pair by pair at once
 MARKS = 1 << 22  # bits that tell which texts are worth sending
 
@@ -106,9 +106,11 @@ def send_sets(texts: DataFrame, firsts: DataFrame, wanted: DataFrame) -> DataFra
         some = (rows.filter(pa.array(marked[rows["mark"].to_numpy()])) for rows in batches)
         for rows in slices(some, "text", TEXT_BYTES):
             sets, text = sets_of(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(text), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+            offsets = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
+            flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(text), pa.ListArray.from_arrays(offsets, pa.array(flat))], ["node", "shingles"])
 
-    sent = texts.select(mark("row").alias("mark"), "text").mapInArrow(send, "node bigint, shingles binary")
+    sent = texts.select(mark("row").alias("mark"), "text").mapInArrow(send, "node bigint, shingles array<bigint>")
     return sent.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
@@ -118,16 +120,9 @@ def near_pairs(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFra
     sets = stored(send_sets(texts, firsts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "sets")
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            near = []
-            for a, b in zip(rows["set_a"], rows["set_b"]):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                near.append(OF * both >= NEAR * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([rows["a"], rows["b"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a bigint, b bigint"), "near-pairs")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    either = F.size("set_a") + F.size("set_b") - F.col("shared")
+    return stored(both.where(OF * F.col("shared") >= NEAR * either).select("a", "b"), "near-pairs")
 
 
 def close_in_size(a: str, b: str):
