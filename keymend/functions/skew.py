@@ -6,21 +6,17 @@ Spark's adaptive skew-join rule does not help here, because the statistics
 side is an aggregate above its shuffle.  So the hot keys are handled
 explicitly:
 
-1. *Hot keys* are the ``max_keys`` keys with the most rows, among those with at
-   least ``min_rows`` rows.  The list is a global top-k, so its size is bounded
-   by construction and it is safe to broadcast.
-2. Each hot key gets ``ceil(rows / rows_per_salt)`` salts (at most
-   ``max_salts``).  A row of the large side takes one salt from a hash of its
-   id, and the one-row-per-key side is repeated once per salt.
+1. A key is *hot* when it holds more than one ``N``-th of the rows, so there are
+   at most ``N`` hot keys and their list is safe to broadcast.
+2. Each hot key gets so many salts that none holds more than about one
+   ``N``-th of the rows.  A row of the large side takes one salt from a hash of
+   its id, and the one-row-per-key side is repeated once per salt, which adds
+   at most ``2 N`` rows.
 3. The join runs on ``key + salt``, so a hot key's rows spread over that many
    tasks.  Cold keys have salt 0 and join exactly as before.
 
-A key beyond the top-k has at most as many rows as the k-th hottest key, so no
-partition holds more than ``total / max_keys`` rows of one key.
-
-The thresholds come from the session: ``keymend.skew.minHotRows`` (default
-1,000,000), ``keymend.skew.maxHotKeys`` (10,000), ``keymend.skew.rowsPerSalt``
-(1,000,000) and ``keymend.skew.maxSalts`` (512).
+``N`` is the session setting ``keymend.skew.shares`` (default 2,000).  It should
+be a few times the number of tasks that run at once.
 """
 
 from __future__ import annotations
@@ -35,26 +31,17 @@ SALTS = "__salts"
 NULL_SALTS = 1 << 20
 
 
-def _conf(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(f"keymend.skew.{key}", str(default)))
-
+def hot_keys(counts: DataFrame, on: list[str], count_col: str, total: Column | None = None) -> DataFrame:
+    """The hot keys with their salt counts, from per-key row counts.
 
-def hot_keys(counts: DataFrame, on: list[str], count_col: str) -> DataFrame:
-    """The bounded list of hot keys with their salt counts, from per-key row counts."""
-    min_rows = _conf(counts, "minHotRows", 1_000_000)
-    max_keys = _conf(counts, "maxHotKeys", 10_000)
-    per_salt = _conf(counts, "rowsPerSalt", 1_000_000)
-    max_salts = _conf(counts, "maxSalts", 512)
-    nonnull = F.lit(True)
-    for c in on:
-        nonnull = nonnull & F.col(c).isNotNull()
-    top = (
-        counts.where(nonnull & (F.col(count_col) >= min_rows))
-        .orderBy(F.col(count_col).desc())
-        .limit(max_keys)
-    )
-    salts = F.least(F.lit(max_salts), F.ceil(F.col(count_col) / F.lit(per_salt)).cast("int"))
-    return top.select(*on, F.greatest(F.lit(2), salts).alias(SALTS))
+    ``total`` is the number of rows where the caller knows it; otherwise it is the sum of the counts.
+    """
+    shares = int(counts.sparkSession.conf.get("keymend.skew.shares", "2000"))
+    counts = counts.where(reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in on))).select(*on, count_col)
+    if total is None:
+        total = counts.agg(F.sum(count_col)).scalar()
+    share = F.col(count_col) * F.lit(shares) / total
+    return counts.where(share > 1).select(*on, F.ceil(share).cast("int").alias(SALTS))
 
 
 def salted_join(
@@ -82,3 +69,9 @@ def salted_join(
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1))
     ).drop(SALTS)
     return b.join(s, [*on, SALT], how).drop(SALT)
+
+
+def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str, spread_by: Column) -> DataFrame:
+    """:func:`salted_join` with the hot keys counted in ``big`` itself, which is then read twice."""
+    counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("__n"))
+    return salted_join(big, small, on, how, hot_keys(counts, on, "__n"), spread_by)

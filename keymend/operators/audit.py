@@ -3,9 +3,9 @@
 Every audit is aggregate-then-join: the group statistics are computed with a
 partial (map-side) aggregation, so a hot key such as a placeholder name that
 sits on a third of all rows shrinks to one row per task before the shuffle.
-Joining the statistics back to the rows is a shuffled join whose skewed
-partitions adaptive execution splits at run time; no audit sends a whole
-group to one task through a window.
+Statistics are joined back to the rows with the hot keys spread over many
+tasks (:mod:`keymend.functions.skew`); no audit sends a whole group to one task
+through a window.
 
 Null keys never match: they neither form nor join a group.
 """
@@ -27,7 +27,7 @@ from keymend.functions.keys import (
     keyed_rows,
 )
 from keymend.functions.skew import hot_keys as _hot_keys
-from keymend.functions.skew import salted_join
+from keymend.functions.skew import salted_join, spread_join
 
 
 def duplicate_pairs(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -74,6 +74,33 @@ def uuid_collisions(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_
     return _collisions(m, "uuid", keys, fold).select("id", "uuid", "name", "count", "unique_count")
 
 
+def colliding_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """Every row of either kind of collision once, with the statistics of both of its groups.
+
+    Columns ``id, uuid, name, name_count, name_uuids, uuid_count, uuid_names``; those of a group are null
+    where the key is null or not repeated.  Stored once, this answers for both kinds of collision.
+    """
+    r = keyed_rows(m, keys, fold)
+
+    def groups(key: str, other: str, count: str, others: str) -> DataFrame:
+        stats = r.where(F.col(key).isNotNull()).groupBy(key)
+        return stats.agg(F.count(F.lit(1)).alias(count), F.countDistinct(other).alias(others)).where(F.col(count) > 1)
+
+    by_name, by_uuid = groups(FN, FU, "name_count", "name_uuids"), groups(FU, FN, "uuid_count", "uuid_names")
+    out = salted_join(r, by_name, [FN], "left", _hot_keys(by_name, [FN], "name_count"), F.col("id"))
+    out = salted_join(out, by_uuid, [FU], "left", _hot_keys(by_uuid, [FU], "uuid_count"), F.col("id"))
+    return out.where(F.col("name_count").isNotNull() | F.col("uuid_count").isNotNull()).drop(FN, FU)
+
+
+def collisions_of(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`name_collisions` and :func:`uuid_collisions` from stored :func:`colliding_rows`."""
+    stats = lambda count, others: (F.col(count).alias("count"), F.col(others).alias("unique_count"))
+    return (
+        rows.where(F.col("name_count").isNotNull()).select("id", "name", "uuid", *stats("name_count", "name_uuids")),
+        rows.where(F.col("uuid_count").isNotNull()).select("id", "uuid", "name", *stats("uuid_count", "uuid_names")),
+    )
+
+
 def parent_names(players: DataFrame, name_col: str = "name", fold: Fold = lower_fold) -> DataFrame:
     """Distinct non-null folded names of the parent table, as column ``__fn``."""
     return players.select(fold(F.col(name_col)).alias(FN)).where(F.col(FN).isNotNull()).distinct()
@@ -255,7 +282,7 @@ def unmapped_players(
     p = players.select(
         F.col(pid_col).alias("pid"), F.col(parent_name_col).alias("name")
     ).where(F.col("name").isNotNull()).withColumn(FN, fold(F.col("name")))
-    return p.join(mapped, FN, "left_anti").select("pid", "name")
+    return spread_join(p, mapped, [FN], "left_anti", F.col("pid")).select("pid", "name")
 
 
 def parent_name_conflicts(
@@ -266,7 +293,7 @@ def parent_name_conflicts(
         FN, fold(F.col("name"))
     ).where(F.col(FN).isNotNull())
     counts = p.groupBy(FN).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
-    return p.join(counts, FN).select("pid", "name", "count")
+    return salted_join(p, counts, [FN], "inner", _hot_keys(counts, [FN], "count"), F.col("pid")).select("pid", "name", "count")
 
 
 def null_key_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> DataFrame:

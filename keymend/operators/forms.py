@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keymend.functions.skew import hot_keys, salted_join
+from keymend.functions.skew import hot_keys, salted_join, spread_join
 from keymend.functions.keys import (
     DEFAULT_KEYS,
     FN,
@@ -79,10 +79,9 @@ def name_whitespace_variants(
     ).withColumn("trimmed", strip_whitespace(F.col("name")))
     names = m.select(fold(F.col(keys.name)).alias(FN)).where(F.col(FN).isNotNull()).distinct()
     names = names.withColumn("__hit", F.lit(True))
-    return (
-        padded.withColumn(FN, fold(F.col("trimmed")))
-        .join(names, FN, "left")
-        .select("id", "name", "trimmed", F.coalesce(F.col("__hit"), F.lit(False)).alias("clash"))
+    padded = padded.withColumn(FN, fold(F.col("trimmed")))
+    return spread_join(padded, names, [FN], "left", F.col("id")).select(
+        "id", "name", "trimmed", F.coalesce(F.col("__hit"), F.lit(False)).alias("clash")
     )
 
 

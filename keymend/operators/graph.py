@@ -85,12 +85,16 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
         if moved == 0:
             break
     pairs = pairs.drop("pid").unionByName(settled)
-    sizes = pairs.groupBy("lab").agg(F.sum("n").alias("cluster_size")).where(F.col("cluster_size") > 1)
-    labelled = pairs.join(sizes, "lab").select(FN, FU, F.col("lab").alias("cluster_id"), "cluster_size")
-    on = r[FN].eqNullSafe(labelled[FN]) & r[FU].eqNullSafe(labelled[FU])
-    return r.join(labelled, on).select(
-        r["id"], F.col("cluster_id").cast("long"), F.col("cluster_size").cast("long")
-    )
+    sizes = pairs.groupBy("lab").agg(F.sum("n").alias("cluster_size"), F.count(F.lit(1)).alias("__c"))
+    sizes = sizes.where(F.col("cluster_size") > 1)
+    spread = F.xxhash64(FN, FU)
+    labelled = salted_join(pairs, sizes.drop("__c"), ["lab"], "inner", hot_keys(sizes, ["lab"], "__c"), spread)
+    # Null keys of a pair match each other here, so they become values of their own.
+    pair = {"__n": F.coalesce(FN, F.lit("")), "__no_n": F.isnull(FN), "__u": F.coalesce(FU, F.lit("")), "__no_u": F.isnull(FU)}
+    labelled = labelled.withColumns(pair).select(*pair, F.col("lab").cast("long").alias("cluster_id"), F.col("cluster_size").cast("long"), "n")
+    rows = r.withColumns(pair).select("id", *pair)
+    joined = salted_join(rows, labelled.drop("n"), [*pair], "inner", hot_keys(labelled, [*pair], "n"), F.col("id"))
+    return joined.select("id", "cluster_id", "cluster_size")
 
 
 def greedy_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:

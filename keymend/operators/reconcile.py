@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, Fold, Keys, lower_fold
-from keymend.functions.skew import hot_keys, salted_join
+from keymend.functions.skew import hot_keys, salted_join, spread_join
 
 FOUND, MISSING, AMBIGUOUS = "found", "missing", "ambiguous"
 
@@ -120,7 +120,8 @@ def dangling_with_profile(dangling: DataFrame, by_name: DataFrame) -> DataFrame:
     found = by_name.where(F.col("status") == FOUND).select(
         F.col("lookup_key").alias("name"), "profile_uuid"
     )
-    return dangling.select("id", "name").join(found, "name").select("id", "name", "profile_uuid")
+    rows = dangling.select("id", "name")
+    return spread_join(rows, found, ["name"], "inner", F.col("id")).select("id", "name", "profile_uuid")
 
 
 def existence_mismatches(by_name: DataFrame, dangling: DataFrame) -> DataFrame:
@@ -174,9 +175,9 @@ def verify_uuid_survivors(
     look = by_uuid.select(
         F.col("lookup_key").alias("uuid"), F.col("status").alias("__st"), "profile_name"
     )
-    j = survivors.join(look, "uuid", "left").join(
-        _dangling_names(dangling), F.col("name") == F.col("__dname"), "left"
-    )
+    # A uuid has one survivor for each of its spellings, but many survivors may share a name.
+    named = _dangling_names(dangling).withColumnRenamed("__dname", "name")
+    j = spread_join(survivors, named, ["name"], "left", F.col("id")).join(look, "uuid", "left")
     found = F.coalesce(F.col("__st") == FOUND, F.lit(False))
     actual = F.when(found, F.col("profile_name"))
     reason = (
@@ -261,7 +262,7 @@ def authority_name_drift(
         F.col("uuid").isNotNull()
     )
     return (
-        rows.join(prof, "uuid")
+        spread_join(rows, prof, ["uuid"], "inner", F.col("id"))
         .where(~fold(F.col("profile_name")).eqNullSafe(fold(F.col("name"))))
         .select("id", "uuid", "name", "profile_name")
     )
@@ -295,10 +296,9 @@ def reconcile_all_rows(
         .groupBy(FN)
         .agg(F.count(F.lit(1)).alias("__nn"), F.min("uuid").alias("__nuuid"))
     )
-    hot = hot_keys(
-        rows.where(F.col(FN).isNotNull()).groupBy(FN).agg(F.count(F.lit(1)).alias("__n")), [FN], "__n"
-    )
-    j = salted_join(rows.join(by_uuid, "uuid", "left"), by_name, [FN], "left", hot, F.col("id"))
+    count = lambda key: rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    j = salted_join(rows, by_uuid, ["uuid"], "left", hot_keys(count("uuid"), ["uuid"], "__n"), F.col("id"))
+    j = salted_join(j, by_name, [FN], "left", hot_keys(count(FN), [FN], "__n"), F.col("id"))
     uuid_status = (
         F.when(F.col("uuid").isNull(), F.lit("none"))
         .when(F.col("__un").isNotNull(), F.lit(FOUND))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, keyed_rows, lower_fold
+from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, key_triple, keyed_rows, lower_fold
 from keymend.functions.skew import hot_keys, salted_join
 
 
@@ -63,12 +63,38 @@ def uuid_losers(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold
     return _spread_losers(m, "uuid", keys, fold)
 
 
-def all_losers(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
-    """Union of the three loser sets, computed on the same unmodified table."""
-    return (
-        duplicate_losers(m, keys, fold)
-        .unionByName(name_losers(m, keys, fold))
-        .unionByName(uuid_losers(m, keys, fold))
+def with_verdicts(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """``m`` with ``__name_loser``, ``__uuid_loser`` and ``__kept``, each row judged by its two groups.
+
+    A duplicate that neither other rule deletes has a name with one uuid, so it loses exactly when an
+    earlier row of that name has a uuid as well.  The pairs themselves need no grouping.
+    """
+    r = m.withColumn(FU, fold(F.col(keys.uuid))).withColumn(FN, fold(F.col(keys.name)))
+    row_id = F.col(keys.id)
+
+    def groups(key: str, other: str, p: str) -> DataFrame:
+        stats = r.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count(F.lit(1)).alias("__n"),
+            F.min(row_id).alias(f"{p}first"),
+            F.min(F.when(F.col(other).isNotNull(), row_id)).alias(f"{p}first_full"),
+            (F.min(other) != F.max(other)).alias(f"{p}spread"),
+        )
+        return stats.where(F.col("__n") > 1)
+
+    by_name, by_uuid = groups(FN, FU, "__name_"), groups(FU, FN, "__uuid_").drop("__uuid_first_full")
+    j = salted_join(r, by_name.drop("__n"), [FN], "left", hot_keys(by_name, [FN], "__n"), row_id)
+    j = salted_join(j, by_uuid.drop("__n"), [FU], "left", hot_keys(by_uuid, [FU], "__n"), row_id)
+    loses = lambda p: F.coalesce(F.col(f"{p}spread") & (row_id != F.col(f"{p}first")), F.lit(False))
+    spread = F.coalesce(F.col("__name_spread"), F.lit(False))
+    repeats = F.coalesce(F.col(FU).isNotNull() & ~spread & (row_id != F.col("__name_first_full")), F.lit(False))
+    name_loser, uuid_loser = loses("__name_"), loses("__uuid_")
+    return j.select(
+        *(F.col(f"`{c}`") for c in m.columns),
+        FN,
+        FU,
+        name_loser.alias("__name_loser"),
+        uuid_loser.alias("__uuid_loser"),
+        (~(name_loser | uuid_loser | repeats)).alias("__kept"),
     )
 
 
@@ -79,8 +105,13 @@ def apply_deletions(m: DataFrame, *losers: DataFrame, keys: Keys = DEFAULT_KEYS)
 
 
 def repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
-    """The repaired table: ``apply_deletions`` with all three loser rules."""
-    return apply_deletions(m, all_losers(m, keys, fold), keys=keys)
+    """The repaired table: every row that none of the three loser rules names, with all its columns."""
+    return with_verdicts(m, keys, fold).where("__kept").select(*(F.col(f"`{c}`") for c in m.columns))
+
+
+def deleted_ids(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """Ids of the rows that :func:`repair` leaves out."""
+    return with_verdicts(m, keys, fold).where("not __kept").select(F.col(keys.id).alias("id"))
 
 
 def removed_ids(before: DataFrame, after: DataFrame, id_col: str = "id") -> DataFrame:
@@ -132,54 +163,32 @@ def repair_verdicts(
 
     ``duplicate_loser``, ``name_loser`` and ``uuid_loser`` say which rules delete
     the row, ``kept`` that none does, and ``planned`` that the plan predicted a
-    deletion.  All flags come from one tagged union grouped by the unique id.
+    deletion.  The first row of each pair and the plan are joined by the unique id.
     """
-    tagged = (
-        duplicate_losers(m, keys, fold).withColumn("__t", F.lit(1))
-        .unionByName(name_losers(m, keys, fold).withColumn("__t", F.lit(2)))
-        .unionByName(uuid_losers(m, keys, fold).withColumn("__t", F.lit(4)))
-        .unionByName(planned.select("id").withColumn("__t", F.lit(8)))
-    )
-    flags = tagged.groupBy("id").agg(F.bit_or("__t").alias("__f"))
-    f = F.coalesce(F.col("__f"), F.lit(0))
-
-    def bit(v: int):
-        return (f.bitwiseAND(F.lit(v)) != 0)
-
-    return (
-        m.select(F.col(keys.id).alias("id"))
-        .join(flags, "id", "left")
-        .select(
-            "id",
-            (f.bitwiseAND(F.lit(7)) == 0).alias("kept"),
-            bit(1).alias("duplicate_loser"),
-            bit(2).alias("name_loser"),
-            bit(4).alias("uuid_loser"),
-            bit(8).alias("planned"),
-        )
+    r = keyed_rows(m, keys, fold).where(F.col(FU).isNotNull() & F.col(FN).isNotNull())
+    firsts = r.groupBy(FU, FN).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("__first"))
+    plan = planned.select("id").distinct().withColumn("__planned", F.lit(True))
+    judged = with_verdicts(key_triple(m, keys), fold=fold).join(firsts, "id", "left").join(plan, "id", "left")
+    return judged.select(
+        "id",
+        F.col("__kept").alias("kept"),
+        (F.col(FU).isNotNull() & F.col(FN).isNotNull() & F.col("__first").isNull()).alias("duplicate_loser"),
+        F.col("__name_loser").alias("name_loser"),
+        F.col("__uuid_loser").alias("uuid_loser"),
+        F.col("__planned").isNotNull().alias("planned"),
     )
 
 
-def _lost_keys(m: DataFrame, repaired: DataFrame, column: str, out: str, fold: Fold) -> DataFrame:
-    before = (
-        m.select(fold(F.col(column)).alias(out))
-        .where(F.col(out).isNotNull())
-        .groupBy(out)
-        .agg(F.count(F.lit(1)).alias("rows_before"))
-    )
-    after = repaired.select(fold(F.col(column)).alias(out)).where(F.col(out).isNotNull()).distinct()
-    return before.join(after, out, "left_anti")
+def _lost_keys(m: DataFrame, key: str, out: str, keys: Keys, fold: Fold) -> DataFrame:
+    groups = with_verdicts(m, keys, fold).where(F.col(key).isNotNull()).groupBy(F.col(key).alias(out))
+    return groups.agg(F.count(F.lit(1)).alias("rows_before"), F.bool_or("__kept").alias("__left")).where("not __left").drop("__left")
 
 
-def names_lost_by_repair(
-    m: DataFrame, repaired: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold
-) -> DataFrame:
+def names_lost_by_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """Folded names that the repair leaves with no row at all, with their rows before."""
-    return _lost_keys(m, repaired, keys.name, "name_folded", fold)
+    return _lost_keys(m, FN, "name_folded", keys, fold)
 
 
-def uuids_lost_by_repair(
-    m: DataFrame, repaired: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold
-) -> DataFrame:
+def uuids_lost_by_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """Folded uuids that the repair leaves with no row at all, with their rows before."""
-    return _lost_keys(m, repaired, keys.uuid, "uuid_folded", fold)
+    return _lost_keys(m, FU, "uuid_folded", keys, fold)

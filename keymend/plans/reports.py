@@ -21,7 +21,7 @@ from keymend.plans import precheck as pc
 from keymend.sources import catalog, lookup_log, reports, snapshot
 from keymend.sources import tables as tbl
 from keymend.sources.tables import LakeFolder, read_table
-from keymend.sources.workspace import new_work_dir
+from keymend.sources.workspace import new_work_dir, stored
 from keymend.streaming import incremental as inc
 
 
@@ -69,14 +69,15 @@ def case_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.case_mismatches(_mapping(spark, tables_dir), _players(spark, tables_dir))
 
 
-def _collision_findings(m: DataFrame):
-    return audit.name_collisions(m), audit.uuid_collisions(m)
+def _collision_findings(m: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Name and uuid collisions from one stored pass over the mapping."""
+    return audit.collisions_of(stored(audit.colliding_rows(m), "colliding-rows"))
 
 
 def affected_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct exact uuids and names of duplicates and collisions."""
-    m = _mapping(spark, tables_dir)
-    return audit.affected_keys(audit.duplicate_pairs(m), *_collision_findings(m))
+    # Duplicates are collisions of both kinds, so they add no keys.
+    return audit.affected_keys(*_collision_findings(_mapping(spark, tables_dir)))
 
 
 def conflict_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +89,9 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight headline counts of an audit, evaluated as one job."""
     m, p = _mapping(spark, tables_dir), _players(spark, tables_dir)
     nc, uc = _collision_findings(m)
-    affected = audit.affected_keys(nc, uc)
+    affected = stored(audit.affected_keys(nc, uc), "affected-keys")
     frames = {
-        "duplicate_rows": audit.duplicate_pairs(m),
+        "duplicate_rows": audit.duplicate_pairs(nc),  # duplicates share their name
         "name_collision_rows": nc,
         "uuid_collision_rows": uc,
         "dangling_rows": audit.dangling_rows(m, p),
@@ -287,14 +288,14 @@ def apply_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def removed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids the repair removes."""
     m = _mapping(spark, tables_dir)
-    return repair.removed_ids(m, repair.repair(m))
+    return repair.deleted_ids(m)
 
 
 def plan_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted against actual deletions."""
     m = _mapping(spark, tables_dir)
     planned = reconcile.deletion_plan(*_collision_findings(m))
-    return repair.plan_diff(planned, repair.removed_ids(m, repair.repair(m)))
+    return repair.plan_diff(planned, stored(repair.deleted_ids(m), "deleted-ids"))
 
 
 def unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,13 +312,13 @@ def repair_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def names_lost_by_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded names the repair leaves without any row."""
     m = _mapping(spark, tables_dir)
-    return repair.names_lost_by_repair(m, repair.repair(m))
+    return repair.names_lost_by_repair(m)
 
 
 def uuids_lost_by_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded uuids the repair leaves without any row."""
     m = _mapping(spark, tables_dir)
-    return repair.uuids_lost_by_repair(m, repair.repair(m))
+    return repair.uuids_lost_by_repair(m)
 
 
 # ----------------------------------------------------------- lookup log

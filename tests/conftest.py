@@ -48,9 +48,6 @@ def work_dir():
 @pytest.fixture()
 def everything_hot(spark):
     """Treat every repeated key as hot, so every salted join takes its salted path."""
-    keys = {"minHotRows": "1", "maxHotKeys": "100000", "rowsPerSalt": "2", "maxSalts": "7"}
-    for k, v in keys.items():
-        spark.conf.set(f"keymend.skew.{k}", v)
+    spark.conf.set("keymend.skew.shares", "40000")  # more than the tables have rows
     yield
-    for k in keys:
-        spark.conf.unset(f"keymend.skew.{k}")
+    spark.conf.unset("keymend.skew.shares")

@@ -34,8 +34,7 @@ def test_salted_graph_matches_brute_force(spark, sf001, everything_hot):
 
 def test_hot_key_spreads_over_partitions(spark):
     # Made-up rows: one key on most rows, as a placeholder name would be.
-    spark.conf.set("keymend.skew.minHotRows", "100")
-    spark.conf.set("keymend.skew.rowsPerSalt", "100")
+    spark.conf.set("keymend.skew.shares", "20")
     # Keep the shuffled join and its partitions as planned, as on large data.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -49,6 +48,5 @@ def test_hot_key_spreads_over_partitions(spark):
         assert len(per_task) > 1
         assert joined.count() == 2000
     finally:
-        for k in ("keymend.skew.minHotRows", "keymend.skew.rowsPerSalt",
-                  "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
+        for k in ("keymend.skew.shares", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
             spark.conf.unset(k)
