@@ -9,10 +9,12 @@ tables) work in a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import uuid as _uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keymend.functions.keys import FN, FU, keyed_rows
 from keymend.functions.schemas import API_RESPONSES_SCHEMA, MAPPING_SCHEMA, NAME_COLLISIONS_SCHEMA
 from keymend.operators import audit, forms, graph, reconcile, repair, sketches
 from keymend.operators.selection import kth_smallest
@@ -77,7 +79,7 @@ def _collision_findings(m: DataFrame) -> tuple[DataFrame, DataFrame]:
 def affected_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct exact uuids and names of duplicates and collisions."""
     # Duplicates are collisions of both kinds, so they add no keys.
-    return audit.affected_keys(*_collision_findings(_mapping(spark, tables_dir)))
+    return _affected(_mapping(spark, tables_dir))
 
 
 def conflict_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,22 +87,33 @@ def conflict_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.conflict_overlap(*_collision_findings(_mapping(spark, tables_dir)))
 
 
+def _counts(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """``metric, value`` rows from several aggregates of one frame; a missing sum is 0."""
+    one = lambda k: F.struct(F.lit(k).alias("metric"), F.coalesce(F.col(k), F.lit(0)).cast("long").alias("value"))
+    return df.agg(*(c.alias(k) for k, c in counts.items())).select(F.inline(F.array(*map(one, counts))))
+
+
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight headline counts of an audit, evaluated as one job."""
+    """The eight headline counts of an audit.
+
+    Groups are counted by their sizes, without a join back to the rows.  All else comes from the
+    stored colliding rows.
+    """
     m, p = _mapping(spark, tables_dir), _players(spark, tables_dir)
-    nc, uc = _collision_findings(m)
-    affected = stored(audit.affected_keys(nc, uc), "affected-keys")
-    frames = {
-        "duplicate_rows": audit.duplicate_pairs(nc),  # duplicates share their name
-        "name_collision_rows": nc,
-        "uuid_collision_rows": uc,
-        "dangling_rows": audit.dangling_rows(m, p),
-        "case_mismatch_pairs": audit.case_mismatches(m, p),
-        "planned_deletions": reconcile.deletion_plan(nc, uc),
-        "affected_uuids": affected.where(F.col("key_kind") == "uuid"),
-        "affected_names": affected.where(F.col("key_kind") == "name"),
-    }
-    return pc.count_all(frames)
+    rows = stored(audit.colliding_rows(m), "colliding-rows")
+    nc, uc = audit.collisions_of(rows)
+    sizes = lambda df, *on: df.dropna(subset=[*on]).groupBy(*on).agg(F.count(F.lit(1)).alias("n"))
+    names = sizes(keyed_rows(m), FN).join(audit.parent_names(p), FN, "left_anti")
+    is_kind = lambda kind: F.count_if(F.col("key_kind") == kind)
+    parts = [
+        _counts(rows, {"name_collision_rows": F.count("name_count"), "uuid_collision_rows": F.count("uuid_count")}),
+        _counts(sizes(keyed_rows(rows), FU, FN).where("n > 1"), {"duplicate_rows": F.sum("n")}),
+        _counts(names, {"dangling_rows": F.sum("n")}),
+        _counts(audit.case_mismatches(m, p), {"case_mismatch_pairs": F.count(F.lit(1))}),
+        _counts(reconcile.deletion_plan(nc, uc), {"planned_deletions": F.count(F.lit(1))}),
+        _counts(audit.affected_keys(rows), {"affected_uuids": is_kind("uuid"), "affected_names": is_kind("name")}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def chain_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +190,7 @@ def audit_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _affected(m: DataFrame) -> DataFrame:
-    return audit.affected_keys(*_collision_findings(m))
+    return audit.affected_keys(audit.colliding_rows(m))
 
 
 def ambiguous_authority_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +351,7 @@ def resume_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Affected keys still to be looked up, given the log."""
     m = _mapping(spark, tables_dir)
     return lookup_log.resume_lookups(
-        audit.affected_keys(audit.duplicate_pairs(m), *_collision_findings(m)),
+        _affected(m),
         lookup_log.load_lookup_log(_api(spark, tables_dir)),
     )
 
