@@ -31,6 +31,8 @@ PATTERNS = {
     "name": rf"(?<=(?<!\p{{L}})(?:{TITLE}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What every text with an entity has; a quick test before the patterns.
+HINT = rf"[0-9@]|{TITLE}|(?i:{SECRET_NAME})|AKIA|gh[pousr]_|sk-"
 #: Letters that letters of each script are exchanged for, in lower case.
 ALPHABETS = {"Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω", "Latin": "abcdefghijklmnopqrstuvwxyz"}
 #: Last letters that mark names of men and of women in each script.
@@ -121,7 +123,7 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     digest = lambda: F.struct(F.xxhash64(text_column), F.xxhash64(F.lit(1), text_column))
     text = F.col(text_column)
     found = stored(
-        documents.where(text.rlike("[0-9@]|" + TITLE))
+        documents.where(text.rlike(HINT))
         .select(digest().alias("digest"), F.explode(mentions(text)).alias("m"))
         .select("digest", same(F.col("m.entity")).alias("name"), F.col("m.gender").alias("gender")),
         "mentions",
@@ -135,7 +137,7 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     columns = documents.columns
     by, fix, found_here = (fresh_name(documents, n) for n in ("_digest", "_fixes", "_mentions"))
     rows = documents.withColumn(by, digest()).join(fixes.select(F.col("digest").alias(by), F.col("fixes").alias(fix)), by, "left")
-    rows = rows.withColumn(found_here, F.when(text.rlike("[0-9@]|" + TITLE), mentions(text)))
+    rows = rows.withColumn(found_here, F.when(text.rlike(HINT), mentions(text)))
     attempt = lambda m: F.coalesce(F.try_element_at(F.col(fix), F.concat_ws("|", same(m["entity"]), m["gender"])), F.lit(0))
     changed = F.array_join(F.transform(found_here, lambda m: F.concat(m["before"], surrogate(m["entity"], m["gender"], key, attempt(m)))), "")
     tail = F.element_at(F.split(text, ANY), -1)
