@@ -28,6 +28,8 @@ PATTERNS = {
     "ssn": r"(?<![\p{Alnum}\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{Alnum}\-])",
     "address": r"(?<![\p{Alnum}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\p{Alnum}]|\.[0-9])",
     "phone": r"(?<![\p{Alnum}+])(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .\-][0-9]{3}[ .\-][0-9]{4}(?![\p{Alnum}])",
+    # + and country code, 8 to 16 digits in all, in groups of any size.
+    "international_phone": r"(?<![\p{Alnum}+])\+[0-9](?:[ \u00A0\u202F.\-()/]{0,2}[0-9]){7,15}(?![\p{Alnum}])",
     "name": rf"(?<=(?<!\p{{L}})(?:{TITLE}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
