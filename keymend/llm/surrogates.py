@@ -2,7 +2,8 @@
 
 A surrogate depends on a secret key and on the entity alone, so each mention of an entity gets the
 same one.  It keeps the entity's format: letters stay letters of the same script and case, digits stay
-digits, and names keep the gender that their title gives.  Two entities never share a surrogate, and no
+digits, and names keep the gender that their title gives.  A name is known by a title, and each of its
+words is an entity, replaced wherever the same text has it, with or without the title.  Two entities never share a surrogate, and no
 surrogate is an entity of the texts: where that would happen, later entities take their next one.
 """
 
@@ -14,8 +15,22 @@ from pyspark.sql import functions as F
 from keymend.llm.batches import fresh_name, read, stored
 
 ATOM = r"[\p{L}\p{N}._%+\-]"
-TITLES_HE, TITLES_SHE = ("Mr.", "Herr", "Sr.", "господин"), ("Mrs.", "Ms.", "Mme", "Frau", "Sra.", "госпожа")
-TITLE = "|".join(t.replace(".", r"\.") for t in (*TITLES_HE, *TITLES_SHE))
+TITLES_HE = (r"Mr\.?", "Mister", "Sir", r"M\.", "Monsieur", "Herrn?", r"Sr\.?", "[Ss]eñor", "[Dd]on", "господин")
+TITLES_SHE = (
+    *(r"Mrs\.?", r"Ms\.?", "Miss", r"Mme\.?", "Madame", r"Mlle\.?", "Mademoiselle", "Frau", "Fräulein"),
+    *(r"Sra\.?", r"Srta\.?", "[Ss]eñora", "[Ss]eñorita", "[Dd]oña", r"Dra\.?", "госпожа"),
+)
+TITLES_BOTH = (r"Dr\.?", r"Prof\.?", "Professor", "Professeur", "Docteur", "Doctor")
+HE, SHE, BOTH = ("|".join(titles) for titles in (TITLES_HE, TITLES_SHE, TITLES_BOTH))
+TITLE = f"{HE}|{SHE}|{BOTH}"
+#: Words that start a sentence after "M." or "Dr." at the end of another, or a further title.
+NOT_NAMES = (
+    f"(?!(?:{TITLE}|The|This|That|These|An?|He|She|It|We|You|They|His|Her|Its|Our|Their|In|On|At|And|But|If|When|There|"
+    r"Les?|La|Une?|Il|Elle|Ils|Nous|Vous|Et|Der|Die|Das|Ein|Eine|Er|Sie|Es|Wir|Und|El|Los|Las|Una|En|Y)(?![\p{L}'’\-]))"
+)
+#: A word of a name: it starts with a capital and ends with a small letter.
+NAME_WORD = NOT_NAMES + r"\p{Lu}(?:(?:['’\-](?=\p{Lu}))?\p{L})*+(?<=\p{Ll})"
+TITLED = rf"(?<![\p{{L}}.])(?:{TITLE}) (?:(?:{BOTH}) )*{NAME_WORD}(?: {NAME_WORD})?"
 SECRET_NAME = r"(?:password|passwd|secret|token|api_?key)"
 #: What counts as an entity, most specific first.  Every pattern starts at the edge of a word, so that a
 #: long word is scanned once.
@@ -30,7 +45,6 @@ PATTERNS = {
     "phone": r"(?<![\p{Alnum}+])(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .\-][0-9]{3}[ .\-][0-9]{4}(?![\p{Alnum}])",
     # + and country code, 8 to 16 digits in all, in groups of any size.
     "international_phone": r"(?<![\p{Alnum}+])\+[0-9](?:[ \u00A0\u202F.\-()/]{0,2}[0-9]){7,15}(?![\p{Alnum}])",
-    "name": rf"(?<=(?<!\p{{L}})(?:{TITLE}) )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What every text with an entity has; a quick test before the patterns.
@@ -41,27 +55,32 @@ ALPHABETS = {"Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя
 ENDINGS = {"Cyrillic": ("н", "а"), "Greek": ("ς", "α"), "Latin": ("o", "a")}
 
 
-def kind_of(entity: Column) -> Column:
-    """``address`` where each part is a number from 0 to 255, ``name`` where there are only letters, else ``other``."""
-    return (
-        F.when(entity.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "address").when(entity.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), "name").otherwise("other")
-    )
-
-
 def same(entity: Column) -> Column:
     """One form for all spellings of an entity that differ in case."""
     return F.lower(entity)
 
 
 def surrogate(entity: Column, gender: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an entity; further attempts give others."""
+    """The surrogate of an entity; further attempts give others.
+
+    ``gender`` is he, she or any for a word of a name, and null for what is no name.
+    """
+    # Short names have few surrogates of their length, so that later attempts are longer.
+    longer = F.when(gender.isNotNull(), F.concat(entity, F.repeat(F.lit("x"), (attempt / 3).cast("int")))).otherwise(entity)
     seed = F.concat_ws("|", F.lit(key), attempt.cast("string"), same(entity))
-    # One number for each character, from 64-bit hashes of a keyed digest.
-    digest = F.sha2(seed.cast("binary"), 256)
+    given = F.struct(longer.alias("entity"), F.sha2(seed.cast("binary"), 256).alias("digest"), gender.alias("gender"))
+    # As an element of an array, the keyed digest is computed once and not for each character.
+    return F.transform(F.array(given), lambda g: exchanged(g["entity"], g["digest"], g["gender"]))[0]
+
+
+def exchanged(entity: Column, digest: Column, gender: Column) -> Column:
+    """``entity`` with characters that follow from ``digest``."""
+    is_name, is_address = gender.isNotNull(), entity.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$")
+    # One number for each character, from 64-bit hashes of the digest.
     number = lambda i, n: F.pmod(F.xxhash64(digest, i), F.lit(n)).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), number(i, len(letters)) + 1, F.lit(1))
 
-    hexadecimal = entity.rlike("^[0-9a-fA-F]+$")
+    hexadecimal = entity.rlike("^[0-9a-fA-F]+$") & ~is_name
 
     def replace(c: Column, i: Column) -> Column:
         letter = F.when(c.rlike(r"\p{IsCyrillic}"), pick(ALPHABETS["Cyrillic"], i)).when(c.rlike(r"\p{IsGreek}"), pick(ALPHABETS["Greek"], i))
@@ -81,24 +100,51 @@ def surrogate(entity: Column, gender: Column, key: str, attempt: Column) -> Colu
     ending = lambda which: (
         F.when(entity.rlike(r"\p{IsCyrillic}"), ENDINGS["Cyrillic"][which]).when(entity.rlike(r"\p{IsGreek}"), ENDINGS["Greek"][which]).otherwise(ENDINGS["Latin"][which])
     )
-    first = F.regexp_extract(scrambled, r"^(\p{L}+)\p{L}", 1)
-    rest = F.regexp_extract(scrambled, r"^\p{L}+( .*)$", 1)
-    named = F.concat(first, F.when(gender == "he", ending(0)).otherwise(ending(1)), rest)
-    kind = kind_of(entity)
-    return F.when(kind == "address", dotted).when((kind == "name") & gender.isNotNull(), named).otherwise(scrambled)
-
-
-def gender_before(part: Column) -> Column:
-    """The gender that a title at the end of the text before a name gives."""
-    ends = lambda titles: part.rlike("(?:" + "|".join(t.replace(".", r"\.") for t in titles) + ") $")
-    return F.when(ends(TITLES_HE), "he").when(ends(TITLES_SHE), "she")
-
-
-def mentions(text: Column) -> Column:
-    """The entities of a text in order: what stands before each decides a name's gender."""
-    parts = F.split(text, ANY)
-    found = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))
-    return F.zip_with(F.slice(parts, F.lit(1), F.size(found)), found, lambda before, e: F.struct(before.alias("before"), e.alias("entity"), gender_before(before).alias("gender")))
+    named = F.concat(F.left(scrambled, F.length(entity) - 1), F.when(gender == "he", ending(0)).otherwise(ending(1)))
+    return F.when(is_address, dotted).when(gender.isin("he", "she"), named).otherwise(scrambled)
+
+
+def words_after(titled: Column, titles: str) -> Column:
+    """The different words of the names in ``titled`` that have one of the titles."""
+    names = F.transform(F.filter(titled, lambda t: t.rlike(f"^(?:{titles}) ")), lambda t: F.regexp_replace(t, f"^(?:{TITLE}) (?:(?:{BOTH}) )*", ""))
+    return F.array_distinct(F.flatten(F.transform(names, lambda n: F.split(n, " "))))
+
+
+def with_mentions(documents: DataFrame, text: Column, parts: str) -> DataFrame:
+    """``documents`` with a column ``parts``: the entities of each text, what stands before each, and the tail."""
+    titled, names, pattern = (fresh_name(documents, n) for n in ("_titled", "_names", "_pattern"))
+    rows = documents.withColumn(titled, F.when(text.rlike(TITLE), F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)))))
+    some = F.size(titled) > 0
+    words = F.struct(*(words_after(F.col(titled), t).alias(n) for n, t in (("every", TITLE), ("he", HE), ("she", SHE))))
+    rows = rows.withColumn(names, F.when(some, words))
+    # Of words that start alike, the longer comes first.
+    word = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.col(names)["every"], asc=False), "|"), F.lit(r")(?!\p{L})"))
+    run = F.concat(F.lit(ANY + r"|(?<!\p{L})"), word, F.lit("(?: "), word, F.lit(")*"))
+    rows = rows.withColumn(pattern, F.when(some, run).otherwise(ANY))
+
+    def gender(before: Column, words: Column) -> Column:
+        """That of the title before a name, else of a title that the name or one of its words has elsewhere."""
+        ends = lambda titles: before.rlike(rf"(?<!\p{{L}})(?:{titles}) (?:(?:{BOTH}) )*$")
+        he, she = F.col(names)["he"], F.col(names)["she"]
+        own = F.when(ends(HE), "he").when(ends(SHE), "she")
+        first = F.when(F.array_contains(she, words[0]), "she").when(F.array_contains(he, words[0]), "he")
+        return F.coalesce(own, first, F.when(F.arrays_overlap(she, words), "she").when(F.arrays_overlap(he, words), "he"), F.lit("any"))
+
+    def mention(before: Column, entity: Column) -> Column:
+        """One entity, or one for each word of a name."""
+        one = lambda b, e, g: F.struct(b.alias("before"), e.alias("entity"), g.alias("gender"))
+        words = F.split(entity, " ")
+        is_name = F.col(names).isNotNull() & F.array_contains(F.col(names)["every"], words[0])
+        each = F.transform(words, lambda w, i: one(F.when(i == 0, before).otherwise(" "), w, gender(before, words)))
+        return F.when(is_name, each).otherwise(F.array(one(before, entity, F.lit(None).cast("string"))))
+
+    between = F.split(text, F.col(pattern))
+    found = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
+    rows = rows.withColumn(parts, F.when(text.rlike(HINT), F.struct(between.alias("between"), found.alias("found"))))
+    between, found = F.col(parts)["between"], F.col(parts)["found"]
+    mentions = F.flatten(F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, mention))
+    split = F.struct(mentions.alias("mentions"), F.element_at(between, -1).alias("tail"))
+    return rows.withColumn(parts, F.when(F.size(found) > 0, split)).drop(titled, names, pattern)
 
 
 def later_attempts(entities: DataFrame, key: str) -> DataFrame:
@@ -125,8 +171,9 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     digest = lambda: F.struct(F.xxhash64(text_column), F.xxhash64(F.lit(1), text_column))
     text = F.col(text_column)
     found = stored(
-        documents.where(text.rlike(HINT))
-        .select(digest().alias("digest"), F.explode(mentions(text)).alias("m"))
+        with_mentions(documents.where(text.rlike(HINT)).select(text.alias("text")), F.col("text"), "parts")
+        .select(F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("digest"), F.explode_outer("parts.mentions").alias("m"))
+        .where(F.col("m").isNotNull())  # explode would find the mentions once more, to filter by their number
         .select("digest", same(F.col("m.entity")).alias("name"), F.col("m.gender").alias("gender")),
         "mentions",
     )
@@ -139,11 +186,10 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     columns = documents.columns
     by, fix, found_here = (fresh_name(documents, n) for n in ("_digest", "_fixes", "_mentions"))
     rows = documents.withColumn(by, digest()).join(fixes.select(F.col("digest").alias(by), F.col("fixes").alias(fix)), by, "left")
-    rows = rows.withColumn(found_here, F.when(text.rlike(HINT), mentions(text)))
+    rows = with_mentions(rows, text, found_here)
     attempt = lambda m: F.coalesce(F.try_element_at(F.col(fix), F.concat_ws("|", same(m["entity"]), m["gender"])), F.lit(0))
-    changed = F.array_join(F.transform(found_here, lambda m: F.concat(m["before"], surrogate(m["entity"], m["gender"], key, attempt(m)))), "")
-    tail = F.element_at(F.split(text, ANY), -1)
-    new = F.when(F.size(found_here) > 0, F.concat(changed, tail)).otherwise(text)
+    replaced = F.transform(F.col(found_here)["mentions"], lambda m: F.concat(m["before"], surrogate(m["entity"], m["gender"], key, attempt(m))))
+    new = F.coalesce(F.concat(F.array_join(replaced, ""), F.col(found_here)["tail"]), text)
     return rows.select(*(new.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns))
 
 
