@@ -7,8 +7,8 @@ The Jaccard distance is a metric, which the join uses in three steps:
 * In a large region all texts are compared with a few pivots.  Texts near the same pivot are then in
   one component, and pairs among them need no comparison.  This repeats with new pivots for the
   texts outside the largest component as long as it brings texts together.
-* What is left is compared pair by pair, within the windows that sizes and the triangle inequality
-  allow.
+* What is left is compared pair by pair, within the windows that sizes allow.  Distances to pivots
+  aren't kept, so the triangle inequality doesn't narrow this step.
 
 Texts with equal sets of shingles count as one text throughout.
 """
