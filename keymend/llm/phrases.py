@@ -1,17 +1,18 @@
 """Frequent phrases that say more than their words: exact counts by sampling first.
 
 A phrase can only be frequent if the phrase without its first and that without its last word are.  So phrases
-are counted in three kinds of steps:
+are counted in three steps:
 
 1. A sample of the texts proposes phrases, by a threshold below its share, so that few are missed.
-2. One pass over all texts counts every phrase both of whose parts were proposed.  That takes in all proposed
-   phrases and their border: the smallest phrases that weren't proposed.
-3. If phrases of the border turn out to be frequent, they are proposed too, and another pass counts what this
-   adds: every phrase with one of them in it whose parts are all proposed or added themselves.  Both parts of a
-   frequent phrase are frequent, so by then it has been counted: no border is left that could fail again.
-
-Tasks know the proposed phrases from a bit table of fixed size.  Two phrases may share a bit; then more phrases
-are counted than need be, and the result stays the same.
+2. A pass over all texts counts the proposed phrases and their border: the smallest phrases that weren't
+   proposed.  Those of the border are known by 64-bit hashes alone, as hardly any of them is frequent.
+3. If hashes of the border turn out to be frequent, their phrases are proposed too, and another pass counts
+   them and what they add: every phrase with one of them in it whose parts are all proposed or added
+   themselves.  Both parts of a frequent phrase are frequent, so by then it has been counted: no border is
+   left that could fail again.
+
+Tasks know the proposed phrases from a bit table of fixed size.  Two phrases may share a bit or a hash; then
+more phrases are counted than need be, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from keymend.llm.batches import read, slices, stored
 from keymend.llm.shingles import STEP, mix
 from keymend.llm.word_runs import chunks, joined, runs
 
-#: Bits that tell which phrases were proposed: 32 MB at any size of the corpus.
-FILTER_BITS = 1 << 28
+#: Bits that tell which phrases were proposed: 16 MB at any size of the corpus.
+FILTER_BITS = 1 << 27
 ROW_BITS = 1 << 15  # of one row of Spark's bitmap functions
 SAMPLE_SHARE = 1 / 16
 #: Part of the threshold's share that a phrase needs in the sample.
@@ -38,7 +39,7 @@ SAMPLE_MARGIN = 0.45
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(BREAKS))
-COUNTS = "lang string, phrase string, bit bigint, proposed boolean, n bigint"
+COUNTS = "hash bigint, lang string, phrase string, n bigint"
 
 
 def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -46,11 +47,11 @@ def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple]:
-    """(phrases, bits, proposed, counts) for each length from 0 (the number of words) to ``longest``.
+    """(hashes, counts, phrases) of one length each, up to ``longest``; ``phrases`` is None for hashes alone.
 
-    ``text`` has ``.`` between pieces.  Without ``proposed`` all phrases count; with it, those whose
-    parts are among them.  A second pass leaves out what the first one counted by ``before``, and lets all
-    else that it counts grow.
+    ``text`` has ``.`` between pieces.  Without ``proposed``, all phrases give hashes.  With it, proposed ones
+    give phrases and their border gives hashes.  With ``before`` too, those that it lacks and that are
+    proposed now, or have such a phrase in them, give phrases.
     """
     data = np.frombuffer(text, np.uint8)
     breaks = data == ord(".")
@@ -61,40 +62,40 @@ def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | N
     code, names = words.indices.to_numpy().astype(np.int64), words.dictionary
     word_hash = np.fromiter(map(xxh64_intdigest, names.to_pylist()), np.uint64, len(names))
     seed = np.uint64(xxh64_intdigest(lang))
-    if before is None:
-        yield pa.array([""]), np.zeros(1, np.int64), np.ones(1, bool), np.array([len(code)])
+    if proposed is not None and before is None:
+        yield np.zeros(1, np.uint64), np.array([len(code)]), pa.array([""])
     at = np.arange(len(code))  # where phrases of this length start
     group = np.zeros(len(code), np.int64)  # number of the phrase without its last word, by start
     hashes = np.zeros(1, np.uint64)  # of those phrases
-    grows = np.ones(len(code), bool)  # phrases at which longer ones may start
-    grew = np.ones(len(code), bool)  # the same in the earlier pass
+    grows = grew = np.zeros(0, bool)  # whether longer phrases may start here, now and in the earlier pass
     for length in range(1, longest + 1):
         if length > 1:
-            last = at + 1 < len(code)
-            at = at[last]
-            at = at[grows[at] & grows[at + 1]]
-            at = at[at + length - 1 < len(code)]
-            at = at[piece[at] == piece[at + length - 1]]
+            at = at[(at + length - 1 < len(code)) & grows[at]]
+            at = at[grows[at + 1] & (piece[at] == piece[at + length - 1])]
         if not len(at):
             return
         _, first, number, count = np.unique(group[at] * len(names) + code[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
         example = at[first]
         hashes = hashes[group[example]] * np.uint64(STEP) + word_hash[code[example + length - 1]]
-        bits = mix(hashes ^ seed) % np.uint64(FILTER_BITS)
-        known = np.ones(len(first), bool) if proposed is None else _holds(proposed, bits)
-        new = np.ones(len(first), bool)
+        ids = mix(hashes ^ seed)
+        known = np.ones(len(ids), bool) if proposed is None else _holds(proposed, ids % np.uint64(FILTER_BITS))
+        named = known
         if before is not None:
-            counted = grew[example] & grew[example + 1] if length > 1 else new
-            new = ~counted
-            grew_next = np.zeros(len(code), bool)
-            grew_next[at] = (counted & _holds(before, bits))[number]
-            grew = grew_next
-        if len(picked := np.flatnonzero(new)):
+            counted = grew[example] & grew[example + 1] if length > 1 else np.ones(len(ids), bool)
+            known = known | ~counted
+            had = counted & _holds(before, ids % np.uint64(FILTER_BITS))
+            named = known & ~had
+            grew = np.zeros(len(code), bool)
+            grew[at] = had[number]
+        if proposed is None:
+            yield ids, count, None
+        elif len(picked := np.flatnonzero(named)):
             parts = [names.take(pa.array(code[example[picked] + i])) for i in range(length)]
-            yield pc.binary_join_element_wise(*parts, " "), bits[picked].astype(np.int64), known[picked], count[picked]
+            yield ids[picked], count[picked], pc.binary_join_element_wise(*parts, " ")
+        if before is None and not known.all():
+            yield ids[~known], count[~known], None
         grows = np.zeros(len(code), bool)
-        grows[at] = (known if before is None else known | new)[number]
-        group = np.zeros(len(code), np.int64)
+        grows[at] = known[number]
         group[at] = number
 
 
@@ -103,16 +104,17 @@ def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None = None,
         for rows in slices(batches, "text"):
             for lang in rows["lang"].unique().to_pylist():
                 for chunk in chunks(joined(rows["text"].filter(pc.equal(rows["lang"], lang)), b".").translate(PLAIN), b"."):
-                    for phrases, *columns in phrase_counts(chunk, lang, longest, proposed, before):
-                        langs = pa.repeat(lang, len(phrases))
-                        yield pa.RecordBatch.from_arrays([langs, phrases, *map(pa.array, columns)], ["lang", "phrase", "bit", "proposed", "n"])
+                    for ids, counts, phrases in phrase_counts(chunk, lang, longest, proposed, before):
+                        names = [pa.nulls(len(ids), pa.string())] * 2 if phrases is None else [pa.repeat(lang, len(ids)), phrases]
+                        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), *names, pa.array(counts)], ["hash", "lang", "phrase", "n"])
 
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "bit", "proposed").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, COUNTS).groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _with_bits(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """A copy of ``bits`` with those of ``phrases`` set; at most FILTER_BITS / ROW_BITS rows of 4 KB reach the driver."""
-    rows = phrases.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bits"))
+def _with_bits(bits: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """A copy of ``bits`` with those of ``hashes`` set; at most FILTER_BITS / ROW_BITS rows of 4 KB reach the driver."""
+    bit = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1
+    rows = hashes.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = bits.copy().reshape(-1, ROW_BITS // 8)
     for row, found in rows.toLocalIterator():
         table[row - 1] |= np.frombuffer(bytes(found), np.uint8)
@@ -133,11 +135,11 @@ def frequent_phrases(
     likely = _counted(texts.sample(SAMPLE_SHARE, seed=1), longest).where(F.col("n") >= in_sample)
     proposed = _with_bits(np.zeros(FILTER_BITS // 8, np.uint8), likely)
     counts = stored(_counted(texts, longest, proposed).where(F.col("n") >= min_count), "phrase-counts")
-    missed = counts.where("not proposed")
-    if missed.isEmpty():
-        return counts.select("lang", "phrase", "n")
-    added = stored(_counted(texts, longest, _with_bits(proposed, missed), proposed).where(F.col("n") >= min_count), "phrase-counts")
-    return counts.union(added).select("lang", "phrase", "n")
+    found, missed = counts.where("phrase is not null"), counts.where("phrase is null")
+    if not missed.isEmpty():
+        added = _counted(texts, longest, _with_bits(proposed, missed), proposed).where(F.col("n") >= min_count)
+        found = found.union(stored(added, "phrase-counts"))
+    return found.select("lang", "phrase", "n")
 
 
 def collocations(counts: DataFrame, top: int = 2000, same_share: int = 100) -> DataFrame:
