@@ -39,7 +39,7 @@ SAMPLE_MARGIN = 0.45
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(BREAKS))
-COUNTS = "hash bigint, lang string, phrase string, n bigint"
+DEALT = "share int, hashes array<bigint>, counts array<int>, lang string, phrases array<string>"
 
 
 def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -99,16 +99,39 @@ def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | N
         group[at] = number
 
 
+def _dealt(shares: int, hashes: np.ndarray, counts: np.ndarray, lang: str | None = None, phrases: pa.Array | None = None) -> pa.RecordBatch:
+    """All phrases of one share of the hashes in one row, which takes half the room of a row for each."""
+    share = (hashes % np.uint64(shares)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    share = share[order]
+    starts = np.flatnonzero(np.diff(share, prepend=-1))
+    listed = lambda values: pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), values)
+    names = pa.nulls(len(starts), pa.list_(pa.string())) if phrases is None else listed(phrases.take(pa.array(order)))
+    columns = [pa.array(share[starts]), listed(pa.array(hashes[order].view(np.int64))), listed(pa.array(counts[order].astype(np.int32)))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array([lang] * len(starts), pa.string()), names], ["share", "hashes", "counts", "lang", "phrases"])
+
+
 def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """(hash, lang, phrase, n) of all that :func:`phrase_counts` finds."""
+    shares = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             for lang in rows["lang"].unique().to_pylist():
                 for chunk in chunks(joined(rows["text"].filter(pc.equal(rows["lang"], lang)), b".").translate(PLAIN), b"."):
+                    named, bare = [], []
                     for ids, counts, phrases in phrase_counts(chunk, lang, longest, proposed, before):
-                        names = [pa.nulls(len(ids), pa.string())] * 2 if phrases is None else [pa.repeat(lang, len(ids)), phrases]
-                        yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), *names, pa.array(counts)], ["hash", "lang", "phrase", "n"])
-
-    return texts.mapInArrow(count, COUNTS).groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
+                        (bare if phrases is None else named).append((ids, counts, phrases))
+                    if bare:
+                        yield _dealt(shares, *(np.concatenate([b[i] for b in bare]) for i in (0, 1)))
+                    if named:
+                        ids, counts = (np.concatenate([n[i] for n in named]) for i in (0, 1))
+                        yield _dealt(shares, ids, counts, lang, pa.concat_arrays([n[2] for n in named]))
+
+    dealt = texts.mapInArrow(count, DEALT).repartition("share")
+    each = dealt.select("share", "lang", "phrases", "counts", F.posexplode("hashes").alias("i", "hash"))
+    each = each.select("share", "hash", "lang", F.get("phrases", "i").alias("phrase"), F.get("counts", "i").alias("n"))
+    return each.groupBy("share", "hash", "lang", "phrase").agg(F.sum("n").alias("n")).drop("share")
 
 
 def _with_bits(bits: np.ndarray, hashes: DataFrame) -> np.ndarray:
