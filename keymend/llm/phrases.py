@@ -39,7 +39,11 @@ SAMPLE_MARGIN = 0.45
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(BREAKS))
-DEALT = "share int, hashes array<bigint>, counts array<int>, lang string, phrases array<string>"
+DEALT = "share int, hashes array<bigint>, counts array<bigint>, names array<string>"
+#: Parts into which hashes are dealt for the shuffle, at any size: more than tasks run at once.
+SHARES = 1 << 13
+#: Phrases that a task gathers before it passes on their counts.
+HELD_PHRASES = 2_000_000
 
 
 def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -99,39 +103,47 @@ def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | N
         group[at] = number
 
 
-def _dealt(shares: int, hashes: np.ndarray, counts: np.ndarray, lang: str | None = None, phrases: pa.Array | None = None) -> pa.RecordBatch:
+def _dealt(found: list[tuple[np.ndarray, np.ndarray, pa.Array | None]]) -> pa.RecordBatch:
     """All phrases of one share of the hashes in one row, which takes half the room of a row for each."""
-    share = (hashes % np.uint64(shares)).astype(np.int32)
+    columns = {"hash": np.concatenate([f[0] for f in found]), "n": np.concatenate([f[1] for f in found])}
+    named = found[0][2] is not None
+    if named:
+        columns["name"] = pa.chunked_array([f[2] for f in found])
+    sums = pa.table(columns).group_by([c for c in columns if c != "n"]).aggregate([("n", "sum")])
+    share = (sums["hash"].to_numpy() % np.uint64(SHARES)).astype(np.int32)
     order = np.argsort(share, kind="stable")
-    share = share[order]
+    share, sums = share[order], sums.take(pa.array(order)).combine_chunks()
     starts = np.flatnonzero(np.diff(share, prepend=-1))
     listed = lambda values: pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), values)
-    names = pa.nulls(len(starts), pa.list_(pa.string())) if phrases is None else listed(phrases.take(pa.array(order)))
-    columns = [pa.array(share[starts]), listed(pa.array(hashes[order].view(np.int64))), listed(pa.array(counts[order].astype(np.int32)))]
-    return pa.RecordBatch.from_arrays([*columns, pa.array([lang] * len(starts), pa.string()), names], ["share", "hashes", "counts", "lang", "phrases"])
+    hashes, counts = sums["hash"].to_numpy().view(np.int64), sums["n_sum"].to_numpy()
+    names = listed(sums["name"].combine_chunks()) if named else pa.nulls(len(starts), pa.list_(pa.string()))
+    return pa.RecordBatch.from_arrays([pa.array(share[starts]), listed(pa.array(hashes)), listed(pa.array(counts)), names], ["share", "hashes", "counts", "names"])
 
 
 def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """(hash, lang, phrase, n) of all that :func:`phrase_counts` finds."""
-    shares = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """(hash, name, n) of all that :func:`phrase_counts` finds; the name is language, line end and phrase, or null."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for rows in slices(batches, "text"):
             for lang in rows["lang"].unique().to_pylist():
                 for chunk in chunks(joined(rows["text"].filter(pc.equal(rows["lang"], lang)), b".").translate(PLAIN), b"."):
-                    named, bare = [], []
                     for ids, counts, phrases in phrase_counts(chunk, lang, longest, proposed, before):
-                        (bare if phrases is None else named).append((ids, counts, phrases))
-                    if bare:
-                        yield _dealt(shares, *(np.concatenate([b[i] for b in bare]) for i in (0, 1)))
-                    if named:
-                        ids, counts = (np.concatenate([n[i] for n in named]) for i in (0, 1))
-                        yield _dealt(shares, ids, counts, lang, pa.concat_arrays([n[2] for n in named]))
+                        yield ids, counts, None if phrases is None else pc.binary_join_element_wise(lang, phrases, "\n")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {True: [], False: []}
+        for part in found(batches):
+            same = held[part[2] is None]
+            same.append(part)
+            if sum(len(p[0]) for p in same) > HELD_PHRASES:
+                yield _dealt(same)
+                same.clear()
+        yield from map(_dealt, filter(None, held.values()))
 
     dealt = texts.mapInArrow(count, DEALT).repartition("share")
-    each = dealt.select("share", "lang", "phrases", "counts", F.posexplode("hashes").alias("i", "hash"))
-    each = each.select("share", "hash", "lang", F.get("phrases", "i").alias("phrase"), F.get("counts", "i").alias("n"))
-    return each.groupBy("share", "hash", "lang", "phrase").agg(F.sum("n").alias("n")).drop("share")
+    each = dealt.select("share", "names", "counts", F.posexplode("hashes").alias("i", "hash"))
+    each = each.select("share", "hash", F.get("names", "i").alias("name"), F.get("counts", "i").alias("n"))
+    return each.groupBy("share", "hash", "name").agg(F.sum("n").alias("n")).drop("share")
 
 
 def _with_bits(bits: np.ndarray, hashes: DataFrame) -> np.ndarray:
@@ -158,11 +170,12 @@ def frequent_phrases(
     likely = _counted(texts.sample(SAMPLE_SHARE, seed=1), longest).where(F.col("n") >= in_sample)
     proposed = _with_bits(np.zeros(FILTER_BITS // 8, np.uint8), likely)
     counts = stored(_counted(texts, longest, proposed).where(F.col("n") >= min_count), "phrase-counts")
-    found, missed = counts.where("phrase is not null"), counts.where("phrase is null")
+    found, missed = counts.where("name is not null"), counts.where("name is null")
     if not missed.isEmpty():
         added = _counted(texts, longest, _with_bits(proposed, missed), proposed).where(F.col("n") >= min_count)
         found = found.union(stored(added, "phrase-counts"))
-    return found.select("lang", "phrase", "n")
+    phrase = F.substring_index("name", "\n", -1)
+    return found.select(F.left("name", F.length("name") - F.length(phrase) - 1).alias("lang"), phrase.alias("phrase"), "n")
 
 
 def collocations(counts: DataFrame, top: int = 2000, same_share: int = 100) -> DataFrame:
