@@ -46,11 +46,22 @@ API_RESPONSES_SCHEMA = T.StructType(
     ]
 )
 
+SERVICE_ANSWERS_SCHEMA = T.StructType([f for f in API_RESPONSES_SCHEMA if f.name not in ("fetched_at", "attempt")])
+
+SITE_FIELD = T.StructField("site_id", T.LongType(), True)
+FLEET_MAPPING_SCHEMA = T.StructType([MAPPING_SCHEMA["id"], SITE_FIELD, *MAPPING_SCHEMA.fields[1:]])
+FLEET_PLAYERS_SCHEMA = T.StructType([PLAYERS_SCHEMA["pid"], SITE_FIELD, PLAYERS_SCHEMA["name"]])
+FLEET_PROFILES_SCHEMA = T.StructType([T.StructField("profile_id", T.LongType(), True), SITE_FIELD, *PROFILES_SCHEMA.fields])
+
 TABLE_SCHEMAS = {
     "uuid_mapping": MAPPING_SCHEMA,
     "players": PLAYERS_SCHEMA,
     "profiles": PROFILES_SCHEMA,
     "api_responses": API_RESPONSES_SCHEMA,
+    "service_answers": SERVICE_ANSWERS_SCHEMA,
+    "fleet_mapping": FLEET_MAPPING_SCHEMA,
+    "fleet_players": FLEET_PLAYERS_SCHEMA,
+    "fleet_profiles": FLEET_PROFILES_SCHEMA,
 }
 
 ID_SCHEMA = T.StructType([T.StructField("id", T.LongType(), True)])

@@ -177,16 +177,7 @@ def precheck(
     if stop_after in ("lookup_by_uuid", "lookup_by_name", "deletion_plan"):
         return PrecheckResult(_empty_gates(spark), False, reused)
 
-    u_surv = reconcile.uuid_survivors(uuid_coll)
-    n_surv = reconcile.name_survivors(name_coll)
-    findings = {
-        "conflict_overlap": audit.conflict_overlap(name_coll, uuid_coll),
-        "ambiguous_names": by_name.where(F.col("status") == reconcile.AMBIGUOUS),
-        "dangling_with_profile": reconcile.dangling_with_profile(dangling, by_name),
-        "existence_mismatches": reconcile.existence_mismatches(by_name, dangling),
-        "uuid_survivors": reconcile.verify_uuid_survivors(u_surv, by_uuid, dangling, fold),
-        "name_survivors": reconcile.verify_name_survivors(n_surv, by_name, dangling),
-    }
+    findings = gate_findings(name_coll, uuid_coll, dangling, by_uuid, by_name, fold)
     summary = {
         "duplicate_rows": dup,
         "name_collision_rows": name_coll,
@@ -217,6 +208,21 @@ def precheck(
     return PrecheckResult(gates, passed, reused)
 
 
+def gate_findings(
+    name_coll: DataFrame, uuid_coll: DataFrame, dangling: DataFrame, by_uuid: DataFrame, by_name: DataFrame, fold: Fold = lower_fold
+) -> dict[str, DataFrame]:
+    """What each gate finds wrong; a gate passes when its rows are none."""
+    u_surv, n_surv = reconcile.uuid_survivors(uuid_coll), reconcile.name_survivors(name_coll)
+    return {
+        "conflict_overlap": audit.conflict_overlap(name_coll, uuid_coll),
+        "ambiguous_names": by_name.where(F.col("status") == reconcile.AMBIGUOUS),
+        "dangling_with_profile": reconcile.dangling_with_profile(dangling, by_name),
+        "existence_mismatches": reconcile.existence_mismatches(by_name, dangling),
+        "uuid_survivors": reconcile.verify_uuid_survivors(u_surv, by_uuid, dangling, fold),
+        "name_survivors": reconcile.verify_name_survivors(n_surv, by_name, dangling),
+    }
+
+
 def _in_parallel(stage, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Materialize independent stages concurrently; returns them by name."""
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:

@@ -18,6 +18,7 @@ from keymend.functions.keys import FN, FU, keyed_rows
 from keymend.functions.schemas import API_RESPONSES_SCHEMA, MAPPING_SCHEMA, NAME_COLLISIONS_SCHEMA
 from keymend.operators import audit, forms, graph, reconcile, repair, sketches
 from keymend.operators.selection import kth_smallest
+from keymend.plans import fleet, intake, partial
 from keymend.plans import migrate as mg
 from keymend.plans import precheck as pc
 from keymend.sources import catalog, lookup_log, reports, snapshot
@@ -508,6 +509,31 @@ def migrate_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.migrate_dry_run(spark, m, plan, f"{db}.uuid_new")
 
 
+def guard_new_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on each of the newest tenth of the rows, written to a live table that holds the repaired rest."""
+    db = _scratch_db(spark, "intake")
+    m = _mapping(spark, tables_dir)
+    n = m.count()
+    first_new = kth_smallest(m, "id", (9 * n) // 10) if n else 0
+    catalog.stage_copy(repair.repair(m.where(F.col("id") < first_new)), f"{db}.uuid")
+    return intake.take_writes(spark, f"{db}.uuid", m.where(F.col("id") >= first_new), f"{db}.uuid_refused")
+
+
+def repair_safe_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a repair does with each row of a conflict cluster, cluster by cluster."""
+    out = new_work_dir(spark, "safe-clusters")
+    inputs = _mapping(spark, tables_dir), _players(spark, tables_dir), _profiles(spark, tables_dir)
+    return partial.repair_safe_clusters(*inputs, f"{out}/repaired", f"{out}/review")
+
+
+def migrate_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mappings of all sites after those that pass were repaired."""
+    names = mg.TableNames.with_prefix(f"{_scratch_db(spark, 'fleet')}.")
+    catalog.stage_copy(read_table(spark, tables_dir, "fleet_mapping"), names.live)
+    players, profiles = (read_table(spark, tables_dir, t) for t in ("fleet_players", "fleet_profiles"))
+    return fleet.migrate_fleet(spark, names, players, profiles, new_work_dir(spark, "fleet"))
+
+
 # ---------------------------------------------------------------- graph
 
 

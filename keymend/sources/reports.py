@@ -11,7 +11,9 @@ that stops part-way reuses its complete stages and rebuilds the rest.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,14 +63,20 @@ class StaleStageError(RuntimeError):
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A fingerprint of the rows of ``df``, whatever they are read from and in whatever order.
+    """A fingerprint of what ``df`` reads, for noticing changed inputs.
 
-    It is one aggregate over all columns, so changed rows are noticed in files, databases and
-    in-memory data alike.
+    For files it is made of their paths, sizes and change times, so no row is read.  Two frames over the same
+    files look alike, whatever they select.  Databases and in-memory data have no files; there it is one
+    aggregate over all rows, in whatever order they come.
     """
-    row_hash = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)).cast("decimal(20,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).first()
-    return f"{','.join(df.columns)}:{row['n']}:{row['h']}"
+    names, columns = ",".join(df.columns), [F.col(f"`{c}`") for c in df.columns]
+    if files := df.inputFiles():
+        # Characters that a path pattern would give a meaning stand for themselves here.
+        paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(f)) for f in files]
+        df = df.sparkSession.read.format("binaryFile").load(paths)
+        columns = [F.col("path"), F.col("length"), F.col("modificationTime")]
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("h")).first()
+    return f"{names}:{row['n']}:{row['h']}"
 
 
 FINGERPRINT_SCHEMA = T.StructType([T.StructField("fingerprint", T.StringType())])
@@ -89,8 +97,8 @@ def materialize_stage(
 ) -> DataFrame:
     """Return the stored stage at ``path`` if complete, else build, store and return it.
 
-    With ``inputs``, the stage is also built again when their rows differ from those it was stored
-    for.  A complete stage is read back without calling ``build``.  A partial stage (no completion
+    With ``inputs``, the stage is also built again when they differ from those it was stored for
+    (:func:`input_fingerprint`).  A complete stage is read back without calling ``build``.  A partial stage (no completion
     marker) is overwritten.  The returned DataFrame always reads the stored copy, which cuts the
     lineage: later stages and retries never recompute this one.
     """

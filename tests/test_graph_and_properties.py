@@ -126,3 +126,18 @@ def test_long_chain_clusters(spark):
     assert got == brute_clusters(rows)
     assert {r[2] for r in got} == {120}
     assert {r["id"] for r in graph.greedy_repair(m).collect()} == brute_greedy(rows)
+
+
+def test_rounds_match_brute_force_where_nothing_fits_a_task(spark):
+    """Chains and a large star (made up), with clusters of more than 9 rows left to the rounds."""
+    rows = [(i, f"u{(i + 1) // 2}", f"n{i // 2}") for i in range(1, 13)]
+    rows += [(100 + i, f"s{i % 25}", "guest") for i in range(30)]
+    rows += [(200 + 5 * c + i, f"c{c}u{(i + 1) // 2}", f"c{c}n{i // 2}") for c in range(4) for i in range(5)]
+    rows += [(300, None, None), (301, None, "guest"), (302, "s1", None)]
+    m = small_mapping(spark, rows)
+    spark.conf.set("keymend.graph.task_rows", "9")
+    try:
+        assert {tuple(r) for r in graph.conflict_clusters(m).collect()} == brute_clusters(rows)
+        assert {r["id"] for r in graph.greedy_repair(m).collect()} == brute_greedy(rows)
+    finally:
+        spark.conf.unset("keymend.graph.task_rows")
