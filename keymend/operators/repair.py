@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, key_triple, keyed_rows, lower_fold
-from keymend.functions.skew import hot_keys, salted_join
+from keymend.functions.skew import hot_keys, salted_join, spread_join
+from keymend.sources.workspace import stored
 
 
 def duplicate_losers(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -192,3 +193,31 @@ def names_lost_by_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = l
 def uuids_lost_by_repair(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """Folded uuids that the repair leaves with no row at all, with their rows before."""
     return _lost_keys(m, FU, "uuid_folded", keys, fold)
+
+
+def deleted_row_heirs(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """For each row that the repair deletes, the first kept row with its name and the first with its uuid.
+
+    Columns ``id, name_heir_id, uuid_heir_id``; an heir is null if the deleted row's key is null or the repair
+    leaves no row with it.  References to deleted ids can so be moved to rows that stay.
+    """
+    judged = stored(with_verdicts(key_triple(m, keys), fold=fold).select("id", FN, FU, "__kept"), "verdicts")
+    out = judged.where("not __kept")
+    for key, heir in ((FN, "name_heir_id"), (FU, "uuid_heir_id")):
+        first = judged.where(F.col("__kept") & F.col(key).isNotNull()).groupBy(key).agg(F.min("id").alias(heir))
+        out = spread_join(out, first, [key], "left", F.col("id"))
+    return out.select("id", "name_heir_id", "uuid_heir_id")
+
+
+def affected_players(m: DataFrame, players: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """Players with a uuid that no row of their name has after the repair.
+
+    Columns ``pid, uid, name`` as stored, ``uuids_lost`` (distinct folded uuids) and ``uuid_after``, the uuid that
+    the player still has, as written, or null.
+    """
+    judged = with_verdicts(key_triple(m, keys), fold=fold).where(F.col(FN).isNotNull() & F.col(FU).isNotNull())
+    pairs = judged.groupBy(FN, FU).agg(F.max(F.when(F.col("__kept"), F.col("uuid"))).alias("left"))
+    losses = pairs.groupBy(FN).agg(F.count_if(F.isnull("left")).alias("uuids_lost"), F.max("left").alias("uuid_after"))
+    named = players.select("pid", "uid", "name", fold(F.col("name")).alias(FN))
+    losers = stored(losses.where("uuids_lost > 0"), "losses")
+    return spread_join(named, losers, [FN], "inner", F.col("pid")).select("pid", "uid", "name", "uuids_lost", "uuid_after")

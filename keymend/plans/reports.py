@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from keymend.functions.keys import FN, FU, keyed_rows
 from keymend.functions.schemas import API_RESPONSES_SCHEMA, MAPPING_SCHEMA, NAME_COLLISIONS_SCHEMA
-from keymend.operators import audit, forms, graph, reconcile, repair, sketches
+from keymend.operators import audit, forms, graph, reconcile, remote, repair, sketches
 from keymend.operators.selection import kth_smallest
-from keymend.plans import fleet, intake, partial
+from keymend.plans import fleet, intake, partial, settlement
 from keymend.plans import migrate as mg
 from keymend.plans import precheck as pc
 from keymend.sources import catalog, lookup_log, reports, snapshot
@@ -335,9 +335,47 @@ def uuids_lost_by_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.uuids_lost_by_repair(m)
 
 
+def deleted_row_heirs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept rows that hold the name and the uuid of each deleted row."""
+    return repair.deleted_row_heirs(_mapping(spark, tables_dir))
+
+
+def affected_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players who lose a uuid in the repair."""
+    return repair.affected_players(_mapping(spark, tables_dir), _players(spark, tables_dir))
+
+
+def settle_by_authority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of each row in a conflict when the authority decides."""
+    out = new_work_dir(spark, "settlement")
+    inputs = _mapping(spark, tables_dir), _players(spark, tables_dir), _profiles(spark, tables_dir)
+    return settlement.settle(*inputs, f"{out}/settled", f"{out}/review")
+
+
+def fill_unmapped_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the authority adds for players whom the repair leaves without a row."""
+    out = new_work_dir(spark, "completed")
+    inputs = _mapping(spark, tables_dir), _players(spark, tables_dir), _profiles(spark, tables_dir)
+    return settlement.complete(*inputs, f"{out}/mapping")
+
+
 # ----------------------------------------------------------- lookup log
 
 
+def stale_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged answers that the authority no longer gives."""
+    answers = stored(lookup_log.load_lookup_log(_api(spark, tables_dir)), "answers")
+    return lookup_log.stale_lookups(answers, _profiles(spark, tables_dir))
+
+
+def fetch_profiles_remote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answers of a recorded authority service for all affected keys, asked again after failures."""
+    asked = stored(_affected(_mapping(spark, tables_dir)), "affected-keys")
+    recorded = read_table(spark, tables_dir, "service_answers")
+    parts = [remote.replay_lookups(asked, kind, recorded).select(F.lit(kind).alias("key_kind"), "*") for kind in ("uuid", "name")]
+    return parts[0].union(parts[1])
+
+
 def load_lookup_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest usable logged answer per asked key."""
     return lookup_log.load_lookup_log(_api(spark, tables_dir))
@@ -438,6 +476,15 @@ def publish_swap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(_published(spark, tables_dir, "publish").live)
 
 
+def publish_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live view after it was switched from the mapping to its repaired version."""
+    db = _scratch_db(spark, "versions")
+    first = catalog.stage_copy(_mapping(spark, tables_dir), f"{db}.uuid_v1")
+    catalog.publish_version(spark, f"{db}.uuid", f"{db}.uuid_v1", f"{db}.uuid_old")
+    catalog.stage_copy(repair.repair(first), f"{db}.uuid_v2")
+    return catalog.publish_version(spark, f"{db}.uuid", f"{db}.uuid_v2", f"{db}.uuid_old")
+
+
 def restore_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live table after a publish is undone."""
     names = _published(spark, tables_dir, "restore")

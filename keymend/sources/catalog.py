@@ -5,6 +5,10 @@ so publishing is two renames with a preflight and a rollback: check that
 staging exists and the backup does not, rename live to backup, rename staging
 to live, and undo the first rename if the second one fails.  A backup is
 never dropped or overwritten.
+
+Between the two renames the live name is missing for a moment.  Readers that can't bear that read a
+view instead: :func:`publish_version` switches it from one version of the table to the next by a single
+catalog statement.
 """
 
 from __future__ import annotations
@@ -73,6 +77,33 @@ def restore_backup(spark: SparkSession, live: str, staging: str, backup: str) ->
     return spark.table(live)
 
 
+def _view_text(spark: SparkSession, view: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").where("col_name = 'View Text'").take(1)
+    if not rows:
+        raise PublishError(f"{view} is a table and not a view over versions of it")
+    return rows[0]["data_type"]
+
+
+def publish_version(spark: SparkSession, live: str, version: str, backup: str) -> DataFrame:
+    """Let the view ``live`` show the table ``version``, and keep what it showed before as the view ``backup``.
+
+    ``live`` is there at all times: readers see the former rows or the new ones.  A missing ``live`` is created,
+    without a backup.  Fails without changing anything if ``version`` doesn't exist, ``backup`` does, or
+    ``live`` is a table.  No version is ever dropped or renamed.
+    """
+    if not spark.catalog.tableExists(version):
+        raise PublishError(f"table {version} does not exist")
+    if spark.catalog.tableExists(backup):
+        raise PublishError(f"backup {backup} already exists; it is never overwritten")
+    if spark.catalog.tableExists(live):
+        spark.sql(f"CREATE VIEW {backup} AS {_view_text(spark, live)}")
+        # CREATE OR REPLACE would drop the view first; ALTER changes it in place.
+        spark.sql(f"ALTER VIEW {live} AS SELECT * FROM {version}")
+    else:
+        spark.sql(f"CREATE VIEW {live} AS SELECT * FROM {version}")
+    return spark.table(live)
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> str:
     """Create a catalog database whose tables are stored under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")

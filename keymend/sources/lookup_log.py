@@ -17,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.functions.keys import Fold, lower_fold
+from keymend.operators import reconcile
+
 BY_UUID = "profile_by_uuid"
 BY_NAME = "profiles_by_name"
 
@@ -189,3 +192,21 @@ def lookups_from_log(
     )
     rest = asked.join(logged.select("key_value"), "key_value", "left_anti")
     return known.unionByName(fallback(rest))
+
+
+def stale_lookups(answers: DataFrame, profiles: DataFrame, fold: Fold = lower_fold) -> DataFrame:
+    """Saved answers (:func:`load_lookup_log`) that the authority no longer gives.
+
+    An answer is stale if its status changed, or if the profile found has another uuid, or another name than in
+    letter case.  Columns ``endpoint, request_key`` and status, uuid and name, ``saved_`` and ``current_``.
+    """
+    kind = F.when(F.col("endpoint") == BY_UUID, "uuid").otherwise("name")
+    asked = answers.select(kind.alias("key_kind"), F.col("request_key").alias("key_value"))
+    now = reconcile.lookup_by_uuid(asked, profiles).withColumn("endpoint", F.lit(BY_UUID))
+    now = now.unionByName(reconcile.lookup_by_name(asked, profiles, fold).withColumn("endpoint", F.lit(BY_NAME)))
+    parts = {"status": "status", "profile_uuid": "uuid", "profile_name": "name"}
+    now = now.select("endpoint", F.col("lookup_key").alias("request_key"), *(F.col(c).alias(f"current_{n}") for c, n in parts.items()))
+    saved = answers.select("endpoint", "request_key", *(F.col(c).alias(f"saved_{n}") for c, n in parts.items()))
+    same_name = fold(F.col("saved_name")).eqNullSafe(fold(F.col("current_name")))
+    same = (F.col("saved_status") == F.col("current_status")) & F.col("saved_uuid").eqNullSafe(F.col("current_uuid")) & same_name
+    return saved.join(now, ["endpoint", "request_key"]).where(~same)

@@ -32,7 +32,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(f"{path.rstrip('/')}/{SUCCESS_MARKER}")
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

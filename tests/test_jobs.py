@@ -347,3 +347,71 @@ def test_precheck_with_log_uses_logged_answers(spark, sf001):
     assert list(with_log) == pc.GATES
     assert with_log["conflict_overlap"] == plain["conflict_overlap"]
     assert with_log != plain  # some logged answers are older than the snapshot
+
+
+def _unreadable_but_unchanged(path):
+    """Overwrite the Parquet files under ``path`` with zeros, and keep their sizes and change times.
+
+    The damage is deliberate: any later read of a row fails.
+    """
+    for folder, _, files in os.walk(path):
+        for file in (f"{folder}/{f}" for f in files if f.endswith(".parquet")):
+            before = os.stat(file)
+            with open(file, "r+b") as out:
+                out.write(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_reruns_read_no_input_rows(spark, work_dir):
+    p, prof = _inputs(spark)
+    tables = {"mapping": small_mapping(spark, HAPPY), "players": p, "profiles": prof}
+    for name, df in tables.items():
+        df.write.parquet(f"{work_dir}/in [{name}] é")
+    m, players, profiles = (spark.read.schema(df.schema).parquet(f"{work_dir}/in ?{name}? é") for name, df in tables.items())
+    stage = lambda: reports.materialize_stage(spark, f"{work_dir}/stage", lambda: audit.dangling_rows(m, players), inputs=[m, players])
+    first, run = sorted(map(tuple, stage().collect())), f"{work_dir}/run"
+    gates = sorted(map(tuple, pc.precheck(spark, m, players, profiles, run).gates.collect()))
+    for name in tables:
+        _unreadable_but_unchanged(f"{work_dir}/in [{name}] é")
+    assert sorted(map(tuple, stage().collect())) == first and first
+    again = pc.precheck(spark, m, players, profiles, run)
+    assert sorted(map(tuple, again.gates.collect())) == gates and again.passed
+    # A file more is another input: the stage is built again, which has to read the damaged files.
+    small_mapping(spark, HAPPY[:1]).write.mode("append").parquet(f"{work_dir}/in [mapping] é")
+    m = spark.read.schema(m.schema).parquet(f"{work_dir}/in ?mapping? é")
+    with pytest.raises(Exception):
+        stage().collect()
+
+
+def test_publish_version_switches_a_view(spark):
+    db = f"versions_{_uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    for n in (1, 2, 3):
+        catalog.stage_copy(spark.range(n), f"{db}.v{n}")
+    assert catalog.publish_version(spark, f"{db}.live", f"{db}.v1", f"{db}.old").count() == 1
+    assert catalog.publish_version(spark, f"{db}.live", f"{db}.v2", f"{db}.old").count() == 2
+    assert spark.table(f"{db}.old").count() == 1
+    for version, backup in ((f"{db}.v3", f"{db}.old"), (f"{db}.none", f"{db}.older")):
+        with pytest.raises(catalog.PublishError):
+            catalog.publish_version(spark, f"{db}.live", version, backup)
+    with pytest.raises(catalog.PublishError):
+        catalog.publish_version(spark, f"{db}.v1", f"{db}.v3", f"{db}.older")
+    assert spark.table(f"{db}.live").count() == 2 and not spark.catalog.tableExists(f"{db}.older")
+
+
+def test_recorded_service_is_asked_again_after_failures(spark):
+    # Made-up answers: a failure, a cut-off body and a profile; failures alone; another answer later.
+    found = '{"id": "u1", "name": "Ann"}'
+    rows = [
+        (5, "profile_by_uuid", "u1", 200, found), (1, "profile_by_uuid", "u1", 500, "<html>"), (3, "profile_by_uuid", "u1", 200, found[:9]),
+        (2, "profile_by_uuid", "u2", None, None), (6, "profile_by_uuid", "u3", 204, None), (7, "profile_by_uuid", "u3", 200, found),
+        (8, "profiles_by_name", "ann", 200, f"[{found}, {found}]"), (9, "profiles_by_name", "zed", 200, "[]"),
+    ]
+    recorded = spark.createDataFrame(rows, "request_id long, endpoint string, request_key string, status_code int, body string")
+    asked = [("uuid", "u1"), ("uuid", "u2"), ("uuid", "u3"), ("uuid", "u4"), ("name", "ann"), ("name", "zed"), ("name", None)]
+    keys = spark.createDataFrame(asked, "key_kind string, key_value string")
+    replay = lambda kind, **kw: {r[0]: tuple(r)[1:] for r in remote.replay_lookups(keys, kind, recorded, **kw).collect()}
+    none = (None, None)
+    assert replay("uuid") == {"u1": ("found", "u1", "Ann"), "u2": ("failed", *none), "u3": ("missing", *none), "u4": ("failed", *none)}
+    assert replay("uuid", retries=1)["u1"] == ("failed", *none)
+    assert replay("name") == {"ann": ("ambiguous", *none), "zed": ("missing", *none)}
