@@ -4,7 +4,7 @@ The Jaccard distance is a metric, which the join uses in three steps:
 
 * Shingles are put in one order for all texts, common ones last.  Two texts that are near enough share
   one of the first shingles of each.  The texts that have such a shingle make up its region.
-* In a large region all texts are compared with a few pivots.  Texts near the same pivot are then in
+* In a large region each text is compared with one pivot.  Texts near the same pivot are then in
   one component, and pairs among them need no comparison.  This repeats with new pivots for the
   texts outside the largest component as long as it brings texts together.
 * What is left is compared pair by pair, within the windows that sizes allow.  Distances to pivots
@@ -40,9 +40,10 @@ def sets_of(rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.array([int(mix(s).sum(dtype=np.uint64)) ^ len(s) for s in sets], np.uint64).view(np.int64)
 
 
-def common_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles of several texts of one task, the most common ones, sorted.  Any order of shingles gives
-    the same result; this one makes it fast.
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of several texts of one task, the most common ones, sorted, and the place of each by its count.
+
+    Any order of shingles gives the same result; this one makes it fast.
     """
 
     def count(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -65,7 +66,9 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
     counts = texts.select("text").mapInArrow(repeated, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
-    return np.sort(top["shingle"].to_numpy().view(np.uint64))
+    shingles = top["shingle"].to_numpy().view(np.uint64)
+    by_value = np.argsort(shingles)
+    return shingles[by_value], (len(shingles) - by_value).astype(np.int32)  # the most common one comes last
 
 
 def first_shingles(texts: DataFrame) -> DataFrame:
@@ -73,15 +76,15 @@ def first_shingles(texts: DataFrame) -> DataFrame:
     common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = common.value
+        late, place = common.value
         for rows in slices(batches, "text", TEXT_BYTES):
             sets, text = sets_of(rows)
             out = []
             for s in sets:
-                at = np.searchsorted(late, s)
-                is_late = late[np.minimum(at, len(late) - 1)] == s if len(late) else np.zeros(len(s), bool)
+                at = np.minimum(np.searchsorted(late, s), len(late) - 1)
+                places = np.where(late[at] == s, place[at], 0) if len(late) else np.zeros(len(s), np.int32)
                 keep = len(s) - -(-NEAR * len(s) // OF) + 1 if len(s) else 0
-                out.append(np.concatenate([s[~is_late], s[is_late]])[:keep])
+                out.append(s[np.argsort(places, kind="stable")[:keep]])
             offsets = pa.array(np.cumsum([0, *map(len, out)]).astype(np.int32))
             flat = np.concatenate([np.zeros(0, np.uint64), *out]).view(np.int64)
             columns = [rows["row"], pa.array([len(s) for s in sets], pa.int64()), pa.array(text), pa.ListArray.from_arrays(offsets, pa.array(flat))]
@@ -147,13 +150,17 @@ def small_region_pairs(regions: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(regions: DataFrame, turn: int) -> DataFrame:
-    """Each text of a region with the region's pivot.  Pivots are the first texts in an order that all
-    regions share, so that regions with the same texts have the same pivot.
+    """Each text with one pivot: of the pivots of its regions, the one that most of them have.
+
+    Pivots are the first texts in an order that all regions share, so that regions with the same texts have
+    the same pivot.  A text that is near a pivot shares most of its regions with it.
     """
     order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "n")
     pivots = stored(regions.where("outside").groupBy("region").agg(F.min(order).alias("pivot")), "pivots")
     pairs = regions.join(pivots, "region").where((F.col("node") != F.col("pivot.node")) & close_in_size("n", "pivot.n"))
-    return pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+    shared = pairs.groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("shared"))
+    nearest = shared.groupBy("node").agg(F.max(F.struct("shared", "pivot")).alias("top")).select("node", F.col("top.pivot.node").alias("pivot"))
+    return nearest.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
 def outside_largest(regions: DataFrame, links: DataFrame) -> DataFrame:
@@ -213,8 +220,8 @@ def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_colum
     Rows that repeat an id stand or fall together.
     """
     groups = similar_groups(documents, id_column, text_column)
-    gone = stored(groups.where(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("gone")).distinct(), "copies")
-    return documents.join(gone, F.col(id_column) == F.col("gone"), "left_anti")
+    copies = stored(groups.where(F.col("component_id") < F.col(id_column)).select(id_column).distinct(), "copies")
+    return documents.join(copies, id_column, "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ SPACE = "▁"  # what pieces have for a space
 START = 0
 CHUNK = 256
 MIX = 0x9E3779B97F4A7  # odd; keeps the product of a state and a character within 64 bits
-#: One character without a piece for each number of UTF-8 bytes.
-NO_PIECE = {1: "\x00", 2: "\x80", 3: "\u0800", 4: "\U000f0000"}
+#: Symbols for all characters without a piece, by their number of UTF-8 bytes.  No character equals one.
+NO_PIECE = {n: f"no piece, bytes: {n}" for n in range(1, 5)}
+BYTES = {symbol: n for n, symbol in NO_PIECE.items()}
 
 
 class CountingTransducer:
@@ -119,8 +120,8 @@ class CountingTransducer:
 
     def step(self, state: tuple, char: str) -> tuple[tuple, int]:
         """The state after ``char`` and the change in the number of tokens."""
-        if char not in self.priority:
-            return self.states[START], len(char.encode("utf-8", "surrogatepass"))
+        if char in BYTES:
+            return self.states[START], BYTES[char]
         last = state[-1][1]
         if last and last[-1] + char not in self.beside:
             state = self.states[START]
