@@ -4,7 +4,7 @@ The Jaccard distance is a metric, which the join uses in three steps:
 
 * Shingles are put in one order for all texts, common ones last.  Two texts that are near enough share
   one of the first shingles of each.  The texts that have such a shingle make up its region.
-* In a large region each text is compared with one pivot.  Texts near the same pivot are then in
+* In a large region each text is compared with a few pivots.  Texts near the same pivot are then in
   one component, and pairs among them need no comparison.  This repeats with new pivots for the
   texts outside the largest component as long as it brings texts together.
 * What is left is compared pair by pair, within the windows that sizes allow.  Distances to pivots
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.llm.batches import read, slices, stored
@@ -31,6 +31,7 @@ COMMON = 1_000_000  # most common shingles, which go last in the order
 TEXT_BYTES = 1 << 20  # texts that a task splits into words at a time
 AT_ONCE = 2_000_000  # shingles that a task holds while it looks for common ones
 SMALL = 64  # texts in a region that are compared pair by pair at once
+ORDERS = 16  # orders by which pivots are chosen in each later turn
 MARKS = 1 << 22  # bits that tell which texts are worth sending
 
 
@@ -72,26 +73,31 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_shingles(texts: DataFrame) -> DataFrame:
-    """(row, n, text_set, first): ``first`` has so many shingles that texts near each other share one."""
+    """(row, n, text_set, first, end): ``first`` has so many shingles that texts near each other share one, and
+    ``end`` is the place of its last one in the order.
+    """
     common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late, place = common.value
         for rows in slices(batches, "text", TEXT_BYTES):
             sets, text = sets_of(rows)
-            out = []
+            out, ends = [], []
             for s in sets:
                 at = np.minimum(np.searchsorted(late, s), len(late) - 1)
                 places = np.where(late[at] == s, place[at], 0) if len(late) else np.zeros(len(s), np.int32)
                 keep = len(s) - -(-NEAR * len(s) // OF) + 1 if len(s) else 0
-                out.append(s[np.argsort(places, kind="stable")[:keep]])
+                chosen = np.argsort(places, kind="stable")[:keep]
+                out.append(s[chosen])
+                ends.append((int(places[chosen[-1]]), int(s[chosen[-1]]) - (1 << 63)) if keep else (0, 0))
             offsets = pa.array(np.cumsum([0, *map(len, out)]).astype(np.int32))
             flat = np.concatenate([np.zeros(0, np.uint64), *out]).view(np.int64)
             columns = [rows["row"], pa.array([len(s) for s in sets], pa.int64()), pa.array(text), pa.ListArray.from_arrays(offsets, pa.array(flat))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "n", "text_set", "first"])
+            end = pa.StructArray.from_arrays([pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1)], ["place", "shingle"])
+            yield pa.RecordBatch.from_arrays([*columns, end], ["row", "n", "text_set", "first", "end"])
 
     kind = texts.schema["row"].dataType.simpleString()
-    return texts.mapInArrow(first, f"row {kind}, n bigint, text_set bigint, first array<bigint>")
+    return texts.mapInArrow(first, f"row {kind}, n bigint, text_set bigint, first array<bigint>, end struct<place bigint, shingle bigint>")
 
 
 def send_sets(texts: DataFrame, firsts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -128,9 +134,20 @@ def near_pairs(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFra
     return stored(both.where(OF * F.col("shared") >= NEAR * either).select("a", "b"), "near-pairs")
 
 
-def close_in_size(a: str, b: str):
-    """Sets that are near enough differ little in size."""
-    return (OF * F.col(a) >= NEAR * F.col(b)) & (OF * F.col(b) >= NEAR * F.col(a))
+def of_earlier(value: str, a: str, b: str) -> Column:
+    """``value`` of the text whose first shingles end earlier in the order."""
+    end, other = F.col(f"{a}end"), F.col(f"{b}end")
+    return F.when(end < other, F.col(f"{a}{value}")).when(end > other, F.col(f"{b}{value}")).otherwise(F.least(f"{a}{value}", f"{b}{value}"))
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether two texts can be near enough, by their sizes ``n`` and what others can share with them.
+
+    The text whose first shingles end earlier in the order finds all that it shares of them among the other's
+    first ones.  Those of its first shingles that no other text has there are its own: it shares ``most`` at best.
+    """
+    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+    return (NEAR * F.greatest(n, m) <= OF * F.least(n, m)) & ((NEAR + OF) * of_earlier("most", a, b) >= NEAR * (n + m))
 
 
 def small_region_pairs(regions: DataFrame) -> DataFrame:
@@ -139,8 +156,8 @@ def small_region_pairs(regions: DataFrame) -> DataFrame:
     """
     large = regions.where(F.col("size") > SMALL).groupBy("node").agg(F.count(F.lit(1)).alias("large"))
     small = regions.where(F.col("size") <= SMALL).join(large, "node", "left").fillna(0, ["large"])
-    one = lambda c: small.select("region", F.struct("node", "n", "large").alias(c))
-    both = one("x").join(one("y"), "region").where((F.col("x.node") < F.col("y.node")) & close_in_size("x.n", "y.n"))
+    one = lambda c: small.select("region", F.struct("node", "n", "most", "end", "large").alias(c))
+    both = one("x").join(one("y"), "region").where((F.col("x.node") < F.col("y.node")) & may_link("x.", "y."))
     shared = both.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
     needed = F.ceil(F.lit(NEAR) * (F.col("x.n") + F.col("y.n")) / (NEAR + OF))
     # One text's first shingles end earlier in the order, so all its matches for them are among the other's.
@@ -149,18 +166,38 @@ def small_region_pairs(regions: DataFrame) -> DataFrame:
     return shared.where(most >= needed).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
+def large_region_pairs(left: DataFrame, regions: DataFrame) -> DataFrame:
+    """Pairs of texts outside the largest component of a large region with texts of other components.
+
+    The first shingles that both have are counted.  With all that may come later in the order, they must be
+    enough.  ``left`` lacks the large regions that have one component; no such pair is in them.
+    """
+    nodes = stored(left.groupBy("node").agg(F.first("component").alias("component"), F.max("outside").alias("outside")), "open-texts")
+    text = F.struct("node", "n", "most", "end", "spare").alias("text")
+    every = left.drop("outside", "component").unionByName(regions.where(F.col("size") <= SMALL))
+    placed = stored(every.join(nodes, "node").select("region", "outside", "component", text), "open-regions")
+    one = placed.where("outside").select("region", F.col("component").alias("from"), F.col("text").alias("x"))
+    both = one.join(placed.withColumnRenamed("text", "y"), "region").where((F.col("from") != F.col("component")) & may_link("x.", "y."))
+    shared = both.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
+    enough = (NEAR + OF) * (F.col("shared") + of_earlier("spare", "x.", "y.")) >= NEAR * (F.col("x.n") + F.col("y.n"))
+    return shared.where(enough).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def pivot_pairs(regions: DataFrame, turn: int) -> DataFrame:
-    """Each text with one pivot: of the pivots of its regions, the one that most of them have.
+    """Texts outside the largest component of a region, each with a few pivots of other components.
 
-    Pivots are the first texts in an order that all regions share, so that regions with the same texts have
-    the same pivot.  A text that is near a pivot shares most of its regions with it.
+    Pivots are the first texts in an order that regions share, so that regions with the same texts have the same
+    pivot.  At first there is one order, and a text is compared with the pivot that most of its regions have.
+    Later there are ``ORDERS`` new ones in each turn, as a text may be near many others but not that pivot.
     """
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "n")
-    pivots = stored(regions.where("outside").groupBy("region").agg(F.min(order).alias("pivot")), "pivots")
-    pairs = regions.join(pivots, "region").where((F.col("node") != F.col("pivot.node")) & close_in_size("n", "pivot.n"))
-    shared = pairs.groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("shared"))
-    nearest = shared.groupBy("node").agg(F.max(F.struct("shared", "pivot")).alias("top")).select("node", F.col("top.pivot.node").alias("pivot"))
-    return nearest.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    orders = F.lit(0) if turn == 0 else F.pmod("region", F.lit(ORDERS))
+    first = F.struct(F.xxhash64("node", orders, F.lit(turn)).alias("h"), "node", "n", "most", "end", "component")
+    pivots = stored(regions.groupBy("region").agg(F.min(first).alias("pivot")), "pivots")
+    others = regions.where("outside").join(pivots, "region").where((F.col("component") != F.col("pivot.component")) & may_link("", "pivot."))
+    shared = others.groupBy("node", "pivot").agg(F.count(F.lit(1)).alias("shared"))
+    if turn == 0:
+        shared = shared.groupBy("node").agg(F.max(F.struct("shared", "pivot")).alias("top")).select("node", "top.pivot")
+    return shared.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
 def outside_largest(regions: DataFrame, links: DataFrame) -> DataFrame:
@@ -180,19 +217,19 @@ def links_between(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     several = members.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("region")
     shared = stored(members.join(several, "region").distinct(), "shared-shingles")
     sizes = stored(shared.groupBy("region").agg(F.count(F.lit(1)).alias("size")), "region-sizes")
-    about = firsts.where("n > 0").select(F.col("text_set").alias("node"), "n").distinct()
+    about = firsts.where("n > 0").select(F.col("text_set").alias("node"), "n", "end", F.size("first").alias("firsts")).distinct()
+    about = about.join(shared.groupBy("node").agg(F.count(F.lit(1)).alias("met")), "node")
+    about = about.select("node", "n", "end", (F.col("n") - F.col("firsts")).alias("spare"), (F.col("n") - F.col("firsts") + F.col("met")).alias("most"))
     regions = stored(shared.join(sizes, "region").join(about, "node"), "regions")
 
     links = near_pairs(texts, firsts, small_region_pairs(regions))
     large = outside_largest(regions.where(F.col("size") > SMALL), links)
-    turn, before = 0, None
-    while (left := large.where("outside").count()) and (before is None or left < 0.7 * before):
+    turn, before = 0, 0
+    while (left := large.where("outside").count()) and (turn < 2 or left < 0.7 * before):
         links = links.union(near_pairs(texts, firsts, pivot_pairs(large, turn)))
         large, turn, before = outside_largest(large, links), turn + 1, left
     if left:
-        one = large.where("outside").select("region", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-        rest = one.join(large, "region").where((F.col("cx") != F.col("component")) & close_in_size("nx", "n"))
-        links = links.union(near_pairs(texts, firsts, rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()))
+        links = links.union(near_pairs(texts, firsts, large_region_pairs(large, regions)))
     return links
 
 
