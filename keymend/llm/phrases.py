@@ -43,7 +43,7 @@ DEALT = "share int, hashes array<bigint>, counts array<bigint>, names array<stri
 #: Parts into which hashes are dealt for the shuffle, at any size: more than tasks run at once.
 SHARES = 1 << 13
 #: Phrases that a task gathers before it passes on their counts.
-HELD_PHRASES = 2_000_000
+HELD_PHRASES = 600_000
 
 
 def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
