@@ -5,11 +5,10 @@ are counted in three steps:
 
 1. A sample of the texts proposes phrases, by a threshold below its share, so that few are missed.
 2. A pass over all texts counts the proposed phrases and their border: the smallest phrases that weren't
-   proposed.  Those of the border are known by 64-bit hashes alone, as hardly any of them is frequent.
-3. If hashes of the border turn out to be frequent, their phrases are proposed too, and another pass counts
-   them and what they add: every phrase with one of them in it whose parts are all proposed or added
-   themselves.  Both parts of a frequent phrase are frequent, so by then it has been counted: no border is
-   left that could fail again.
+   proposed.  Here phrases are 64-bit hashes, as most of the border isn't frequent and needs no name.
+3. Another pass counts by name what was frequent.  Where that is a phrase of the border, it also counts every
+   phrase with it inside whose parts are all frequent or new themselves.  Both parts of a frequent phrase are
+   frequent, so by then it has been counted: no border is left that could fail again.
 
 Tasks know the proposed phrases from a bit table of fixed size.  Two phrases may share a bit or a hash; then
 more phrases are counted than need be, and the result stays the same.
@@ -43,7 +42,7 @@ DEALT = "share int, hashes array<bigint>, counts array<bigint>, names array<stri
 #: Parts into which hashes are dealt for the shuffle, at any size: more than tasks run at once.
 SHARES = 1 << 13
 #: Phrases that a task gathers before it passes on their counts.
-HELD_PHRASES = 600_000
+HELD_PHRASES = 1_000_000
 
 
 def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -53,9 +52,9 @@ def _holds(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple]:
     """(hashes, counts, phrases) of one length each, up to ``longest``; ``phrases`` is None for hashes alone.
 
-    ``text`` has ``.`` between pieces.  Without ``proposed``, all phrases give hashes.  With it, proposed ones
-    give phrases and their border gives hashes.  With ``before`` too, those that it lacks and that are
-    proposed now, or have such a phrase in them, give phrases.
+    ``text`` has ``.`` between pieces.  Without ``proposed``, all phrases count.  With it, proposed ones and their
+    border do.  With ``before``, the phrases proposed to the pass before, those proposed now count by name, and so
+    do those that were neither proposed nor in the border then.
     """
     data = np.frombuffer(text, np.uint8)
     breaks = data == ord(".")
@@ -66,7 +65,7 @@ def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | N
     code, names = words.indices.to_numpy().astype(np.int64), words.dictionary
     word_hash = np.fromiter(map(xxh64_intdigest, names.to_pylist()), np.uint64, len(names))
     seed = np.uint64(xxh64_intdigest(lang))
-    if proposed is not None and before is None:
+    if before is not None:
         yield np.zeros(1, np.uint64), np.array([len(code)]), pa.array([""])
     at = np.arange(len(code))  # where phrases of this length start
     group = np.zeros(len(code), np.int64)  # number of the phrase without its last word, by start
@@ -83,21 +82,16 @@ def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | N
         hashes = hashes[group[example]] * np.uint64(STEP) + word_hash[code[example + length - 1]]
         ids = mix(hashes ^ seed)
         known = np.ones(len(ids), bool) if proposed is None else _holds(proposed, ids % np.uint64(FILTER_BITS))
-        named = known
         if before is not None:
             counted = grew[example] & grew[example + 1] if length > 1 else np.ones(len(ids), bool)
             known = known | ~counted
-            had = counted & _holds(before, ids % np.uint64(FILTER_BITS))
-            named = known & ~had
             grew = np.zeros(len(code), bool)
-            grew[at] = had[number]
-        if proposed is None:
+            grew[at] = (counted & _holds(before, ids % np.uint64(FILTER_BITS)))[number]
+            if len(picked := np.flatnonzero(known)):
+                parts = [names.take(pa.array(code[example[picked] + i])) for i in range(length)]
+                yield ids[picked], count[picked], pc.binary_join_element_wise(*parts, " ")
+        else:
             yield ids, count, None
-        elif len(picked := np.flatnonzero(named)):
-            parts = [names.take(pa.array(code[example[picked] + i])) for i in range(length)]
-            yield ids[picked], count[picked], pc.binary_join_element_wise(*parts, " ")
-        if before is None and not known.all():
-            yield ids[~known], count[~known], None
         grows = np.zeros(len(code), bool)
         grows[at] = known[number]
         group[at] = number
@@ -105,19 +99,20 @@ def phrase_counts(text: bytes, lang: str, longest: int, proposed: np.ndarray | N
 
 def _dealt(found: list[tuple[np.ndarray, np.ndarray, pa.Array | None]]) -> pa.RecordBatch:
     """All phrases of one share of the hashes in one row, which takes half the room of a row for each."""
-    columns = {"hash": np.concatenate([f[0] for f in found]), "n": np.concatenate([f[1] for f in found])}
-    named = found[0][2] is not None
-    if named:
-        columns["name"] = pa.chunked_array([f[2] for f in found])
-    sums = pa.table(columns).group_by([c for c in columns if c != "n"]).aggregate([("n", "sum")])
-    share = (sums["hash"].to_numpy() % np.uint64(SHARES)).astype(np.int32)
+    hashes, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+    names = None
+    if found[0][2] is not None:
+        each = pa.table({"hash": hashes, "n": counts, "name": pa.chunked_array([f[2] for f in found])})
+        sums = each.group_by(["hash", "name"]).aggregate([("n", "sum")]).combine_chunks()
+        hashes, counts, names = sums["hash"].to_numpy(), sums["n_sum"].to_numpy(), sums["name"].combine_chunks()
+    share = (hashes % np.uint64(SHARES)).astype(np.int32)
     order = np.argsort(share, kind="stable")
-    share, sums = share[order], sums.take(pa.array(order)).combine_chunks()
+    share = share[order]
     starts = np.flatnonzero(np.diff(share, prepend=-1))
     listed = lambda values: pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), values)
-    hashes, counts = sums["hash"].to_numpy().view(np.int64), sums["n_sum"].to_numpy()
-    names = listed(sums["name"].combine_chunks()) if named else pa.nulls(len(starts), pa.list_(pa.string()))
-    return pa.RecordBatch.from_arrays([pa.array(share[starts]), listed(pa.array(hashes)), listed(pa.array(counts)), names], ["share", "hashes", "counts", "names"])
+    named = pa.nulls(len(starts), pa.list_(pa.string())) if names is None else listed(names.take(pa.array(order)))
+    columns = [pa.array(share[starts]), listed(pa.array(hashes[order].view(np.int64))), listed(pa.array(counts[order].astype(np.int64))), named]
+    return pa.RecordBatch.from_arrays(columns, ["share", "hashes", "counts", "names"])
 
 
 def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
@@ -131,14 +126,14 @@ def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None = None,
                         yield ids, counts, None if phrases is None else pc.binary_join_element_wise(lang, phrases, "\n")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {True: [], False: []}
+        held = []
         for part in found(batches):
-            same = held[part[2] is None]
-            same.append(part)
-            if sum(len(p[0]) for p in same) > HELD_PHRASES:
-                yield _dealt(same)
-                same.clear()
-        yield from map(_dealt, filter(None, held.values()))
+            held.append(part)
+            if sum(len(p[0]) for p in held) > HELD_PHRASES:
+                yield _dealt(held)
+                held.clear()
+        if held:
+            yield _dealt(held)
 
     dealt = texts.mapInArrow(count, DEALT).repartition("share")
     each = dealt.select("share", "names", "counts", F.posexplode("hashes").alias("i", "hash"))
@@ -146,13 +141,13 @@ def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None = None,
     return each.groupBy("share", "hash", "name").agg(F.sum("n").alias("n")).drop("share")
 
 
-def _with_bits(bits: np.ndarray, hashes: DataFrame) -> np.ndarray:
-    """A copy of ``bits`` with those of ``hashes`` set; at most FILTER_BITS / ROW_BITS rows of 4 KB reach the driver."""
+def _bits_of(hashes: DataFrame) -> np.ndarray:
+    """The bit table of ``hashes``; at most FILTER_BITS / ROW_BITS rows of 4 KB reach the driver."""
     bit = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1
     rows = hashes.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = bits.copy().reshape(-1, ROW_BITS // 8)
+    table = np.zeros((FILTER_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row, found in rows.toLocalIterator():
-        table[row - 1] |= np.frombuffer(bytes(found), np.uint8)
+        table[row - 1] = np.frombuffer(bytes(found), np.uint8)
     return table.reshape(-1)
 
 
@@ -168,12 +163,10 @@ def frequent_phrases(
     texts = documents.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
     in_sample = max(2, round(min_count * SAMPLE_SHARE * SAMPLE_MARGIN))
     likely = _counted(texts.sample(SAMPLE_SHARE, seed=1), longest).where(F.col("n") >= in_sample)
-    proposed = _with_bits(np.zeros(FILTER_BITS // 8, np.uint8), likely)
-    counts = stored(_counted(texts, longest, proposed).where(F.col("n") >= min_count), "phrase-counts")
-    found, missed = counts.where("name is not null"), counts.where("name is null")
-    if not missed.isEmpty():
-        added = _counted(texts, longest, _with_bits(proposed, missed), proposed).where(F.col("n") >= min_count)
-        found = found.union(stored(added, "phrase-counts"))
+    proposed = _bits_of(likely)
+    often = stored(_counted(texts, longest, proposed).where(F.col("n") >= min_count), "phrase-hashes")
+    frequent = _bits_of(often)
+    found = stored(_counted(texts, longest, frequent, proposed).where(F.col("n") >= min_count), "phrase-counts")
     phrase = F.substring_index("name", "\n", -1)
     return found.select(F.left("name", F.length("name") - F.length(phrase) - 1).alias("lang"), phrase.alias("phrase"), "n")
 
