@@ -7,8 +7,8 @@ The Jaccard distance is a metric, which the join uses in three steps:
 * In a large region each text is compared with a few pivots.  Texts near the same pivot are then in
   one component, and pairs among them need no comparison.  This repeats with new pivots for the
   texts outside the largest component as long as it brings texts together.
-* What is left is compared pair by pair, within the windows that sizes allow.  Distances to pivots
-  aren't kept, so the triangle inequality doesn't narrow this step.
+* Of what is left, those pairs are compared that share enough first shingles.  Distances to pivots aren't
+  kept, so the triangle inequality doesn't narrow this step.
 
 Texts with equal sets of shingles count as one text throughout.
 """
@@ -126,7 +126,7 @@ def send_sets(texts: DataFrame, firsts: DataFrame, wanted: DataFrame) -> DataFra
 def near_pairs(texts: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are near enough, by comparing them in full."""
     pairs = stored(pairs, "pairs")
-    sets = stored(send_sets(texts, firsts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "sets")
+    sets = stored(send_sets(texts, firsts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "sets")
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
 
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
