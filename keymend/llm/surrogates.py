@@ -2,13 +2,16 @@
 
 A surrogate depends on a secret key and on the entity alone, so each mention of an entity gets the
 same one.  It keeps the entity's format: letters stay letters of the same script and case, digits stay
-digits, and names keep the gender that their title gives.  A name is known by a title, and each of its
-words is an entity, replaced wherever the same text has it, with or without the title.  Two entities never share a surrogate, and no
-surrogate is an entity of the texts: where that would happen, later entities take their next one.
+digits, and names keep the gender that their title or given name tells.  A name is known by a title or by a
+common given name before a surname.  Each of its words is an entity, replaced wherever the same text has it.  Two
+entities never share a surrogate, and no surrogate is an entity of the texts: where that would happen, later
+entities take their next one.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +33,30 @@ NOT_NAMES = (
 )
 #: A word of a name: it starts with a capital and ends with a small letter.
 NAME_WORD = NOT_NAMES + r"\p{Lu}(?:(?:['’\-](?=\p{Lu}))?\p{L})*+(?<=\p{Ll})"
-TITLED = rf"(?<![\p{{L}}.])(?:{TITLE}) (?:(?:{BOTH}) )*{NAME_WORD}(?: {NAME_WORD})?"
+#: The lookahead lists the first letters of titles, so that most places in a text are passed over at once.
+TITLED = rf"(?=[DFHMPSdsг])(?<![\p{{L}}.])(?:{TITLE}) (?:(?:{BOTH}) )*{NAME_WORD}(?: {NAME_WORD})?"
+#: Common given names of men and of women in English, French, German and Spanish that are no other words.
+GIVEN_HE = (
+    *("James", "John", "Robert", "Michael", "William", "David", "Richard", "Joseph", "Thomas", "Charles", "Daniel", "Matthew"),
+    *("Jean", "Pierre", "Michel", "Philippe", "Nicolas", "Jacques", "François", "Laurent", "Julien", "Antoine", "Louis", "Henri"),
+    *("Hans", "Peter", "Wolfgang", "Klaus", "Jürgen", "Stefan", "Andreas", "Matthias", "Johannes", "Lukas", "Felix", "Karl"),
+    *("José", "Juan", "Carlos", "Luis", "Miguel", "Javier", "Pedro", "Antonio", "Manuel", "Francisco", "Diego", "Pablo"),
+)
+GIVEN_SHE = (
+    *("Mary", "Anna", "Elizabeth", "Jennifer", "Linda", "Susan", "Sarah", "Jessica", "Emily", "Emma", "Laura", "Julia"),
+    *("Marie", "Nathalie", "Isabelle", "Sylvie", "Catherine", "Françoise", "Camille", "Chloé", "Léa", "Sophie", "Élise", "Juliette"),
+    *("Ursula", "Monika", "Petra", "Sabine", "Katharina", "Heike", "Greta", "Lena", "Hannah", "Ingrid", "Birgit", "Eva"),
+    *("María", "Carmen", "Ana", "Isabel", "Lucía", "Elena", "Marta", "Teresa", "Paula", "Sofía", "Inés", "Raquel"),
+)
+GIVEN = "|".join((*GIVEN_HE, *GIVEN_SHE))
+UNTITLED = rf"(?=\p{{Lu}})(?<![\p{{L}}'’\-])(?:{GIVEN}) {NAME_WORD}"
 SECRET_NAME = r"(?:password|passwd|secret|token|api_?key)"
 #: What counts as an entity, most specific first.  Every pattern starts at the edge of a word, so that a
 #: long word is scanned once.
 PATTERNS = {
     "email": rf"(?<!{ATOM}){ATOM}++@[\p{{L}}\p{{N}}\-]++(?:\.[\p{{L}}\p{{N}}\-]++)+",
-    "secret": rf"(?<=(?i:{SECRET_NAME}) ?[=:] ?[\"']?)[\p{{Alnum}}_/+\-]{{8,}}+",
+    # The first lookbehind alone settles nearly all places.
+    "secret": rf"(?<=[=: \"'])(?<=[=:] ?[\"']?)(?<=(?i:{SECRET_NAME}) ?[=:] ?[\"']?)[\p{{Alnum}}_/+\-]{{8,}}+",
     "access_key": r"(?<![\p{Alnum}])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{20,}+|sk-[A-Za-z0-9]{20,}+)",
     "card": r"(?<![\p{Alnum}.\-])[0-9]{4}(?:[0-9]{12}|(?: [0-9]{4}){3}|(?:-[0-9]{4}){3})(?![\p{Alnum}])",
     "iban": r"(?<![\p{Alnum}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{Alnum}])",
@@ -46,9 +66,11 @@ PATTERNS = {
     # + and country code, 8 to 16 digits in all, in groups of any size.
     "international_phone": r"(?<![\p{Alnum}+])\+[0-9](?:[ \u00A0\u202F.\-()/]{0,2}[0-9]){7,15}(?![\p{Alnum}])",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: What every text with an entity has; a quick test before the patterns.
-HINT = rf"[0-9@]|{TITLE}|(?i:{SECRET_NAME})|AKIA|gh[pousr]_|sk-"
+#: Entities that start with a digit, a plus or a parenthesis are tried only where one stands.
+NUMBERS = ("card", "ssn", "address", "phone", "international_phone")
+ANY = "|".join(
+    [f"(?:{p})" for kind, p in PATTERNS.items() if kind not in NUMBERS] + ["(?=[0-9+(])(?:" + "|".join(f"(?:{PATTERNS[k]})" for k in NUMBERS) + ")"]
+)
 #: Letters that letters of each script are exchanged for, in lower case.
 ALPHABETS = {"Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω", "Latin": "abcdefghijklmnopqrstuvwxyz"}
 #: Last letters that mark names of men and of women in each script.
@@ -110,17 +132,29 @@ def words_after(titled: Column, titles: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(names, lambda n: F.split(n, " "))))
 
 
+def words_of_untitled(untitled: Column, given: tuple[str, ...]) -> Column:
+    """The words of the names in ``untitled`` that start with one of the given names."""
+    return F.flatten(F.transform(F.filter(untitled, lambda n: F.substring_index(n, " ", 1).isin(*given)), lambda n: F.split(n, " ")))
+
+
 def with_mentions(documents: DataFrame, text: Column, parts: str) -> DataFrame:
-    """``documents`` with a column ``parts``: the entities of each text, what stands before each, and the tail."""
-    titled, names, pattern = (fresh_name(documents, n) for n in ("_titled", "_names", "_pattern"))
-    rows = documents.withColumn(titled, F.when(text.rlike(TITLE), F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)))))
-    some = F.size(titled) > 0
-    words = F.struct(*(words_after(F.col(titled), t).alias(n) for n, t in (("every", TITLE), ("he", HE), ("she", SHE))))
+    """``documents`` with a column ``parts``: the entities of each text, what stands before each, and the tail.
+
+    It is null for texts without entities.
+    """
+    titled, untitled, names, pattern = (fresh_name(documents, n) for n in ("_titled", "_untitled", "_names", "_pattern"))
+    every = lambda p: F.array_distinct(F.regexp_extract_all(text, F.lit(p), F.lit(0)))
+    rows = documents.withColumns({titled: every(TITLED), untitled: every(UNTITLED)})
+    some = (F.size(titled) > 0) | (F.size(untitled) > 0)
+    kinds = (("every", TITLE, GIVEN_HE + GIVEN_SHE), ("he", HE, GIVEN_HE), ("she", SHE, GIVEN_SHE))
+    both = lambda titles, given: F.array_union(words_after(F.col(titled), titles), words_of_untitled(F.col(untitled), given))
+    words = F.struct(*(both(titles, given).alias(n) for n, titles, given in kinds))
     rows = rows.withColumn(names, F.when(some, words))
     # Of words that start alike, the longer comes first.
     word = F.concat(F.lit("(?:"), F.array_join(F.sort_array(F.col(names)["every"], asc=False), "|"), F.lit(r")(?!\p{L})"))
     run = F.concat(F.lit(ANY + r"|(?<!\p{L})"), word, F.lit("(?: "), word, F.lit(")*"))
-    rows = rows.withColumn(pattern, F.when(some, run).otherwise(ANY))
+    # Most texts have no entity, and one search tells.
+    rows = rows.withColumn(pattern, F.when(some, run).when(text.rlike(ANY), F.lit(ANY)))
 
     def gender(before: Column, words: Column) -> Column:
         """That of the title before a name, else of a title that the name or one of its words has elsewhere."""
@@ -140,11 +174,11 @@ def with_mentions(documents: DataFrame, text: Column, parts: str) -> DataFrame:
 
     between = F.split(text, F.col(pattern))
     found = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
-    rows = rows.withColumn(parts, F.when(text.rlike(HINT), F.struct(between.alias("between"), found.alias("found"))))
+    rows = rows.withColumn(parts, F.when(F.col(pattern).isNotNull(), F.struct(between.alias("between"), found.alias("found"))))
     between, found = F.col(parts)["between"], F.col(parts)["found"]
     mentions = F.flatten(F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, mention))
     split = F.struct(mentions.alias("mentions"), F.element_at(between, -1).alias("tail"))
-    return rows.withColumn(parts, F.when(F.size(found) > 0, split)).drop(titled, names, pattern)
+    return rows.withColumn(parts, F.when(F.size(found) > 0, split)).drop(titled, untitled, names, pattern)
 
 
 def later_attempts(entities: DataFrame, key: str) -> DataFrame:
@@ -166,31 +200,28 @@ def later_attempts(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``documents`` with surrogates in their texts; rows, order of columns and other columns stay.
 
-    Null and empty texts, and texts without entities, stay as they are.
+    Null and empty texts, and texts without entities, stay as they are.  Each text is searched once: texts
+    are stored cut at their entities.
     """
-    digest = lambda: F.struct(F.xxhash64(text_column), F.xxhash64(F.lit(1), text_column))
-    text = F.col(text_column)
-    found = stored(
-        with_mentions(documents.where(text.rlike(HINT)).select(text.alias("text")), F.col("text"), "parts")
-        .select(F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("digest"), F.explode_outer("parts.mentions").alias("m"))
-        .where(F.col("m").isNotNull())  # explode would find the mentions once more, to filter by their number
-        .select("digest", same(F.col("m.entity")).alias("name"), F.col("m.gender").alias("gender")),
-        "mentions",
+    parts, row, fix = (fresh_name(documents, n) for n in ("_parts", "_row", "_fixes"))
+    text, columns = F.col(f"`{text_column}`"), documents.columns
+    whole = F.when(F.col(parts).isNull(), text)  # else the parts hold the text
+    cut = with_mentions(documents, text, parts).select(
+        *(whole.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns), parts, F.monotonically_increasing_id().alias(row)
     )
+    cut = stored(cut, "cut-texts")
+    mentions = cut.where(F.col(parts).isNotNull()).select(F.col(row).alias("row"), F.explode(F.col(parts)["mentions"]).alias("m"))
+    found = mentions.select("row", same(F.col("m.entity")).alias("name"), F.col("m.gender").alias("gender"))
     later = later_attempts(found.select("name", "gender"), key)
-    # Few texts, if any, have such entities.  They are known by a digest of the text.
+    # Few texts, if any, have such entities.
     again = (found["name"] == later["name"]) & found["gender"].eqNullSafe(later["gender"])
     named = F.struct(F.concat_ws("|", later["name"], later["gender"]).alias("key"), F.col("attempt").alias("value"))
-    fixes = stored(found.join(later, again).groupBy("digest").agg(F.map_from_entries(F.collect_set(named)).alias("fixes")), "fixes")
+    fixes = stored(found.join(later, again).groupBy(F.col("row").alias(row)).agg(F.map_from_entries(F.collect_set(named)).alias(fix)), "fixes")
 
-    columns = documents.columns
-    by, fix, found_here = (fresh_name(documents, n) for n in ("_digest", "_fixes", "_mentions"))
-    rows = documents.withColumn(by, digest()).join(fixes.select(F.col("digest").alias(by), F.col("fixes").alias(fix)), by, "left")
-    rows = with_mentions(rows, text, found_here)
     attempt = lambda m: F.coalesce(F.try_element_at(F.col(fix), F.concat_ws("|", same(m["entity"]), m["gender"])), F.lit(0))
-    replaced = F.transform(F.col(found_here)["mentions"], lambda m: F.concat(m["before"], surrogate(m["entity"], m["gender"], key, attempt(m))))
-    new = F.coalesce(F.concat(F.array_join(replaced, ""), F.col(found_here)["tail"]), text)
-    return rows.select(*(new.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns))
+    replaced = F.transform(F.col(parts)["mentions"], lambda m: F.concat(m["before"], surrogate(m["entity"], m["gender"], key, attempt(m))))
+    new = F.coalesce(F.concat(F.array_join(replaced, ""), F.col(parts)["tail"]), text)
+    return cut.join(fixes, row, "left").select(*(new.alias(c) if c == text_column else F.col(f"`{c}`") for c in columns))
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,5 +230,11 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret in ``keymend.surrogates.key``; without one, surrogates can be guessed from entities."""
-    return spark.conf.get("keymend.surrogates.key", "keymend")
+    """The secret in the setting ``keymend.surrogates.key``.
+
+    Where it is unset, the session gets a random one, so that nobody can guess surrogates from entities.
+    Set it to give entities the same surrogates in later sessions.
+    """
+    if not spark.conf.get("keymend.surrogates.key", ""):
+        spark.conf.set("keymend.surrogates.key", secrets.token_hex(32))
+    return spark.conf.get("keymend.surrogates.key")
