@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.llm.batches import read, stored
+from keymend.llm.batches import fresh_name, read, stored
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5  # share of words in three-word windows that occur twice or more
 MAX_SYMBOLS = 0.3  # symbols per word
 MAX_DUPLICATE_LINES = 0.5  # share of lines equal to an earlier one
 MAX_HOST_FAILURES = 0.8  # of a host's documents, after shrinking
+MAX_STRENGTH = 1000.0  # documents that the prior weighs at most, so that a large host speaks for itself
 
 WHITE = " \\t\\n\\x0B\\f\\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -84,11 +85,25 @@ def fails(prefix: str = ""):
     )
 
 
+def prior_strength(mean: float, variance: float | None, small: float) -> float:
+    """How many documents the beta prior weighs, by the method of moments.
+
+    ``mean`` and ``variance`` are those of the hosts' failure rates, and ``small`` is the mean of 1/n over
+    their numbers of documents.  Rates of small hosts vary by chance alone; only what is left after
+    subtracting that tells how much hosts differ.
+    """
+    chance = mean * (1 - mean)
+    if not variance or chance <= 0 or small >= 1:
+        return MAX_STRENGTH
+    alike = (variance / chance - small) / (1 - small)  # correlation between documents of one host
+    return min(MAX_STRENGTH, max(1.0, 1 / alike - 1)) if alike > 0 else MAX_STRENGTH
+
+
 def rejected_hosts(judged: DataFrame, host: str, failed: str) -> DataFrame:
     """The hosts (column ``host``) whose shrunken failure rate is too high.
 
-    ``judged`` has one row per document.  The prior has the mean of the hosts' rates and the
-    strength that their variance tells; where they don't vary, it outweighs any single host.
+    ``judged`` has one row per document.  The prior has the mean of the hosts' rates and the strength
+    that tells how far hosts differ beyond chance.
     Rows without a host are judged by themselves and belong to none.
     """
     counts = stored(
@@ -98,9 +113,9 @@ def rejected_hosts(judged: DataFrame, host: str, failed: str) -> DataFrame:
         "hosts",
     )
     rate = F.col("bad") / F.col("n")
-    mean, variance = counts.agg(F.avg(rate), F.var_samp(rate)).first()
+    mean, variance, small = counts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n"))).first()
     mean = mean or 0.0
-    strength = max(1.0, mean * (1 - mean) / variance - 1) if variance else 100.0
+    strength = prior_strength(mean, variance, small or 1.0)
     shrunken = (F.col("bad") + F.lit(strength * mean)) / (F.col("n") + F.lit(strength))
     return stored(counts.where(shrunken > MAX_HOST_FAILURES).select("host"), "rejected-hosts")
 
@@ -109,7 +124,8 @@ def judge(documents: DataFrame, host: str = "source", text_column: str = "text")
     """Every row with its measures, ``base_failed`` and ``kept``.
 
     The measures of a document are stored once, without its text, and joined with the hosts'
-    verdicts.  Repeated rows are judged alike, each on its own.
+    verdicts.  Repeated rows are judged alike, each on its own.  An empty table gives an empty result.
+    Columns of ``documents`` keep their names; a new column whose name is taken gets a ``_`` at its end.
     """
     ids = [c for c in documents.columns if c not in (host, text_column)]
     rows = documents.select(F.struct(*ids).alias("row"), F.col(host).alias("host"), F.col(text_column).alias("text"))
@@ -118,12 +134,16 @@ def judge(documents: DataFrame, host: str = "source", text_column: str = "text")
     )
     hosts = rejected_hosts(measured, "host", "failed").withColumn("bad_host", F.lit(True))
     kept = ~F.col("failed") & F.col("bad_host").isNull()
-    return measured.join(hosts, "host", "left").select("row.*", *MEASURES, "base_failed", kept.alias("kept"))
+    own = [F.col("row")[c].alias(c) for c in ids]
+    new = {**{m: F.col(m) for m in (*MEASURES, "base_failed")}, "kept": kept}
+    return measured.join(hosts, "host", "left").select(*own, *(c.alias(fresh_name(documents, name)) for name, c in new.items()))
 
 
 def keep_good(documents: DataFrame, host: str = "source", text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` that pass the rules and whose host does, with all their columns.
 
+    Repeated rows stay or go together, null and empty texts go, and an empty table stays empty.
+
     Texts are measured twice, once for the hosts and once to filter, rather than written or shuffled.
     """
     p = free_prefix(documents)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keymend.llm.batches import read, stored
+from keymend.sources.workspace import new_work_dir
 
 SCALE = 64
 BLOCK = 16  # dimensions
@@ -99,22 +100,30 @@ def nearest(vectors: DataFrame, is_query, k: int, id_column: str = "vec_id", vec
     """(query_id, rank, id, score): the ``k`` rows with the highest scores for each query row.
 
     ``is_query`` is a condition on ``id``.  A row isn't compared with rows of its own id.  Vectors of
-    different lengths are compared as if the shorter one went on with zeros.  Queries are taken in
-    blocks of bounded size, and each block passes over all vectors once.
+    different lengths are compared as if the shorter one went on with zeros.  Where several rows share an
+    id, the greatest vector is the query, and each row can be found.  Without queries, the result is empty.
+
+    Queries are taken in blocks of bounded size.  Each block passes over all vectors once, and its result
+    is written before the next one starts, so that only one block is held at a time.
     """
     table = stored(usable(vectors, id_column, vector_column, scale), "vectors")
-    queries = table.where(is_query).withColumn("width", F.size("v"))
+    queries = table.where(is_query).groupBy("id").agg(F.max("v").alias("v")).withColumn("width", F.size("v"))
     count, width = queries.agg(F.count(F.lit(1)), F.max("width")).first()
-    blocks = max(1, -(-count // QUERY_BLOCK))
+    blocks, spark = -(-count // QUERY_BLOCK), table.sparkSession
     kind = table.schema["id"].dataType.simpleString()
     schema = f"query_id {kind}, id {kind}, score bigint"
-    found = []
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    columns = ["query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_column), "score"]
+    result = f"query_id {kind}, rank int, `{id_column}` {kind}, score bigint"
+    if not count:
+        return spark.createDataFrame([], result)
+    folder = new_work_dir(spark, "nearest")
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "v").toArrow().combine_chunks()
         if not rows.num_rows:
             continue
         batch = rows.to_batches()[0]
-        shared = table.sparkSession.sparkContext.broadcast((batch["id"].to_numpy(), matrix(batch["v"], max(width, 1))))
+        shared = spark.sparkContext.broadcast((batch["id"].to_numpy(), matrix(batch["v"], max(width, 1))))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             best = Best(*shared.value, k)
@@ -127,14 +136,10 @@ def nearest(vectors: DataFrame, is_query, k: int, id_column: str = "vec_id", vec
             columns = [query, best.found[real], best.score[real].astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
 
-        found.append(table.mapInArrow(search, schema))
-    if not found:
-        return table.sparkSession.createDataFrame([], f"query_id {kind}, rank int, {id_column} {kind}, score bigint")
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
+        ranked = table.mapInArrow(search, schema).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select(*columns).write.mode("append").parquet(folder)
+        shared.destroy()
+    return spark.read.schema(result).parquet(folder)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Web archives and vector search.  All pages and vectors are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 
 import numpy as np
@@ -51,3 +53,25 @@ def test_search_matches_all_products(spark, monkeypatch):
         want |= {(q, k + 1): (i, int(score[i])) for k, i in enumerate(best)}
     assert got == want
     assert vector_search.nearest(frame.limit(0), F.col("id") % 20 == 0, 5).count() == 0
+
+
+def test_repeated_ids_are_one_query_and_many_results(spark):
+    frame = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, [0.5])], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(frame, F.col("id") == 0, 3).orderBy("rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got] == [(0, 1, 1, 8192), (0, 2, 1, 8192), (0, 3, 2, 2048)]
+
+
+def test_archived_pages_match_plain_digests(spark, work_dir):
+    # Repeated payloads, an empty one and a null one, and a column that archives have too.
+    html = ["<p>é</p>", None, "<p>é</p>", "", "plain", "<p>é</p>"]
+    pages = spark.createDataFrame([(i, f"http://a/{i}", h, "x") for i, h in enumerate(html)], "page_id long, url string, html string, record_type string")
+    pages.write.parquet(work_dir + "/pages.parquet")
+    got = {r["page_id"]: r for r in web_archives.archived_pages(spark, work_dir).collect()}
+    payloads = [(h or "").encode() for h in html]
+    for i, payload in enumerate(payloads):
+        last = max(j for j, other in enumerate(payloads) if other == payload)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len(payload), digest)
+        assert (got[i]["record_type"], got[i]["refers_to"]) == (("response", None) if i == last else ("revisit", last))
+    pages.limit(0).write.parquet(work_dir + "/none/pages.parquet")
+    assert web_archives.archived_pages(spark, work_dir + "/none").count() == 0
