@@ -39,6 +39,8 @@ KEPT = 400_000  # distinct words that a task counts before it passes them on
 MIN_COUNT = 5  # occurrences of a word with a vector
 GROUP = 1024  # words
 GATHERED = 1 << 21  # words that a task holds before it counts them
+TOGETHER = 1 << 16  # words whose vectors a task looks up at a time
+READ_BYTES = 1 << 20  # text that a task splits into words at a time, one document at least
 
 DIMENSIONS = 16
 NOISE = 12  # noise words for each observed one
@@ -58,7 +60,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         out = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", READ_BYTES):
             for words in words_of(rows["text"]):
                 seen.update(words)
             if len(seen) > KEPT:
@@ -105,7 +107,7 @@ def count_contexts(texts: DataFrame, lexicon) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = lambda code, n: pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
         words, total, held = lexicon.value, np.zeros(WIDTH**3, np.int64), []
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", READ_BYTES):
             place, kind, context, last = words.read(words_of(rows["text"]))
             total += np.bincount(context * WIDTH + kind, minlength=len(total))
             other = kind == OTHER
@@ -171,8 +173,10 @@ class Model:
         group, rare = self.group[ranked], np.zeros(len(kind), bool)
         score[at] += self.groups[last, group]
         rare[at] = ranked == len(self.group) - 1
-        own = ~rare[at]
-        score[at[own]] += np.einsum("td,td->t", self.contexts[group[own], last[own]], self.words[ranked[own]])
+        own = np.flatnonzero(~rare[at])
+        for start in range(0, len(own), TOGETHER):
+            some = own[start : start + TOGETHER]
+            score[at[some]] += np.einsum("td,td->t", self.contexts[group[some], last[some]], self.words[ranked[some]])
         return score, rare
 
 
@@ -226,7 +230,8 @@ def train_all(counted: DataFrame, vectors: int) -> Model:
     wide = DIMENSIONS + 2
     contexts, words = np.zeros((number + 1, WIDTH, wide), np.float32), np.zeros((vectors + 1, wide), np.float32)
     trained = grouped.where(F.col("group") < number).groupBy("group")
-    for row in trained.applyInPandas(train_group, "group bigint, places array<int>, contexts binary, words binary").toLocalIterator():
+    trained = stored(trained.applyInPandas(train_group, "group bigint, places array<int>, contexts binary, words binary"), "word-vectors")
+    for row in trained.toLocalIterator():  # SHARED_WORDS vectors at most
         contexts[row["group"]] = np.frombuffer(row["contexts"], np.float32).reshape(WIDTH, wide)
         words[row["places"]] = np.frombuffer(row["words"], np.float32).reshape(-1, wide)
     return Model((before @ after.T).astype(np.float32), group, (last @ following.T).astype(np.float32), contexts, words)
@@ -254,7 +259,7 @@ def score_texts(documents: DataFrame, held_out, id_column: str = "doc_id", text_
 
     def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, nth = lexicon.value, TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", READ_BYTES):
             texts = words_of(batch["text"])
             place, kind, context, last = known.read(texts)
             score, rare = model.value.log_probability(known.ranked(place), kind, context, last)
