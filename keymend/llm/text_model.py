@@ -1,9 +1,9 @@
 """A quality classifier: how surprising a text is to a model of trusted text.
 
-The model is an interpolated, modified Kneser-Ney model of byte sequences.  The counts of trusted
-text are gathered by sharded aggregation.  The distinct sequences of each batch of documents are
-then joined with the count tables, order by order.  Documents more surprising than nearly all
-trusted text of their language are rejected.
+The model is an interpolated, modified Kneser-Ney model of byte sequences, learnt from all trusted
+text.  Documents are dealt into two halves, and each half is judged by what the other one taught, so
+no text is judged by a model that has seen it.  Documents more surprising than nearly all trusted text
+of their language are rejected.
 """
 
 from __future__ import annotations
@@ -13,15 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.llm.batches import read, slices, stored
 
 ORDER = 5  # bytes in a sequence
-TRUSTED = 20_000  # trusted documents, shared among the languages; half train the model and half set the limits
-TRUSTED_EACH = 1_000  # trusted documents that a language may have in any case
-TRUSTED_BYTES = 50_000  # longer trusted documents are passed over
 QUANTILE = 0.995
 SLACK = 1.05  # times the quantile, so that it rejects nothing like trusted text
 STEADY_BYTES = 200  # weight of the average text in the surprise of a document
@@ -43,14 +40,17 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_sequences(texts: DataFrame) -> DataFrame:
-    """(code, n) over all texts."""
+    """(half, code, n) over the ``text`` of each ``half``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            code, n = np.unique(sequences(rows["text"])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
+            code, sizes = sequences(rows["text"])
+            place, distinct = pd.factorize(code | np.repeat(rows["half"].to_numpy(), sizes) << 8 * ORDER)
+            half, code = distinct >> 8 * ORDER, distinct & (1 << 8 * ORDER) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (half, code, np.bincount(place))], ["half", "code", "n"])
 
-    return texts.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = texts.select("half", "text").mapInArrow(count, "half bigint, code bigint, n bigint")
+    return counted.groupBy("half", "code").agg(F.sum("n").alias("n"))
 
 
 class KneserNey:
@@ -73,7 +73,7 @@ class KneserNey:
         less = taken[np.minimum(n, 3) - 1]
         context, at = np.unique(code >> 8, return_inverse=True)
         total = np.bincount(at, n, len(context))
-        return code, (n - less) / total[at], context, np.bincount(at, less, len(context)) / total
+        return code, ((n - less) / total[at]).astype(np.float32), context, (np.bincount(at, less, len(context)) / total).astype(np.float32)
 
     @staticmethod
     def join(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
@@ -109,17 +109,6 @@ def surprise(documents: DataFrame, model, name: str) -> DataFrame:
     return documents.mapInArrow(score, f"{kinds}, `{name}_bits` double, `{name}_bytes` bigint")
 
 
-def fair_share(sizes: list[int]) -> float:
-    """How many trusted documents a language may have: what small ones leave goes to the larger ones."""
-    left, share = TRUSTED, TRUSTED
-    for i, size in enumerate(sorted(sizes)):
-        share = left / (len(sizes) - i)
-        if size > share:
-            break
-        left -= size
-    return max(share, TRUSTED_EACH)
-
-
 def by_language(values: dict[str, float], default: float) -> Column:
     """The value of each row's ``lang``; rows without one count as a language of their own, ""."""
     if not values:
@@ -128,39 +117,53 @@ def by_language(values: dict[str, float], default: float) -> Column:
     return F.coalesce(F.try_element_at(pairs, F.coalesce("lang", F.lit(""))), F.lit(default))
 
 
+def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents labelled as good and not toxic."""
+    good = labels.where((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0))
+    # Never broadcast, as the labels grow with the documents; hashed, as sorting would move the texts once more.
+    return documents.join(good.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+
+
+def limits_of(rates: DataFrame) -> tuple[dict[str, float], float]:
+    """The highest perplexity that each ``lang`` may have, and that of all together, from the ``rate`` of each trusted text."""
+    # Rounded, so that the exact quantile has few different values to count.
+    nearly_all = F.percentile(F.round("rate", 4), F.lit(QUANTILE))
+    found = rates.rollup("lang").agg(F.pow(F.lit(2.0), (SLACK + 1 / F.count("rate")) * nearly_all).alias("most")).collect()
+    limits = {r["lang"]: r["most"] for r in found if r["most"] is not None}
+    return limits, limits.pop(None, float("inf"))
+
+
 def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(row, perplexity, max_perplexity, kept) for each document; ``row`` has all its columns.
 
-    Trusted are documents labelled as good and not toxic, about ``TRUSTED`` of them, chosen by a hash of
-    their id so that each language has its share.  A language's limit comes from its own trusted text,
+    Trusted are all documents labelled as good and not toxic.  A language's limit comes from its own trusted text,
     with a wider margin where there is little.  The perplexity is that of a byte, with ``STEADY_BYTES`` of average text added so
     that short texts aren't judged by a few bytes.  A null text is empty and average.  A language
     without trusted text has the limit of all trusted text together; without any, all rows are kept.
     """
     spark = documents.sparkSession
-    good = labels.where((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0) & F.col("doc_id").isNotNull())
-    texts = documents.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).where(F.length("text").between(1, TRUSTED_BYTES))
-    labelled = stored(texts.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).join(good.select("doc_id").distinct(), "doc_id"), "labelled")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    most = fair_share(list(sizes.values()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < by_language({lang: most / n * (1 << 30) for lang, n in sizes.items()}, 0.0)
-    # Every other one trains the model, so that a language with any trusted text has some to judge.
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("train")), "doc_id"))
-    chosen = labelled.where(drawn).select("doc_id", (nth % 2 == 0).alias("train")).groupBy("doc_id").agg(F.min("train").alias("train"))
-    trusted = stored(texts.join(F.broadcast(chosen), "doc_id"), "trusted")
-    counts = count_sequences(trusted.where("train")).toArrow()
-    model = spark.sparkContext.broadcast(KneserNey(counts["code"].to_numpy(), counts["n"].to_numpy()))
-    judged = surprise(trusted.where("not train").select("lang", "text"), model, "text").drop("text").toPandas()
-    average = judged.text_bits.sum() / max(judged.text_bytes.sum(), 1)
-    steady = (judged.text_bits + STEADY_BYTES * average) / (judged.text_bytes + STEADY_BYTES)
-    limit = lambda rates: float(2 ** ((SLACK + 1 / len(rates)) * np.quantile(rates, QUANTILE)))
-    every = limit(steady) if len(steady) else float("inf")
-    limits = {lang: limit(rates) for lang, rates in steady.groupby(judged.lang.fillna(""))}
-
-    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), F.col("text").cast("binary").alias("text"), "lang")
-    scored = surprise(rows, model, "text")
+    text = F.col("text").cast("binary").alias("text")
+    own_half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).alias("half")
+    counts = stored(count_sequences(trusted_texts(documents.select("doc_id", own_half, text), labels)), "sequences")
+    models = []
+    for half in (0, 1):
+        taught = counts.where(F.col("half") == half).select("code", "n").toArrow()
+        models.append(spark.sparkContext.broadcast(KneserNey(taught["code"].to_numpy(), taught["n"].to_numpy())))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        # One half at a time, so that a task holds one model.
+        halves = [surprise(rows.where(F.col("half") == half).drop("half"), models[1 - half], "text") for half in (0, 1)]
+        return halves[0].union(halves[1])
+
+    lang = F.coalesce("lang", F.lit("")).alias("lang")
+    scores = stored(judged(documents.select("doc_id", lang, text, own_half)).drop("text"), "surprises")
+    trusted = stored(trusted_texts(scores.where("text_bytes > 0"), labels), "trusted-surprises")
+    average = trusted.agg(F.coalesce(F.sum("text_bits") / F.sum("text_bytes"), F.lit(0.0))).first()[0]
     rate = (F.col("text_bits") + STEADY_BYTES * average) / (F.col("text_bytes") + STEADY_BYTES)
-    return scored.select("row", F.pow(F.lit(2.0), rate).alias("perplexity"), by_language(limits, every).alias("max_perplexity")).withColumn(
+    limits, every = limits_of(trusted.select("lang", rate.alias("rate")))
+
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), text, "lang", own_half)
+    return judged(rows).select("row", F.pow(F.lit(2.0), rate).alias("perplexity"), by_language(limits, every).alias("max_perplexity")).withColumn(
         "kept", F.col("perplexity") <= F.col("max_perplexity")
     )
 
