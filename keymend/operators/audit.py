@@ -23,11 +23,13 @@ from keymend.functions.keys import (
     FU,
     Fold,
     Keys,
-    lower_fold,
+    key_triple,
     keyed_rows,
+    lower_fold,
 )
 from keymend.functions.skew import hot_keys as _hot_keys
 from keymend.functions.skew import salted_join, spread_join
+from keymend.sources.workspace import stored
 
 
 def duplicate_pairs(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -74,6 +76,29 @@ def uuid_collisions(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_
     return _collisions(m, "uuid", keys, fold).select("id", "uuid", "name", "count", "unique_count")
 
 
+def with_sharing(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """``m`` with ``__shares``, true for each row that shares a folded key with another row, and for very few others.
+
+    Whatever depends only on rows that share a key can be computed from these, without moving the whole table again.
+    Keys are told apart by a hash here, which is much smaller.  A row whose key merely has the hash of another one is
+    marked too, so exact keys still have to be compared afterwards.
+    """
+    digest = lambda key: F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(key), fold(F.col(key))))
+    digests = m.select(F.explode(F.array(digest(keys.name), digest(keys.uuid))).alias("__h")).where("__h is not null")
+    repeated = stored(digests.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1"), "repeated-keys")
+    hot = stored(_hot_keys(repeated, ["__h"], "__n"), "hot-keys")
+    rows = m
+    for key, mark in ((keys.name, "__by_name"), (keys.uuid, "__by_uuid")):
+        marks = repeated.select("__h", F.lit(True).alias(mark))
+        rows = salted_join(rows.withColumn("__h", digest(key)), marks, ["__h"], "left", hot, F.col(keys.id)).drop("__h")
+    return rows.select(*(F.col(f"`{c}`") for c in m.columns), F.coalesce("__by_name", "__by_uuid", F.lit(False)).alias("__shares"))
+
+
+def sharing_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """``id, uuid, name`` of the rows that :func:`with_sharing` marks."""
+    return with_sharing(key_triple(m, keys), fold=fold).where("__shares").drop("__shares")
+
+
 def colliding_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
     """Every row of either kind of collision once, with the statistics of both of its groups.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, FU, Fold, Keys, keyed_rows, lower_fold
 from keymend.functions.skew import hot_keys, salted_join
+from keymend.operators.audit import sharing_rows
 from keymend.sources.workspace import stored
 
 
@@ -71,22 +72,23 @@ def _label_in_rounds(pairs: DataFrame) -> DataFrame:
     """The same labels for pairs of any number.
 
     Labels spread across shared keys, and each round lets a label jump to the label of the pair that it
-    names, so labels travel ever longer hops along a chain.  The rounds end when no label changes.
+    names, so labels travel ever longer hops along a chain.  The rounds end when no label changes.  They
+    know a key by the lowest pair that has it, so no key itself is moved in them.
     """
-    hot_names, hot_uuids = stored(_hot(pairs, FN), "hot-names"), stored(_hot(pairs, FU), "hot-uuids")
-    pairs = pairs.withColumn("lab", F.col("pid"))
+    hot_names, hot_uuids = stored(_hot(pairs, "__ng"), "hot-names"), stored(_hot(pairs, "__ug"), "hot-uuids")
+    nodes = pairs.select("pid", "__ng", "__ug", F.least("pid", "__ng", "__ug").alias("lab"))
     while True:
-        lowest = lambda key, out: pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("lab").alias(out))
-        step = salted_join(pairs, lowest(FN, "__nl"), [FN], "left", hot_names, F.col("pid"))
-        step = salted_join(step, lowest(FU, "__ul"), [FU], "left", hot_uuids, F.col("pid"))
-        step = stored(step.select(FN, FU, "n", "pid", "lab", F.least("lab", "__nl", "__ul").alias("__new")), "near-labels")
+        lowest = lambda key, out: nodes.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("lab").alias(out))
+        step = salted_join(nodes, lowest("__ng", "__nl"), ["__ng"], "left", hot_names, F.col("pid"))
+        step = salted_join(step, lowest("__ug", "__ul"), ["__ug"], "left", hot_uuids, F.col("pid"))
+        step = stored(step.select("pid", "__ng", "__ug", "lab", F.least("lab", "__nl", "__ul").alias("__new")), "near-labels")
         targets = step.select(F.col("pid").alias("__new"), F.col("__new").alias("__jump"))
         jumped = salted_join(step, targets, ["__new"], "left", _hot(step, "__new"), F.col("pid"))
         best = F.least("__new", "__jump")
-        step = stored(jumped.select(FN, FU, "n", "pid", best.alias("lab"), (best < F.col("lab")).alias("__moved")), "labels")
-        pairs = step.drop("__moved")
+        step = stored(jumped.select("pid", "__ng", "__ug", best.alias("lab"), (best < F.col("lab")).alias("__moved")), "labels")
+        nodes = step.drop("__moved")
         if step.where("__moved").isEmpty():
-            return pairs.drop("pid")
+            return pairs.select(FN, FU, "n", "pid").join(nodes.select("pid", "lab"), "pid")
 
 
 def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -99,18 +101,26 @@ def conflict_clusters(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lowe
     exact copies cost nothing, and pairs that share no key with another pair
     are finished clusters at once.  Only the rest needs labels.
     """
-    r = keyed_rows(m, keys, fold).where(F.col(FN).isNotNull() | F.col(FU).isNotNull())
+    return clusters_of_sharing(stored(sharing_rows(m, keys, fold), "sharing-rows"), fold)
+
+
+def clusters_of_sharing(rows: DataFrame, fold: Fold = lower_fold) -> DataFrame:
+    """:func:`conflict_clusters` from stored :func:`~keymend.operators.audit.sharing_rows`."""
+    r = keyed_rows(rows, fold=fold).where(F.col(FN).isNotNull() | F.col(FU).isNotNull())
     # ``pid`` names each pair by its own lowest id, so a label points at the pair it came from.
     pairs = stored(r.groupBy(FN, FU).agg(F.min("id").alias("pid"), F.count(F.lit(1)).alias("n")), "pairs")
-    repeated = lambda key: pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__c")).where("__c > 1")
-    names, uuids = repeated(FN), repeated(FU)
-    marked = salted_join(pairs, names.select(FN, F.lit(True).alias("__dn")), [FN], "left", hot_keys(names, [FN], "__c"), F.col("pid"))
-    marked = salted_join(marked, uuids.select(FU, F.lit(True).alias("__du")), [FU], "left", hot_keys(uuids, [FU], "__c"), F.col("pid"))
-    marked = stored(marked.select(FN, FU, "pid", "n", F.coalesce("__dn", "__du", F.lit(False)).alias("__linked")), "linked-pairs")
+    lowest = lambda out: (F.count(F.lit(1)).alias("__c"), F.min("pid").alias(out))
+    repeated = lambda key, out: pairs.where(F.col(key).isNotNull()).groupBy(key).agg(*lowest(out)).where("__c > 1")
+    names, uuids = repeated(FN, "__ng"), repeated(FU, "__ug")
+    marked = salted_join(pairs, names.drop("__c"), [FN], "left", hot_keys(names, [FN], "__c"), F.col("pid"))
+    marked = salted_join(marked, uuids.drop("__c"), [FU], "left", hot_keys(uuids, [FU], "__c"), F.col("pid"))
+    is_linked = F.col("__ng").isNotNull() | F.col("__ug").isNotNull()
+    marked = stored(marked.select(FN, FU, "pid", "n", "__ng", "__ug", is_linked.alias("__linked")), "linked-pairs")
     linked = marked.where("__linked").drop("__linked")
-    if linked.count() <= _task_rows(m):
-        kind = m.schema[keys.id].dataType.simpleString()
-        labelled = linked.coalesce(1).mapInArrow(_label_in_task, f"{FN} string, {FU} string, n bigint, lab {kind}")
+    if linked.count() <= _task_rows(rows):
+        kind = rows.schema["id"].dataType.simpleString()
+        in_task = linked.select(FN, FU, "pid", "n").coalesce(1)
+        labelled = in_task.mapInArrow(_label_in_task, f"{FN} string, {FU} string, n bigint, lab {kind}")
     else:
         labelled = _label_in_rounds(linked)
     alone = marked.where("not __linked and n > 1").select(FN, FU, "n", F.col("pid").alias("lab"))

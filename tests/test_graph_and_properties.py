@@ -5,7 +5,9 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keymend.operators import graph, repair
+from pyspark.sql import functions as F
+
+from keymend.operators import audit, graph, repair
 
 from helpers import small_mapping
 
@@ -141,3 +143,22 @@ def test_rounds_match_brute_force_where_nothing_fits_a_task(spark):
         assert {r["id"] for r in graph.greedy_repair(m).collect()} == brute_greedy(rows)
     finally:
         spark.conf.unset("keymend.graph.task_rows")
+
+
+def test_rows_that_share_a_key_are_told_from_the_rest(spark):
+    rows = [(1, "A", "x"), (2, "a", "y"), (3, "b", "Y"), (4, "c", "z"), (5, None, None), (6, None, None), (7, "z", "c"), (7, "z", "c")]
+    marked = audit.with_sharing(small_mapping(spark, rows).withColumn("note", F.lit("own")))
+    assert marked.columns == ["id", "uuid", "name", "note", "__shares"]
+    assert sorted((r["id"], r["__shares"]) for r in marked.collect()) == [
+        (1, True), (2, True), (3, True), (4, False), (5, False), (6, False), (7, True), (7, True)
+    ]
+
+
+def test_rounds_label_chains_by_their_lowest_row(spark):
+    rows = [(i, f"{(i + 1) // 2:032}", f"{i // 2:09}") for i in range(1, 40) if i % 13]
+    spark.conf.set("keymend.graph.task_rows", "0")
+    try:
+        found = {r["id"]: r["cluster_id"] for r in graph.conflict_clusters(small_mapping(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("keymend.graph.task_rows")
+    assert found == {i: i - i % 13 + 1 for i, _, _ in rows}
