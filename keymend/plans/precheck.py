@@ -47,6 +47,7 @@ GATES = [
 
 STAGES = [
     "snapshot",
+    "sharing_rows",
     "name_collisions",
     "uuid_collisions",
     "duplicate_pairs",
@@ -142,14 +143,17 @@ def precheck(
     if stop_after == "snapshot":
         return PrecheckResult(_empty_gates(spark), False, reused)
 
+    # Collisions are all among these, so the whole mapping is moved for them once and not three times.
+    sharing = stage("sharing_rows", lambda: audit.sharing_rows(m, keys, fold))
+
     # Independent stages are written concurrently: each is its own Spark job,
     # and the scheduler interleaves their tasks.
     first = _in_parallel(
         stage,
         {
-            "name_collisions": lambda: audit.name_collisions(m, keys, fold),
-            "uuid_collisions": lambda: audit.uuid_collisions(m, keys, fold),
-            "duplicate_pairs": lambda: audit.duplicate_pairs(m, keys, fold),
+            "name_collisions": lambda: audit.name_collisions(sharing, fold=fold),
+            "uuid_collisions": lambda: audit.uuid_collisions(sharing, fold=fold),
+            "duplicate_pairs": lambda: audit.duplicate_pairs(sharing, fold=fold),
             "dangling_rows": lambda: audit.dangling_rows(m, players, keys, fold),
             "case_mismatches": lambda: audit.case_mismatches(m, players, keys, fold),
         },
@@ -158,7 +162,7 @@ def precheck(
     dangling, case = first["dangling_rows"], first["case_mismatches"]
     # Duplicate pairs are a subset of both collision kinds, so they add no keys.
     affected = stage("affected_keys", lambda: audit.affected_keys(name_coll, uuid_coll))
-    if stop_after in STAGES[1:7]:
+    if stop_after in STAGES[1:8]:
         return PrecheckResult(_empty_gates(spark), False, reused)
 
     answers = _in_parallel(

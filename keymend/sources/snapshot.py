@@ -19,36 +19,23 @@ class Snapshot:
     quarantine: DataFrame
 
 
-def split_by_identity(m: DataFrame, keys: Keys = DEFAULT_KEYS) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with a valid identity and the rest.
-
-    A valid row has a non-null id that occurs once.  Rows with a null id, and
-    every copy of a repeated id, go to the quarantine.
-    """
-    ident = F.col(keys.id)
-    with_id = m.where(ident.isNotNull())
-    repeated = with_id.groupBy(keys.id).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-    good = with_id.join(repeated.select(keys.id), keys.id, "left_anti")
-    bad = m.where(ident.isNull()).unionByName(with_id.join(repeated.select(keys.id), keys.id, "left_semi"))
-    return good, bad
-
-
 def load_mapping_snapshot(
     spark: SparkSession, m: DataFrame, snapshot_dir: str, keys: Keys = DEFAULT_KEYS
 ) -> Snapshot:
     """Freeze ``m`` once under ``snapshot_dir``, valid rows and quarantine together.
 
     The rows are copied first, so the source is read once even if it changes meanwhile.
-    Both parts of the copy are then written as one dataset with a validity flag, and
-    read back as two filtered views of it.  ``m`` should be read with its
+    A valid row has a non-null id that occurs once; rows with a null id, and every copy of a
+    repeated id, are in quarantine.  The repeated ids are stored beside the copy, and both parts
+    are views of it.  ``m`` should be read with its
     declared schema (see ``table_scan``); values are kept exactly as read.  If
     a complete snapshot already exists it is reused, so every job of one run
     audits the same rows.
     """
     source = materialize_stage(spark, f"{snapshot_dir}/source", lambda: m)
-    good, bad = split_by_identity(source, keys)
-    tagged = good.withColumn("__valid", F.lit(True)).unionByName(bad.withColumn("__valid", F.lit(False)))
-    stored = materialize_stage(spark, f"{snapshot_dir}/all", lambda: tagged)
-    rows = stored.where(F.col("__valid")).drop("__valid")
-    quarantine = stored.where(~F.col("__valid")).drop("__valid")
-    return Snapshot(rows=rows, quarantine=quarantine)
+    ident = F.col(keys.id)
+    with_id = source.where(ident.isNotNull())
+    counts = with_id.groupBy(keys.id).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = materialize_stage(spark, f"{snapshot_dir}/repeated_ids", lambda: counts.where("__n > 1").select(keys.id))
+    quarantine = source.where(ident.isNull()).unionByName(with_id.join(repeated, keys.id, "left_semi"))
+    return Snapshot(rows=with_id.join(repeated, keys.id, "left_anti"), quarantine=quarantine)
