@@ -7,8 +7,9 @@ The Jaccard distance is a metric, which the join uses in three steps:
 * In a large region each text is compared with a few pivots.  Texts near the same pivot are then in
   one component, and pairs among them need no comparison.  This repeats with new pivots for the
   texts outside the largest component as long as it brings texts together.
-* Of what is left, those pairs are compared that share enough first shingles.  Distances to pivots aren't
-  kept, so the triangle inequality doesn't narrow this step.
+* Of what is left, those pairs are compared whose sketches allow it.  A sketch is a bitmap of a whole set, and
+  two sets differ at least as much as their sketches do.  Distances to pivots aren't kept, so the triangle
+  inequality doesn't narrow this step.
 
 Texts with equal sets of shingles count as one text throughout.
 """
@@ -16,6 +17,7 @@ Texts with equal sets of shingles count as one text throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ TEXT_BYTES = 1 << 20  # texts that a task splits into words at a time
 AT_ONCE = 2_000_000  # shingles that a task holds while it looks for common ones
 SMALL = 64  # texts in a region that are compared pair by pair at once
 ORDERS = 16  # orders by which pivots are chosen in each later turn
+SKETCH = 16  # 64-bit words in a sketch
 MARKS = 1 << 22  # bits that tell which texts are worth sending
 
 
@@ -41,6 +44,12 @@ def sets_of(rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.array([int(mix(s).sum(dtype=np.uint64)) ^ len(s) for s in sets], np.uint64).view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit, so what two sets share cancels out between their sketches."""
+    flips = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of several texts of one task, the most common ones, sorted, and the place of each by its count.
 
@@ -73,8 +82,8 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_shingles(texts: DataFrame) -> DataFrame:
-    """(row, n, text_set, first, end): ``first`` has so many shingles that texts near each other share one, and
-    ``end`` is the place of its last one in the order.
+    """(row, n, text_set, first, end, sketch): ``first`` has so many shingles that texts near each other share one,
+    and ``end`` is the place of its last one in the order.
     """
     common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts))
 
@@ -94,10 +103,13 @@ def first_shingles(texts: DataFrame) -> DataFrame:
             flat = np.concatenate([np.zeros(0, np.uint64), *out]).view(np.int64)
             columns = [rows["row"], pa.array([len(s) for s in sets], pa.int64()), pa.array(text), pa.ListArray.from_arrays(offsets, pa.array(flat))]
             end = pa.StructArray.from_arrays([pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1)], ["place", "shingle"])
-            yield pa.RecordBatch.from_arrays([*columns, end], ["row", "n", "text_set", "first", "end"])
+            words = np.concatenate([np.zeros(0, np.int64), *map(sketch, sets)])
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, SKETCH, np.int32)), pa.array(words))
+            yield pa.RecordBatch.from_arrays([*columns, end, sketches], ["row", "n", "text_set", "first", "end", "sketch"])
 
     kind = texts.schema["row"].dataType.simpleString()
-    return texts.mapInArrow(first, f"row {kind}, n bigint, text_set bigint, first array<bigint>, end struct<place bigint, shingle bigint>")
+    end = "end struct<place bigint, shingle bigint>"
+    return texts.mapInArrow(first, f"row {kind}, n bigint, text_set bigint, first array<bigint>, {end}, sketch array<bigint>")
 
 
 def send_sets(texts: DataFrame, firsts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -166,18 +178,28 @@ def small_region_pairs(regions: DataFrame) -> DataFrame:
     return shared.where(most >= needed).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
-def large_region_pairs(left: DataFrame, regions: DataFrame) -> DataFrame:
+def sketches_allow(a: str, b: str) -> Column:
+    """Whether two texts can be near enough, as each bit in which their sketches differ is a shingle of only one."""
+    differ = (F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i])) for i in range(SKETCH))
+    return (NEAR + OF) * reduce(Column.__add__, differ) <= (OF - NEAR) * (F.col(f"{a}n") + F.col(f"{b}n"))
+
+
+def large_region_pairs(left: DataFrame, regions: DataFrame, firsts: DataFrame) -> DataFrame:
     """Pairs of texts outside the largest component of a large region with texts of other components.
 
-    The first shingles that both have are counted.  With all that may come later in the order, they must be
-    enough.  ``left`` lacks the large regions that have one component; no such pair is in them.
+    Their sketches must allow a link.  The first shingles that both have are counted, too.  With all that may come
+    later in the order, they must be enough.  ``left`` lacks the large regions that have one component; no such
+    pair is in them.
     """
     nodes = stored(left.groupBy("node").agg(F.first("component").alias("component"), F.max("outside").alias("outside")), "open-texts")
+    sketches = firsts.join(nodes, F.col("text_set") == F.col("node"), "left_semi").groupBy(F.col("text_set").alias("node")).agg(F.first("sketch").alias("sketch"))
+    nodes = stored(nodes.join(sketches, "node"), "sketches")
     text = F.struct("node", "n", "most", "end", "spare").alias("text")
     every = left.drop("outside", "component").unionByName(regions.where(F.col("size") <= SMALL))
-    placed = stored(every.join(nodes, "node").select("region", "outside", "component", text), "open-regions")
-    one = placed.where("outside").select("region", F.col("component").alias("from"), F.col("text").alias("x"))
-    both = one.join(placed.withColumnRenamed("text", "y"), "region").where((F.col("from") != F.col("component")) & may_link("x.", "y."))
+    placed = stored(every.join(nodes, "node").select("region", "outside", "component", text, F.struct("n", "sketch").alias("whole")), "open-regions")
+    one = placed.where("outside").select("region", F.col("component").alias("from"), F.col("text").alias("x"), F.col("whole").alias("u"))
+    both = one.join(placed.withColumnsRenamed({"text": "y", "whole": "v"}), "region")
+    both = both.where((F.col("from") != F.col("component")) & may_link("x.", "y.") & sketches_allow("u.", "v."))
     shared = both.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
     enough = (NEAR + OF) * (F.col("shared") + of_earlier("spare", "x.", "y.")) >= NEAR * (F.col("x.n") + F.col("y.n"))
     return shared.where(enough).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
@@ -229,7 +251,7 @@ def links_between(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         links = links.union(near_pairs(texts, firsts, pivot_pairs(large, turn)))
         large, turn, before = outside_largest(large, links), turn + 1, left
     if left:
-        links = links.union(near_pairs(texts, firsts, large_region_pairs(large, regions)))
+        links = links.union(near_pairs(texts, firsts, large_region_pairs(large, regions, firsts)))
     return links
 
 
