@@ -27,6 +27,7 @@ from keymend.functions.keys import (
     keyed_rows,
     lower_fold,
 )
+from keymend.functions.marks import key_marks, with_mark
 from keymend.functions.skew import hot_keys as _hot_keys
 from keymend.functions.skew import salted_join, spread_join
 from keymend.sources.workspace import stored
@@ -76,27 +77,31 @@ def uuid_collisions(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_
     return _collisions(m, "uuid", keys, fold).select("id", "uuid", "name", "count", "unique_count")
 
 
-def with_sharing(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
-    """``m`` with ``__shares``, true for each row that shares a folded key with another row, and for very few others.
+def _with_repeats(m: DataFrame, keys: Keys, fold: Fold) -> DataFrame:
+    """``m`` with ``by_name`` and ``by_uuid``: whether another row may have the same folded name, or uuid.
 
-    Whatever depends only on rows that share a key can be computed from these, without moving the whole table again.
-    Keys are told apart by a hash here, which is much smaller.  A row whose key merely has the hash of another one is
-    marked too, so exact keys still have to be compared afterwards.
+    Only digests of the keys are moved, and no rows (:mod:`keymend.functions.marks`).
     """
     digest = lambda key: F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(key), fold(F.col(key))))
     digests = m.select(F.explode(F.array(digest(keys.name), digest(keys.uuid))).alias("__h")).where("__h is not null")
-    repeated = stored(digests.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1"), "repeated-keys")
-    hot = stored(_hot_keys(repeated, ["__h"], "__n"), "hot-keys")
-    rows = m
-    for key, mark in ((keys.name, "__by_name"), (keys.uuid, "__by_uuid")):
-        marks = repeated.select("__h", F.lit(True).alias(mark))
-        rows = salted_join(rows.withColumn("__h", digest(key)), marks, ["__h"], "left", hot, F.col(keys.id)).drop("__h")
-    return rows.select(*(F.col(f"`{c}`") for c in m.columns), F.coalesce("__by_name", "__by_uuid", F.lit(False)).alias("__shares"))
+    repeated = key_marks(digests.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__h"))
+    return with_mark(with_mark(m, digest(keys.name), repeated, "by_name"), digest(keys.uuid), repeated, "by_uuid")
+
+
+def with_sharing(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
+    """``m`` with ``__shares``, true for each row that shares a folded key with another row, and for few others.
+
+    Whatever depends only on rows that share a key can be computed from these, without moving the whole table.
+    Exact keys still have to be compared afterwards.
+    """
+    own = [F.col(f"`{c}`") for c in m.columns]
+    rows = m.select(F.struct(*own).alias("__row"), F.col(keys.name).alias("name"), F.col(keys.uuid).alias("uuid"))
+    return _with_repeats(rows, DEFAULT_KEYS, fold).select("__row.*", (F.col("by_name") | F.col("by_uuid")).alias("__shares"))
 
 
 def sharing_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
-    """``id, uuid, name`` of the rows that :func:`with_sharing` marks."""
-    return with_sharing(key_triple(m, keys), fold=fold).where("__shares").drop("__shares")
+    """``id, uuid, name`` of the rows that :func:`with_sharing` marks, and which key may be shared: ``by_name, by_uuid``."""
+    return _with_repeats(key_triple(m, keys), DEFAULT_KEYS, fold).where("by_name or by_uuid")
 
 
 def colliding_rows(m: DataFrame, keys: Keys = DEFAULT_KEYS, fold: Fold = lower_fold) -> DataFrame:
@@ -143,9 +148,10 @@ def dangling_rows(
     Null names on either side are ignored: a null parent name hides nothing.
     """
     r = keyed_rows(m, keys, fold).where(F.col(FN).isNotNull())
-    hot = _hot_keys(r.groupBy(FN).agg(F.count(F.lit(1)).alias("__n")), [FN], "__n")
-    known = parent_names(players, parent_name_col, fold)
-    return salted_join(r, known, [FN], "left_anti", hot, F.col("id")).select("id", "uuid", "name")
+    unknown = stored(r.select(FN).distinct().join(parent_names(players, parent_name_col, fold), FN, "left_anti"), "unknown-names")
+    # Most rows have a known name and stay where they are.
+    rows = with_mark(r, F.xxhash64(FN), key_marks(unknown.select(F.xxhash64(FN))), "__marked").where("__marked")
+    return spread_join(rows, unknown, [FN], "left_semi", F.col("id")).select("id", "uuid", "name")
 
 
 def case_mismatches(
@@ -158,21 +164,16 @@ def case_mismatches(
     """Distinct spelling pairs ``(name1, name2)`` equal after folding but not as written.
 
     ``name1`` is the parent's spelling and ``name2`` the mapping's.  Each side is
-    reduced to its distinct spellings first, so repeated rows give one pair.
+    reduced to the distinct spellings of each name first, so repeated rows give one pair.
     """
-    p = (
-        players.select(F.col(parent_name_col).alias("name1"))
-        .where(F.col("name1").isNotNull())
-        .distinct()
-        .withColumn(FN, fold(F.col("name1")))
-    )
-    q = (
-        m.select(F.col(keys.name).alias("name2"))
-        .where(F.col("name2").isNotNull())
-        .distinct()
-        .withColumn(FN, fold(F.col("name2")))
-    )
-    return p.join(q, FN).where(F.col("name1") != F.col("name2")).select("name1", "name2")
+
+    def spellings(names: DataFrame, name: str, out: str) -> DataFrame:
+        named = names.select(F.col(name).alias(out)).where(F.col(out).isNotNull())
+        return named.groupBy(fold(F.col(out)).alias(FN)).agg(F.collect_set(out).alias(out))
+
+    both = spellings(players, parent_name_col, "name1").join(spellings(m, keys.name, "name2"), FN)
+    pairs = both.select(F.explode("name1").alias("name1"), "name2").select("name1", F.explode("name2").alias("name2"))
+    return pairs.where(F.col("name1") != F.col("name2"))
 
 
 def key_values(df: DataFrame, uuid_col: str = "uuid", name_col: str = "name") -> DataFrame:

@@ -143,7 +143,7 @@ def precheck(
     if stop_after == "snapshot":
         return PrecheckResult(_empty_gates(spark), False, reused)
 
-    # Collisions are all among these, so the whole mapping is moved for them once and not three times.
+    # Collisions are all among these, so the rest of the mapping isn't moved for them.
     sharing = stage("sharing_rows", lambda: audit.sharing_rows(m, keys, fold))
 
     # Independent stages are written concurrently: each is its own Spark job,
@@ -151,9 +151,9 @@ def precheck(
     first = _in_parallel(
         stage,
         {
-            "name_collisions": lambda: audit.name_collisions(sharing, fold=fold),
-            "uuid_collisions": lambda: audit.uuid_collisions(sharing, fold=fold),
-            "duplicate_pairs": lambda: audit.duplicate_pairs(sharing, fold=fold),
+            "name_collisions": lambda: audit.name_collisions(sharing.where("by_name"), fold=fold),
+            "uuid_collisions": lambda: audit.uuid_collisions(sharing.where("by_uuid"), fold=fold),
+            "duplicate_pairs": lambda: audit.duplicate_pairs(sharing.where("by_name and by_uuid"), fold=fold),
             "dangling_rows": lambda: audit.dangling_rows(m, players, keys, fold),
             "case_mismatches": lambda: audit.case_mismatches(m, players, keys, fold),
         },
