@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.keys import DEFAULT_KEYS, FN, Fold, Keys, lower_fold
+from keymend.functions.marks import key_marks, with_mark
 from keymend.functions.skew import hot_keys, salted_join, spread_join
 
 FOUND, MISSING, AMBIGUOUS = "found", "missing", "ambiguous"
@@ -32,6 +33,13 @@ def _status(matches: Column) -> Column:
     )
 
 
+def _of_asked(profiles: DataFrame, key: Column, keys_df: DataFrame, kind: str, asked_key: Column) -> DataFrame:
+    """``profiles`` with ``key`` as ``__k``, without most of those that nobody asks for."""
+    marks = key_marks(keys_df.where(F.col("key_kind") == kind).select(F.xxhash64(asked_key)))
+    keyed = profiles.withColumn("__k", key).where(F.col("__k").isNotNull())
+    return with_mark(keyed, F.xxhash64("__k"), marks, "__asked").where("__asked")
+
+
 def _answer(asked: DataFrame, profiles_by_key: DataFrame) -> DataFrame:
     """Join asked keys ``(lookup_key, __k)`` to per-key profile stats ``(__k, __n, __u, __nm)``."""
     j = asked.join(profiles_by_key, "__k", "left")
@@ -60,8 +68,8 @@ def lookup_by_uuid(
         .withColumn("__k", F.col("lookup_key"))
     )
     stats = (
-        profiles.where(F.col(uuid_col).isNotNull())
-        .groupBy(F.col(uuid_col).alias("__k"))
+        _of_asked(profiles, F.col(uuid_col), keys_df, "uuid", F.col("key_value"))
+        .groupBy("__k")
         .agg(
             F.count(F.lit(1)).alias("__n"),
             F.min(uuid_col).alias("__u"),
@@ -91,8 +99,7 @@ def lookup_by_name(
         .withColumn("__k", fold(F.col("lookup_key")))
     )
     stats = (
-        profiles.withColumn("__k", fold(F.col(name_col)))
-        .where(F.col("__k").isNotNull())
+        _of_asked(profiles, fold(F.col(name_col)), keys_df, "name", fold(F.col("key_value")))
         .groupBy("__k")
         .agg(
             F.count(F.lit(1)).alias("__n"),
