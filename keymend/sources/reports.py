@@ -109,7 +109,7 @@ def materialize_stage(
         if on_reuse is not None:
             on_reuse(path)
         return spark.read.parquet(path)
-    build().write.mode("overwrite").parquet(path)
+    build().write.mode("overwrite").parquet(path, compression="zstd")  # halves uuids written as hex digits
     if inputs:
         write_report(spark.createDataFrame([(of,)], FINGERPRINT_SCHEMA), f"{path}_inputs")
     return spark.read.parquet(path)

@@ -14,3 +14,8 @@ def test_profiles_that_nobody_asks_for_are_not_moved(spark):
     assert [r["__k"] for r in left.collect()] == ["n7"]
     answers = {r["lookup_key"]: r["status"] for r in reconcile.lookup_by_name(asked, profiles).collect()}
     assert answers == {"n7": "found", "gone": "missing"}
+
+
+def test_stored_stages_are_compressed_with_zstd(spark, work_dir):
+    stage = materialize_stage(spark, f"{work_dir}/stage", lambda: spark.range(10))
+    assert all(f.endswith(".zstd.parquet") for f in stage.inputFiles()) and stage.count() == 10
